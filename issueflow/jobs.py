@@ -581,3 +581,94 @@ def extract_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extraction_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per extraction run and entity: pages, records, failure and truncation."""
     return P.run_status(P.pages_read(Warehouse(spark, tables_dir).table("api_pages")))
+
+
+# Streaming ----------------------------------------------------------------------------------------
+
+
+def load_new_files_incremental(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream newly landed lines of all entities into bronze (and rejects), exactly once.
+
+    Running it again with the same ``root`` resumes from the checkpoints and adds
+    only lines of files not loaded before.
+    """
+    from issueflow.sources.raw import stream_raw
+    from issueflow.streaming.loads import BRONZE_OUTPUT, load_new_files, read_loaded
+
+    wh = Warehouse(spark, tables_dir)
+    root = root or new_workspace(wh.spark, "bronze_stream")
+    streams = {e: stream_raw(wh.spark, tables_dir, e) for e in ENTITIES}
+    load_new_files(streams, f"{root}/bronze", f"{root}/rejects", f"{root}/checkpoints")
+    return read_loaded(wh.spark, f"{root}/bronze", BRONZE_OUTPUT)
+
+
+def stream_issue_facts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The issue fact table kept current from the landed issue stream."""
+    from issueflow.sources.raw import stream_raw
+    from issueflow.streaming.facts import stream_issue_facts as run
+
+    wh = Warehouse(spark, tables_dir)
+    return run(stream_raw(wh.spark, tables_dir, "issues"), root or new_workspace(wh.spark, "issue_facts_stream"))
+
+
+def stream_comment_facts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The comment fact table kept current from the comment and issue streams."""
+    from issueflow.sources.raw import stream_raw
+    from issueflow.streaming.facts import stream_comment_facts as run
+
+    wh = Warehouse(spark, tables_dir)
+    return run(
+        stream_raw(wh.spark, tables_dir, "issues"),
+        stream_raw(wh.spark, tables_dir, "comments"),
+        root or new_workspace(wh.spark, "comment_facts_stream"),
+    )
+
+
+def stream_first_seen_issues(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Each issue once, as first seen in the landed stream."""
+    from issueflow.sources.raw import stream_raw
+    from issueflow.streaming.facts import stream_first_seen_issues as run
+
+    wh = Warehouse(spark, tables_dir)
+    return run(stream_raw(wh.spark, tables_dir, "issues"), root or new_workspace(wh.spark, "first_seen_stream"))
+
+
+def stream_comment_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Running distinct-comment counts and latest comment time per issue url."""
+    from issueflow.sources.raw import stream_raw
+    from issueflow.streaming.facts import stream_comment_counts as run
+
+    wh = Warehouse(spark, tables_dir)
+    return run(stream_raw(wh.spark, tables_dir, "comments"), root or new_workspace(wh.spark, "comment_counts_stream"))
+
+
+def stream_daily_created_closed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Daily created and closed counts maintained from the issue stream."""
+    from issueflow.sources.raw import stream_raw
+    from issueflow.streaming.facts import stream_daily_created_closed as run
+
+    wh = Warehouse(spark, tables_dir)
+    return run(stream_raw(wh.spark, tables_dir, "issues"), root or new_workspace(wh.spark, "daily_counts_stream"))
+
+
+# The daily batch ----------------------------------------------------------------------------------
+
+DAILY_RUN_TIME = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def run_daily_batch(spark: SparkSession, tables_dir: str, root: str | None = None,
+                    run_time: dt.datetime = DAILY_RUN_TIME, gate: bool = False, grading: bool = True) -> DataFrame:
+    """The daily entry point over a tables folder; returns row counts of the published tables.
+
+    The gate is off by default here because landed data routinely references
+    labels and milestones that were never extracted; switch it on to stop after
+    a failing check.
+    """
+    from issueflow.plans.batch import run_daily_batch as run
+    from issueflow.sources.raw import stream_raw
+
+    wh = Warehouse(spark, tables_dir)
+    root = root or new_workspace(wh.spark, "warehouse")
+    streams = {e: stream_raw(wh.spark, tables_dir, e) for e in ENTITIES}
+    return run(wh.spark, streams, root, run_time, wh.table("severity_log"), wh.table("model_replies"),
+               gate=gate, grading=grading)

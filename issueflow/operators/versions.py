@@ -41,6 +41,17 @@ class VersionedTable:
         versions = self.versions()
         return self.spark.read.parquet(self.version_path(versions[-1])) if versions else None
 
+    def latest_before(self, version: int) -> DataFrame | None:
+        """The newest committed version strictly below ``version``, or None."""
+        earlier = [v for v in self.versions() if v < version]
+        return self.spark.read.parquet(self.version_path(earlier[-1])) if earlier else None
+
+    def write_version(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as a given version (replacing a partial earlier attempt) and read it back."""
+        path = self.version_path(version)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def write(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return it read back from storage."""
         versions = self.versions()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issueflow.functions import date_key
+from issueflow.plans import silver as _silver
 
 ISSUE_PAYLOAD = [
     "issue_id", "issue_number", "issue_url", "user_id", "milestone_id", "state", "title", "body",
@@ -102,3 +103,35 @@ def dim_milestones(silver_milestones: DataFrame) -> DataFrame:
         "source_file",
         "ingestion_timestamp",
     )
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------------
+
+
+
+def _duck_key(col: str) -> str:
+    return f"CAST(strftime({col}, '%Y%m%d') AS INTEGER)"
+
+
+FACT_ISSUES_FULL_LOAD_SQL = (
+    "SELECT issue_id, issue_number, issue_url, user_id, milestone_id, state, title, body, comments, locked, "
+    f"created_at, updated_at, closed_at, {_duck_key('created_at')} AS created_date_key, "
+    f"{_duck_key('updated_at')} AS updated_date_key, {_duck_key('closed_at')} AS closed_date_key, "
+    f"source_file, ingestion_timestamp FROM ({_silver.SILVER_ISSUES_SQL})"
+)
+FACT_COMMENTS_FULL_LOAD_SQL = (
+    "SELECT c.comment_id, i.issue_id, c.user_id, c.author_association, c.body, c.created_at, c.updated_at, "
+    f"{_duck_key('c.created_at')} AS created_date_key, {_duck_key('c.updated_at')} AS updated_date_key, "
+    f"c.ingestion_timestamp FROM ({_silver.SILVER_COMMENTS_SQL}) c LEFT JOIN ("
+    f"SELECT issue_url, min(issue_id) AS issue_id FROM ({_silver.SILVER_ISSUES_SQL}) "
+    "WHERE issue_url IS NOT NULL GROUP BY issue_url) i ON c.issue_url = i.issue_url"
+)
+DIM_USERS_SQL = _silver.SILVER_USERS_SQL
+DIM_LABELS_SQL = _silver.SILVER_LABELS_SQL
+DIM_ISSUE_LABELS_SQL = _silver.SILVER_ISSUE_LABELS_SQL
+DIM_MILESTONES_SQL = (
+    "SELECT milestone_id, number, title, description, state, due_on, created_at, updated_at, "
+    f"{_duck_key('created_at')} AS created_date_key, {_duck_key('updated_at')} AS updated_date_key, "
+    f"{_duck_key('closed_at')} AS closed_date_key, {_duck_key('due_on')} AS due_date_key, "
+    f"source_file, ingestion_timestamp FROM ({_silver.SILVER_MILESTONES_SQL})"
+)
