@@ -26,7 +26,7 @@ from issueflow.plans import marts as M
 from issueflow.plans import quality_checks as Q
 from issueflow.plans import reports as R
 from issueflow.plans import silver as S
-from issueflow.session import new_workspace, use_pipeline_settings
+from issueflow.session import new_workspace, shared_root, use_pipeline_settings
 from issueflow.sources import api_pages as P
 from issueflow.sources.raw import ENTITIES, read_raw, read_table
 
@@ -37,6 +37,14 @@ INCREMENTAL_CUTOFF = dt.datetime(2025, 12, 1)
 ENRICHMENT_RUN_TIME = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def _build_order(name: str) -> int:
+    """Silver before dimensions before facts, so later tables read the stored earlier ones."""
+    for rank, prefix in enumerate(("silver_", "dim_", "fact_")):
+        if name.startswith(prefix):
+            return rank
+    return 3
+
+
 class Warehouse:
     """Lazily built layers over one tables folder, shared by the jobs of one run."""
 
@@ -44,6 +52,12 @@ class Warehouse:
         self.spark = use_pipeline_settings(spark)
         self.tables_dir = tables_dir
         self._raws = raws or {}
+        self._stored: dict[str, DataFrame] = {}
+        shared_root(self.spark)
+
+    def _table(self, name: str, build) -> DataFrame:
+        """A stored copy when the table was already published in this run, else its plan."""
+        return self._stored[name] if name in self._stored else build()
 
     def raw(self, entity: str) -> DataFrame:
         if entity not in self._raws:
@@ -60,34 +74,36 @@ class Warehouse:
         return B.classify_all({e: self.raw(e) for e in ENTITIES})
 
     def silver_issues(self) -> DataFrame:
-        return S.silver_issues(self.lines("issues"))
+        return self._table("silver_issues", lambda: S.silver_issues(self.lines("issues")))
 
     def silver_issues_with_flags(self) -> DataFrame:
         return S.silver_issues_with_flags(self.lines("issues"))
 
     def silver_comments(self) -> DataFrame:
-        return S.silver_comments(self.lines("comments"))
+        return self._table("silver_comments", lambda: S.silver_comments(self.lines("comments")))
 
     def silver_labels(self) -> DataFrame:
-        return S.silver_labels(self.lines("labels"))
+        return self._table("silver_labels", lambda: S.silver_labels(self.lines("labels")))
 
     def silver_milestones(self) -> DataFrame:
-        return S.silver_milestones(self.lines("milestones"))
+        return self._table("silver_milestones", lambda: S.silver_milestones(self.lines("milestones")))
 
     def silver_issue_labels(self) -> DataFrame:
-        return S.silver_issue_labels(self.lines("issues"))
+        return self._table("silver_issue_labels", lambda: S.silver_issue_labels(self.lines("issues")))
 
     def silver_users(self) -> DataFrame:
-        return S.silver_users(self.lines("issues"), self.lines("comments"))
+        return self._table("silver_users", lambda: S.silver_users(self.lines("issues"), self.lines("comments")))
 
     def fact_issues(self) -> DataFrame:
-        return G.fact_issues(self.silver_issues())
+        return self._table("fact_issues_full_load", lambda: G.fact_issues(self.silver_issues()))
 
     def fact_issues_with_flags(self) -> DataFrame:
         return G.fact_issues(self.silver_issues_with_flags())
 
     def fact_comments(self) -> DataFrame:
-        return G.fact_comments(self.silver_comments(), self.silver_issues())
+        return self._table(
+            "fact_comments_full_load", lambda: G.fact_comments(self.silver_comments(), self.silver_issues())
+        )
 
     # Names used by the quality checks.
     def fact_issues_full_load(self) -> DataFrame:
@@ -97,19 +113,19 @@ class Warehouse:
         return self.fact_comments()
 
     def dim_users(self) -> DataFrame:
-        return G.dim_users(self.silver_users())
+        return self._table("dim_users", lambda: G.dim_users(self.silver_users()))
 
     def dim_labels(self) -> DataFrame:
-        return G.dim_labels(self.silver_labels())
+        return self._table("dim_labels", lambda: G.dim_labels(self.silver_labels()))
 
     def dim_issue_labels(self) -> DataFrame:
-        return G.dim_issue_labels(self.silver_issue_labels())
+        return self._table("dim_issue_labels", lambda: G.dim_issue_labels(self.silver_issue_labels()))
 
     def dim_milestones(self) -> DataFrame:
-        return G.dim_milestones(self.silver_milestones())
+        return self._table("dim_milestones", lambda: G.dim_milestones(self.silver_milestones()))
 
     def dim_dates(self) -> DataFrame:
-        return calendar_dim(self.spark)
+        return self._table("dim_dates", lambda: calendar_dim(self.spark))
 
     def latest_issue_load(self) -> F.Column:
         """The latest load time of the issue feed, as a scalar subquery."""
@@ -122,10 +138,10 @@ class Warehouse:
         instead of re-deriving each table from the landed lines.
         """
         out = {}
-        for name in names:
+        for name in sorted(names, key=_build_order):
             path = f"{root}/{name}"
             getattr(self, name)().write.mode("overwrite").parquet(path)
-            out[name] = self.spark.read.parquet(path)
+            out[name] = self._stored[name] = self.spark.read.parquet(path)
         return out
 
 

@@ -41,7 +41,10 @@ def middle_values(
     """
     group_cols = list(group_cols)
     value = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*group_cols, value.alias("v")).where(F.col("v").isNotNull())
+    # The selection makes several passes over (group, value); a reliable checkpoint in
+    # the shared checkpoint folder stores that narrow projection once instead of
+    # re-deriving it from upstream for every pass.
+    vals = df.select(*group_cols, value.alias("v")).where(F.col("v").isNotNull()).checkpoint()
     margin = 3.0 / accuracy
     stats = vals.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),

@@ -51,6 +51,7 @@ def _issue_day_versions(issue_lines: DataFrame) -> DataFrame:
         "record_id",
         "raw_json",
         "ingestion_timestamp",
+        "source_file",
         F.to_date(F.col("ingestion_timestamp")).alias("load_date"),
         json_field(F.col("doc"), "$.updated_at", "timestamp").alias("_updated_at"),
         json_field(F.col("doc"), "$.url", "string").alias("issue_url"),
