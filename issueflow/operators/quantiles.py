@@ -19,6 +19,16 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 2000
 
 
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on group keys where a null key matches a null key (null groups are real groups)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = eq if cond is None else cond & eq
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _pick(ranked: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """From (group, v, cnt, below, k1, k2) pick the values at 0-based ranks k1 and k2."""
     w = Window.partitionBy(*group_cols).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
@@ -41,6 +51,9 @@ def middle_values(
     """
     group_cols = list(group_cols)
     value = F.col(value) if isinstance(value, str) else value
+    if not group_cols:
+        whole = middle_values(df.withColumn("_all", F.lit(0)), ["_all"], value, accuracy)
+        return whole.drop("_all")
     # The selection makes several passes over (group, value); a reliable checkpoint in
     # the shared checkpoint folder stores that narrow projection once instead of
     # re-deriving it from upstream for every pass.
@@ -57,23 +70,24 @@ def middle_values(
         F.floor((F.col("n") - 1) / 2).alias("k1"),
         F.floor(F.col("n") / 2).alias("k2"),
     )
-    tagged = vals.join(stats, group_cols)
+    tagged = _join(vals, stats, group_cols)
     below = tagged.groupBy(*group_cols).agg(F.sum(F.when(F.col("v") < F.col("lo_b"), 1).otherwise(0)).alias("below"))
     inside = (
         tagged.where((F.col("v") >= F.col("lo_b")) & (F.col("v") <= F.col("hi_b")))
         .groupBy(*group_cols, "v")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    ranked = inside.join(below, group_cols).join(stats.select(*group_cols, "k1", "k2"), group_cols)
-    picked = stats.select(*group_cols, "n").join(_pick(ranked, group_cols), group_cols, "left")
+    ranked = _join(_join(inside, below, group_cols), stats.select(*group_cols, "k1", "k2"), group_cols)
+    picked = _join(stats.select(*group_cols, "n"), _pick(ranked, group_cols), group_cols, "left")
     good = picked.where(F.col("low").isNotNull() & F.col("high").isNotNull())
     missed = picked.where(F.col("low").isNull() | F.col("high").isNull()).select(*group_cols, "n")
-    full = (
-        vals.join(missed.select(*group_cols), group_cols)
+    counted = (
+        _join(vals, missed.select(*group_cols), group_cols)
         .groupBy(*group_cols, "v")
         .agg(F.count(F.lit(1)).alias("cnt"))
-        .join(stats.select(*group_cols, "k1", "k2"), group_cols)
-        .withColumn("below", F.lit(0).cast("bigint"))
     )
-    fallback = missed.join(_pick(full, group_cols), group_cols, "left")
+    full = _join(counted, stats.select(*group_cols, "k1", "k2"), group_cols).withColumn(
+        "below", F.lit(0).cast("bigint")
+    )
+    fallback = _join(missed, _pick(full, group_cols), group_cols, "left")
     return good.unionByName(fallback)

@@ -20,6 +20,8 @@ from issueflow.functions import (
     repo_of_url,
 )
 from issueflow.operators.quantiles import middle_values
+from issueflow.plans import gold as _gold
+from issueflow.plans import silver as _silver
 
 
 def _top_n(df: DataFrame, group_cols: list[str], order: list[Column], n: int) -> DataFrame:
@@ -479,3 +481,275 @@ def approx_first_response_quantiles(fact_issues: DataFrame, fact_comments: DataF
         (F.col("q")[1] / F.lit(3600.0)).alias("p90_hours"),
     )
 
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------------
+# The reports stated in DuckDB SQL over the landed tables, used to test the Spark code.
+
+
+_REPO = "nullif(regexp_extract({url}, '/repos/([^/]+/[^/]+)', 1), '')"
+_ISSUES_WITH_FLAGS = (
+    "SELECT *, coalesce(json_type(json_extract(raw_json, '$.pull_request')) NOT IN ('NULL'), false) "
+    f"AS is_pull_request FROM ({_silver._duck_current('raw_issues', _silver.ISSUE_FIELDS)})"
+)
+_SECONDS = "(CAST(floor(epoch({b})) AS BIGINT) - CAST(floor(epoch({a})) AS BIGINT))"
+
+
+def _repo(url: str) -> str:
+    return _REPO.format(url=url)
+
+
+def _secs(a: str, b: str) -> str:
+    return _SECONDS.format(a=a, b=b)
+
+
+def _round_ratio(num: str, den: str) -> str:
+    """Integer ratio num/den (den > 0) rounded to 6 places half away from zero."""
+    return f"(sign({num}) * ((abs({num}) * 2000000 + {den}) // (2 * {den})) / 1e6)"
+
+
+_CTES = (
+    f"f AS ({_gold.FACT_ISSUES_FULL_LOAD_SQL}), c AS ({_gold.FACT_COMMENTS_FULL_LOAD_SQL}), "
+    f"sc AS ({_silver.SILVER_COMMENTS_SQL}), u AS ({_gold.DIM_USERS_SQL}), b AS ({_gold.DIM_ISSUE_LABELS_SQL}), "
+    f"l AS ({_gold.DIM_LABELS_SQL}), fi AS ({_ISSUES_WITH_FLAGS})"
+)
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+WITH {_CTES},
+ev AS (SELECT user_id, 1 AS i, 0 AS c, NULL AS issue_id, created_at FROM f
+       UNION ALL SELECT user_id, 0, 1, issue_id, created_at FROM c)
+SELECT ev.user_id, u.username, u.type, u.site_admin, CAST(sum(i) AS BIGINT) AS issues_opened,
+       CAST(sum(ev.c) AS BIGINT) AS comments, count(DISTINCT ev.issue_id) AS issues_commented,
+       min(ev.created_at) AS first_activity_at, max(ev.created_at) AS last_activity_at
+FROM ev LEFT JOIN u ON u.user_id = ev.user_id WHERE ev.user_id IS NOT NULL
+GROUP BY ev.user_id, u.username, u.type, u.site_admin
+"""
+
+TOP_COMMENTERS_BY_REPO_SQL = f"""
+WITH {_CTES},
+n AS (SELECT {_repo('issue_url')} AS repo, user_id, count(*) AS comments FROM sc
+      WHERE user_id IS NOT NULL AND {_repo('issue_url')} IS NOT NULL GROUP BY 1, 2)
+SELECT repo, CAST(rank AS INTEGER) AS rank, user_id, comments FROM (
+  SELECT *, row_number() OVER (PARTITION BY repo ORDER BY comments DESC, CAST(user_id AS HUGEINT)) AS rank FROM n)
+WHERE rank <= 10
+"""
+
+TOP_DISCUSSED_ISSUES_SQL = f"""
+WITH {_CTES},
+m AS (SELECT f.issue_id, f.title, {_repo('f.issue_url')} AS repo,
+             (SELECT count(*) FROM c WHERE c.issue_id = f.issue_id) AS comment_count,
+             (SELECT count(DISTINCT user_id) FROM c WHERE c.issue_id = f.issue_id) AS unique_commenters
+      FROM f)
+SELECT repo, CAST(rank AS INTEGER) AS rank, issue_id, title, comment_count, unique_commenters FROM (
+  SELECT *, row_number() OVER (PARTITION BY repo ORDER BY comment_count DESC, CAST(issue_id AS HUGEINT)) AS rank
+  FROM m WHERE repo IS NOT NULL)
+WHERE rank <= 10
+"""
+
+COMMENT_ACTIVITY_DAILY_SQL = f"""
+WITH {_CTES}
+SELECT created_date_key AS date_key, count(*) AS comments, count(DISTINCT user_id) AS commenters,
+       count(DISTINCT issue_id) AS issues_discussed, count(*) FILTER (WHERE issue_id IS NULL) AS orphan_comments
+FROM c WHERE created_date_key IS NOT NULL GROUP BY 1
+"""
+
+_FIRST_RESPONSE = f"""
+r AS (SELECT fi.issue_id, {_repo('fi.issue_url')} AS repo, fi.created_at,
+             (SELECT min(c.created_at) FROM c WHERE c.issue_id = fi.issue_id AND c.user_id IS NOT NULL
+                AND c.user_id IS DISTINCT FROM fi.user_id) AS first_response_at
+      FROM fi WHERE NOT fi.is_pull_request)
+"""
+
+FIRST_RESPONSE_BY_REPO_MONTH_SQL = f"""
+WITH {_CTES}, {_FIRST_RESPONSE},
+w AS (SELECT repo, CAST(date_trunc('month', created_at) AS DATE) AS month_start_date, first_response_at,
+             {_secs('created_at', 'first_response_at')} AS s FROM r WHERE repo IS NOT NULL)
+SELECT repo, month_start_date, count(*) AS issues, count(first_response_at) AS responded,
+       {_round_ratio('CAST(2 * quantile_cont(s, 0.5) AS BIGINT)', '7200')} AS median_response_hours
+FROM w GROUP BY 1, 2
+"""
+
+STALE_OPEN_ISSUES_SQL = f"""
+WITH {_CTES}, a AS (SELECT max(ingestion_timestamp) AS t FROM raw_issues)
+SELECT issue_id, issue_url, title, updated_at,
+       CAST(floor({_secs('updated_at', 'a.t')} / 86400) AS BIGINT) AS days_since_update
+FROM f, a WHERE state = 'open' AND updated_at IS NOT NULL AND {_secs('updated_at', 'a.t')} > 90 * 86400
+"""
+
+REOPENED_ISSUES_SQL = f"""
+WITH v AS ({_silver.SILVER_ISSUE_VERSIONS_SQL}), s AS ({_silver.SILVER_ISSUES_SQL}),
+fc AS (SELECT issue_id, min(ingestion_timestamp) AS first_closed_seen_at FROM v
+       WHERE issue_id IS NOT NULL AND state = 'closed' GROUP BY 1),
+ro AS (SELECT fc.issue_id, fc.first_closed_seen_at, min(v.ingestion_timestamp) AS reopened_seen_at
+       FROM fc JOIN v ON v.issue_id = fc.issue_id AND v.state = 'open' AND v.ingestion_timestamp > fc.first_closed_seen_at
+       GROUP BY 1, 2)
+SELECT ro.issue_id, ro.first_closed_seen_at, ro.reopened_seen_at, s.state AS current_state
+FROM ro LEFT JOIN s ON s.issue_id = ro.issue_id
+"""
+
+UNANSWERED_ISSUES_SQL = f"""
+WITH {_CTES}
+SELECT fi.issue_id, fi.issue_url, fi.title, fi.created_at,
+       (SELECT count(*) FROM c WHERE c.issue_id = fi.issue_id AND (c.user_id IS NULL OR c.user_id = fi.user_id))
+         AS author_comments
+FROM fi WHERE fi.closed_at IS NULL AND NOT fi.is_pull_request
+  AND NOT EXISTS (SELECT 1 FROM c WHERE c.issue_id = fi.issue_id AND c.user_id IS NOT NULL
+                  AND c.user_id IS DISTINCT FROM fi.user_id)
+"""
+
+BOT_COMMENT_SHARE_SQL = f"""
+WITH {_CTES},
+t AS (SELECT {_repo('sc.issue_url')} AS repo, coalesce(u.type = 'Bot', false) AS bot
+      FROM sc LEFT JOIN u ON u.user_id = sc.user_id)
+SELECT repo, count(*) AS comments, count(*) FILTER (WHERE bot) AS bot_comments,
+       {_round_ratio('count(*) FILTER (WHERE bot)', 'count(*)')} AS bot_share
+FROM t WHERE repo IS NOT NULL GROUP BY 1
+"""
+
+ASSOCIATION_MIX_SQL = f"""
+WITH {_CTES}
+SELECT {_repo('issue_url')} AS repo, author_association, count(*) AS comments, count(DISTINCT user_id) AS commenters
+FROM sc WHERE {_repo('issue_url')} IS NOT NULL GROUP BY 1, 2
+"""
+
+PULL_REQUEST_SHARE_SQL = f"""
+WITH {_CTES}
+SELECT {_repo('issue_url')} AS repo, count(*) AS records, count(*) FILTER (WHERE is_pull_request) AS pull_requests,
+       count(*) FILTER (WHERE NOT is_pull_request) AS issues,
+       count(*) FILTER (WHERE is_pull_request AND state = 'open') AS open_pull_requests
+FROM fi WHERE {_repo('issue_url')} IS NOT NULL GROUP BY 1
+"""
+
+USER_RENAMES_SQL = f"""
+WITH lines AS ({_silver._duck_valid_lines('raw_issues')} UNION ALL {_silver._duck_valid_lines('raw_comments')}),
+x AS (SELECT json_extract_string(raw_json, '$.user.id') AS user_id, json_extract_string(raw_json, '$.user.login') AS login,
+             min(ingestion_timestamp) AS seen_at FROM lines
+      WHERE json_extract_string(raw_json, '$.user.id') IS NOT NULL
+        AND json_extract_string(raw_json, '$.user.login') IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT user_id, lag(login) OVER (PARTITION BY user_id ORDER BY seen_at, login) AS old_login,
+             login AS new_login, seen_at AS changed_seen_at FROM x)
+SELECT * FROM o WHERE old_login IS NOT NULL
+"""
+
+REPO_SUMMARY_SQL = f"""
+WITH {_CTES},
+iss AS (SELECT {_repo('issue_url')} AS repo, count(*) AS issues, count(*) FILTER (WHERE is_pull_request) AS pull_requests,
+               count(*) FILTER (WHERE closed_at IS NULL) AS open_issues, count(DISTINCT milestone_id) AS milestones_used
+        FROM fi WHERE {_repo('issue_url')} IS NOT NULL GROUP BY 1),
+lab AS (SELECT {_repo('fi.issue_url')} AS repo, count(DISTINCT b.label_id) AS labels_used
+        FROM b JOIN fi ON fi.issue_id = b.issue_id WHERE b.label_id IS NOT NULL AND {_repo('fi.issue_url')} IS NOT NULL
+        GROUP BY 1),
+com AS (SELECT {_repo('issue_url')} AS repo, count(*) AS comments, count(DISTINCT user_id) AS distinct_commenters
+        FROM sc WHERE {_repo('issue_url')} IS NOT NULL GROUP BY 1),
+repos AS (SELECT repo FROM iss UNION SELECT repo FROM com)
+SELECT repos.repo, coalesce(issues, 0) AS issues, coalesce(pull_requests, 0) AS pull_requests,
+       coalesce(open_issues, 0) AS open_issues, coalesce(comments, 0) AS comments,
+       coalesce(distinct_commenters, 0) AS distinct_commenters, coalesce(labels_used, 0) AS labels_used,
+       coalesce(milestones_used, 0) AS milestones_used
+FROM repos LEFT JOIN iss USING (repo) LEFT JOIN com USING (repo) LEFT JOIN lab USING (repo)
+"""
+
+ORPHAN_COMMENTS_SQL = f"""
+WITH {_CTES}
+SELECT c.comment_id, sc.issue_url, c.user_id, c.created_at FROM c JOIN sc ON sc.comment_id = c.comment_id
+WHERE c.issue_id IS NULL
+"""
+
+LABEL_CO_OCCURRENCE_SQL = f"""
+WITH {_CTES},
+d AS (SELECT DISTINCT issue_id, label_id FROM b WHERE label_id IS NOT NULL)
+SELECT x.label_id AS label_a, y.label_id AS label_b, count(*) AS issues
+FROM d x JOIN d y ON x.issue_id = y.issue_id AND CAST(x.label_id AS HUGEINT) < CAST(y.label_id AS HUGEINT)
+GROUP BY 1, 2
+"""
+
+_RES_MICRO = "(sign(s) * ((abs(s) * 2000000 + 86400) // 172800))"
+_MEDIAN_MICRO = "(CAST(2 * quantile_cont(r, 0.5) AS BIGINT))"
+_MEDIAN_ROUNDED = f"(sign({_MEDIAN_MICRO}) * ((abs({_MEDIAN_MICRO}) + 1) // 2) / 1e6)"
+
+LABEL_SUMMARY_SQL = f"""
+WITH {_CTES},
+li AS (SELECT DISTINCT b.label_id, f.issue_id, f.closed_at, {_secs('f.created_at', 'f.closed_at')} AS s
+       FROM b JOIN f ON f.issue_id = b.issue_id WHERE b.label_id IS NOT NULL),
+agg AS (SELECT label_id, count(*) AS issues, count(*) FILTER (WHERE closed_at IS NULL) AS open_issues FROM li GROUP BY 1),
+med AS (SELECT label_id, {_MEDIAN_ROUNDED} AS median_resolution_days
+        FROM (SELECT label_id, {_RES_MICRO} AS r FROM li WHERE closed_at IS NOT NULL) GROUP BY 1)
+SELECT l.label_id, l.name, coalesce(issues, 0) AS issues, coalesce(open_issues, 0) AS open_issues,
+       med.median_resolution_days
+FROM l LEFT JOIN agg ON agg.label_id = l.label_id LEFT JOIN med ON med.label_id = l.label_id
+"""
+
+MILESTONE_PROGRESS_SQL = f"""
+WITH {_CTES}, m AS ({_gold.DIM_MILESTONES_SQL}), a AS (SELECT max(ingestion_timestamp) AS t FROM raw_issues),
+p AS (SELECT milestone_id, count(*) AS issues, count(closed_at) AS closed_issues FROM f
+      WHERE milestone_id IS NOT NULL GROUP BY 1)
+SELECT m.milestone_id, m.title, m.state, m.due_on, coalesce(p.issues, 0) AS issues,
+       coalesce(p.issues, 0) - coalesce(p.closed_issues, 0) AS open_issues, coalesce(p.closed_issues, 0) AS closed_issues,
+       CASE WHEN coalesce(p.issues, 0) > 0
+            THEN (p.closed_issues * 100 * 200 + p.issues) // (2 * p.issues) / 100.0 END AS pct_closed,
+       coalesce(m.due_on < a.t AND coalesce(p.issues, 0) - coalesce(p.closed_issues, 0) > 0, false) AS overdue
+FROM m CROSS JOIN a LEFT JOIN p ON p.milestone_id = m.milestone_id
+"""
+
+MILESTONE_BURNDOWN_DAILY_SQL = f"""
+WITH {_CTES},
+i AS (SELECT milestone_id, CAST(created_at AS DATE) AS cd, CAST(closed_at AS DATE) AS xd FROM f
+      WHERE milestone_id IS NOT NULL),
+span AS (SELECT milestone_id, min(cd) AS s, greatest(max(cd), max(xd)) AS e FROM i GROUP BY 1 HAVING min(cd) IS NOT NULL),
+days AS (SELECT milestone_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS full_date FROM span)
+SELECT d.milestone_id, d.full_date,
+       (SELECT count(*) FROM i WHERE i.milestone_id = d.milestone_id AND i.cd <= d.full_date) AS created_to_date,
+       (SELECT count(*) FROM i WHERE i.milestone_id = d.milestone_id AND i.xd <= d.full_date) AS closed_to_date,
+       (SELECT count(*) FROM i WHERE i.milestone_id = d.milestone_id AND i.cd <= d.full_date)
+       - (SELECT count(*) FROM i WHERE i.milestone_id = d.milestone_id AND i.xd <= d.full_date) AS open_issues
+FROM days d
+"""
+
+SEVERITY_BY_REPO_SQL = f"""
+WITH {_CTES}
+SELECT {_repo('f.issue_url')} AS repo, g.severity, count(DISTINCT g.issue_id) AS issues
+FROM severity_log g JOIN f ON f.issue_id = g.issue_id WHERE {_repo('f.issue_url')} IS NOT NULL GROUP BY 1, 2
+"""
+
+SEVERITY_VS_RESOLUTION_SQL = f"""
+WITH {_CTES},
+g AS (SELECT DISTINCT g.issue_id, g.severity, f.closed_at, {_secs('f.created_at', 'f.closed_at')} AS s
+      FROM severity_log g JOIN f ON f.issue_id = g.issue_id),
+cnt AS (SELECT severity, count(DISTINCT issue_id) AS graded,
+               count(DISTINCT issue_id) FILTER (WHERE closed_at IS NOT NULL) AS closed FROM g GROUP BY 1),
+med AS (SELECT severity, {_MEDIAN_ROUNDED} AS median_resolution_days
+        FROM (SELECT severity, {_RES_MICRO} AS r FROM g WHERE closed_at IS NOT NULL) GROUP BY 1)
+SELECT cnt.severity, graded, closed, median_resolution_days
+FROM cnt LEFT JOIN med ON med.severity IS NOT DISTINCT FROM cnt.severity
+"""
+
+INVALID_SEVERITY_GRADES_SQL = """
+SELECT issue_id, severity, confidence, timezone('UTC', enriched_at) AS enriched_at,
+       CASE WHEN bs AND bc THEN 'both' WHEN bs THEN 'severity' ELSE 'confidence' END AS problem
+FROM (SELECT *, NOT coalesce(severity IN ('critical', 'high', 'medium', 'low'), false) AS bs,
+             NOT coalesce(confidence BETWEEN 0 AND 1, false) AS bc FROM severity_log)
+WHERE bs OR bc
+"""
+
+BACKLOG_DAILY_BY_REPO_SQL = f"""
+WITH {_CTES},
+r AS (SELECT *, {_repo('issue_url')} AS repo FROM f WHERE {_repo('issue_url')} IS NOT NULL),
+period AS (SELECT repo, min(CAST(created_at AS DATE)) AS s,
+                  greatest(max(CAST(created_at AS DATE)), max(CAST(updated_at AS DATE)), max(CAST(closed_at AS DATE))) AS e
+           FROM r GROUP BY 1),
+days AS (SELECT p.repo, CAST(d AS DATE) AS full_date
+         FROM period p, range(DATE '2010-01-01', DATE '2036-01-01', INTERVAL 1 DAY) t(d)
+         WHERE CAST(d AS DATE) BETWEEN p.s AND p.e),
+cr AS (SELECT repo, created_date_key AS k, count(*) AS n FROM r GROUP BY 1, 2),
+cl AS (SELECT repo, closed_date_key AS k, count(*) AS n FROM r WHERE closed_date_key IS NOT NULL GROUP BY 1, 2),
+daily AS (SELECT d.repo, CAST(strftime(d.full_date, '%Y%m%d') AS INTEGER) AS date_key, d.full_date,
+                 CAST(coalesce(cr.n, 0) AS BIGINT) AS issues_created, CAST(coalesce(cl.n, 0) AS BIGINT) AS issues_closed
+          FROM days d
+          LEFT JOIN cr ON cr.repo = d.repo AND cr.k = CAST(strftime(d.full_date, '%Y%m%d') AS INTEGER)
+          LEFT JOIN cl ON cl.repo = d.repo AND cl.k = CAST(strftime(d.full_date, '%Y%m%d') AS INTEGER))
+SELECT repo, date_key, full_date, issues_created, issues_closed, issues_created - issues_closed AS net_change,
+       CAST(sum(issues_created) OVER w AS BIGINT) AS cumulative_created,
+       CAST(sum(issues_closed) OVER w AS BIGINT) AS cumulative_closed,
+       CAST(sum(issues_created) OVER w - sum(issues_closed) OVER w AS BIGINT) AS backlog
+FROM daily WINDOW w AS (PARTITION BY repo ORDER BY full_date)
+"""
