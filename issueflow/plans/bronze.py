@@ -151,3 +151,63 @@ def late_arrivals(classified: DataFrame, late_days: int = 7) -> DataFrame:
             half_away_round(F.col("max_lateness"), 86400).alias("max_lateness_days"),
         )
     )
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------------
+
+_DUCK_SKIPPED = r"regexp_matches(raw_json, '^\s*(NULL|\\N)?\s*$')"
+_DUCK_VALID = r"(json_valid(raw_json) AND regexp_matches(raw_json, '^\s*[{].*[}]\s*$', 's'))"
+
+
+def _duck_classified(entity: str) -> str:
+    return (
+        f"SELECT '{entity}' AS entity, raw_json, ingestion_timestamp, source_file, "
+        f"CASE WHEN {_DUCK_SKIPPED} THEN 'skipped' WHEN {_DUCK_VALID} THEN 'valid' ELSE 'malformed' END AS cls, "
+        f"CASE WHEN NOT {_DUCK_SKIPPED} AND {_DUCK_VALID} THEN json_extract_string(raw_json, '$.id') END AS record_id "
+        f"FROM raw_{entity}"
+    )
+
+
+_DUCK_ALL_LINES = " UNION ALL ".join(_duck_classified(e) for e in ENTITIES)
+
+LOAD_BRONZE_TABLES_SQL = (
+    f"SELECT entity, raw_json, ingestion_timestamp, source_file, record_id FROM ({_DUCK_ALL_LINES}) WHERE cls = 'valid'"
+)
+QUARANTINE_MALFORMED_LINES_SQL = (
+    f"SELECT entity, raw_json, ingestion_timestamp, source_file FROM ({_DUCK_ALL_LINES}) WHERE cls = 'malformed'"
+)
+BRONZE_LOAD_AUDIT_SQL = f"""
+SELECT entity, source_file, ingestion_timestamp, count(*) AS lines,
+       count(*) FILTER (WHERE cls = 'skipped') AS skipped, count(*) FILTER (WHERE cls = 'malformed') AS malformed,
+       count(*) FILTER (WHERE cls = 'valid') AS valid, count(DISTINCT record_id) AS distinct_ids,
+       count(*) - count(DISTINCT raw_json) AS repeated_lines
+FROM ({_DUCK_ALL_LINES}) GROUP BY 1, 2, 3
+"""
+DUPLICATE_RECORDS_REPORT_SQL = f"""
+WITH v AS (SELECT * FROM ({_DUCK_ALL_LINES}) WHERE cls = 'valid'),
+firsts AS (SELECT entity, record_id, min(ingestion_timestamp) AS t0 FROM v WHERE record_id IS NOT NULL GROUP BY 1, 2),
+ids AS (SELECT DISTINCT v.entity, v.ingestion_timestamp, v.record_id, firsts.t0 FROM v
+        JOIN firsts ON firsts.entity = v.entity AND firsts.record_id = v.record_id),
+idc AS (SELECT entity, ingestion_timestamp, count(*) AS distinct_ids,
+               count(*) FILTER (WHERE t0 < ingestion_timestamp) AS ids_seen_before FROM ids GROUP BY 1, 2),
+base AS (SELECT entity, ingestion_timestamp, count(*) AS valid,
+                count(*) - count(DISTINCT (raw_json, source_file)) AS exact_repeats FROM v GROUP BY 1, 2)
+SELECT base.entity, base.ingestion_timestamp, valid, coalesce(distinct_ids, 0) AS distinct_ids, exact_repeats,
+       coalesce(ids_seen_before, 0) AS ids_seen_before, coalesce(distinct_ids, 0) - coalesce(ids_seen_before, 0) AS new_ids
+FROM base LEFT JOIN idc ON idc.entity = base.entity AND idc.ingestion_timestamp = base.ingestion_timestamp
+"""
+LATE_ARRIVALS_REPORT_SQL = f"""
+WITH v AS (SELECT entity, record_id, ingestion_timestamp, raw_json,
+                  timezone('UTC', CAST(json_extract_string(raw_json, '$.created_at') AS TIMESTAMPTZ)) AS created_at,
+                  timezone('UTC', CAST(json_extract_string(raw_json, '$.updated_at') AS TIMESTAMPTZ)) AS updated_at
+           FROM ({_duck_classified('issues')} UNION ALL {_duck_classified('comments')})
+           WHERE cls = 'valid' AND record_id IS NOT NULL),
+f AS (SELECT * FROM v WHERE created_at IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY entity, record_id
+                                 ORDER BY ingestion_timestamp, updated_at DESC NULLS LAST, raw_json DESC) = 1),
+x AS (SELECT entity, ingestion_timestamp,
+             CAST(floor(epoch(ingestion_timestamp)) AS BIGINT) - CAST(floor(epoch(created_at)) AS BIGINT) AS late_s FROM f)
+SELECT entity, ingestion_timestamp, count(*) AS first_seen, count(*) FILTER (WHERE late_s > 7 * 86400) AS late,
+       sign(max(late_s)) * ((abs(max(late_s)) * 2000000 + 86400) // 172800) / 1e6 AS max_lateness_days
+FROM x GROUP BY 1, 2
+"""

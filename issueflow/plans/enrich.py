@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from issueflow.functions.json import OBJECT_TEXT_PATTERN
 from issueflow.operators.dedupe import latest_per_key
+from issueflow.plans import gold as _gold
 from issueflow.plans.marts import ENRICHED_COLUMNS
 from issueflow.session import ship_package
 
@@ -240,3 +241,47 @@ class SeverityLog:
     def empty_schema() -> str:
         return ("issue_id string, title string, body string, severity string, confidence double, "
                 "reasoning string, evidence string, model_name string, enriched_at timestamp")
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------------
+
+
+PENDING_ISSUES_SQL = (
+    f"SELECT f.issue_id, f.title, f.body FROM ({_gold.FACT_ISSUES_FULL_LOAD_SQL}) f "
+    "WHERE NOT EXISTS (SELECT 1 FROM severity_log g WHERE g.issue_id = f.issue_id)"
+)
+TAKE_ENRICHMENT_BATCH_SQL = f"SELECT * FROM ({PENDING_ISSUES_SQL}) ORDER BY issue_id NULLS LAST LIMIT 10"
+
+_DUCK_REPLY_FAILURE = r"""CASE WHEN reply IS NULL THEN 'call_failed'
+     WHEN NOT (json_valid(reply) AND regexp_matches(reply, '^\s*[{].*[}]\s*$', 's')) THEN 'not_json'
+     WHEN json_extract(reply, '$.severity') IS NULL OR json_extract(reply, '$.confidence') IS NULL
+       OR json_extract(reply, '$.reasoning') IS NULL OR json_extract(reply, '$.evidence') IS NULL THEN 'missing_key'
+END"""
+_DUCK_CONFIDENCE = r"""CASE
+  WHEN json_type(json_extract(reply, '$.confidence')) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    THEN CAST(json_extract(reply, '$.confidence') AS DOUBLE)
+  WHEN json_type(json_extract(reply, '$.confidence')) = 'VARCHAR'
+   AND regexp_matches(json_extract_string(reply, '$.confidence'), '^\s*[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*$')
+    THEN CAST(trim(json_extract_string(reply, '$.confidence')) AS DOUBLE)
+END"""
+PARSE_GRADER_REPLIES_SQL = f"""
+SELECT reply_id, issue_id, model_name, timezone('UTC', requested_at) AS requested_at, failure,
+       CASE WHEN failure IS NULL THEN json_extract_string(reply, '$.severity') END AS severity,
+       CASE WHEN failure IS NULL THEN {_DUCK_CONFIDENCE} END AS confidence,
+       CASE WHEN failure IS NULL THEN json_extract_string(reply, '$.reasoning') END AS reasoning,
+       CASE WHEN failure IS NULL THEN json_extract_string(reply, '$.evidence') END AS evidence
+FROM (SELECT *, {_DUCK_REPLY_FAILURE} AS failure FROM model_replies)
+"""
+GRADER_FAILURES_SQL = f"""
+SELECT reply_id, issue_id, model_name, timezone('UTC', requested_at) AS requested_at, failure,
+       CASE WHEN failure = 'call_failed' THEN error ELSE substr(reply, 1, 200) END AS detail
+FROM (SELECT *, {_DUCK_REPLY_FAILURE} AS failure FROM model_replies) WHERE failure IS NOT NULL
+"""
+ENRICH_ISSUE_SEVERITY_SQL = f"""
+WITH p AS ({PENDING_ISSUES_SQL}),
+a AS (SELECT * FROM ({PARSE_GRADER_REPLIES_SQL})
+      QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY requested_at DESC, reply_id DESC) = 1)
+SELECT p.issue_id, p.title, p.body, a.severity, a.confidence, a.reasoning, a.evidence, a.model_name,
+       TIMESTAMP '2026-01-01 00:00:00' AS enriched_at
+FROM p JOIN a ON a.issue_id = p.issue_id WHERE a.failure IS NULL
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 import sys
@@ -84,7 +85,13 @@ def _norm(value):
         return ("num", None if math.isnan(f) else round(f, 6))
     if value is None:
         return ("null", None)
-    return ("str", str(value))
+    text = str(value)
+    if text.startswith("{") and text.endswith("}"):
+        try:
+            return ("json", json.dumps(json.loads(text), sort_keys=True))
+        except ValueError:
+            pass
+    return ("str", text)
 
 
 def normalised(rows) -> list[tuple]:
