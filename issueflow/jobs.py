@@ -303,10 +303,17 @@ def fact_comments_incremental(spark: SparkSession, tables_dir: str, cutoff: dt.d
     return table.write(I.merge_comment_facts(target, wh.raw("comments"), wh.silver_issues()))
 
 
-def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Comment facts as left by merging the landed loads day by day."""
+def replay_daily_loads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Comment facts after merging the landed loads day by day, keeping the issue facts of every day.
+
+    With the same ``root`` a stopped replay resumes after its last completed day.
+    """
     wh = Warehouse(spark, tables_dir)
-    return I.replay_comment_facts(wh.lines("comments"), wh.lines("issues"))
+    root = root or new_workspace(wh.spark, "replay")
+    return I.replay_loads(
+        wh.raw("issues"), wh.raw("comments"),
+        VersionedTable(wh.spark, f"{root}/fact_issues"), VersionedTable(wh.spark, f"{root}/fact_comments"),
+    )
 
 
 def orphan_comment_repair(spark: SparkSession, tables_dir: str) -> DataFrame:

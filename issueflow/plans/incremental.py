@@ -8,6 +8,8 @@ their issue stay orphaned until a full rebuild (``orphan_repair`` finds them).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,3 +191,46 @@ def backlog_as_of_loads(issue_lines: DataFrame) -> DataFrame:
         F.sum("dc").over(run).cast("bigint").alias("closed_issues"),
         F.sum("dp").over(run).cast("bigint").alias("pull_requests"),
     )
+
+
+def load_days(raw_issues: DataFrame, raw_comments: DataFrame) -> list:
+    """The UTC dates on which either feed was loaded, in order (one small aggregate)."""
+    days = (
+        raw_issues.select(F.to_date("ingestion_timestamp").alias("d"))
+        .unionByName(raw_comments.select(F.to_date("ingestion_timestamp").alias("d")))
+        .distinct()
+        .orderBy("d")
+        .collect()
+    )
+    return [r["d"] for r in days]
+
+
+def _loaded_on(raw: DataFrame, day) -> DataFrame:
+    start = F.lit(day).cast("timestamp_ntz")
+    end = F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+    return raw.where((F.col("ingestion_timestamp") >= start) & (F.col("ingestion_timestamp") < end))
+
+
+def replay_loads(raw_issues: DataFrame, raw_comments: DataFrame, issue_facts, comment_facts) -> DataFrame:
+    """Merge the landed loads day by day into the issue and comment facts.
+
+    ``issue_facts`` and ``comment_facts`` are versioned tables; version ``i`` holds
+    the facts after the ``i``-th load day, so the issue facts are kept for every
+    day and a stopped replay resumes after the last day whose comment facts were
+    written.  Comments are resolved against the issue facts of their own day.
+    Each day's deltas come from current-record selection, so they hold every id
+    at most once and need no separate uniqueness check.
+    """
+    days = load_days(raw_issues, raw_comments)
+    done = set(comment_facts.versions())
+    for i, day in enumerate(days, start=1):
+        if i in done:
+            continue
+        previous = issue_facts.latest_before(i)
+        delta = G.fact_issues(S.silver_issues(classify_lines(_loaded_on(raw_issues, day), "issues")))
+        issues_now = issue_facts.write_version(delta if previous is None else merge_upsert(previous, delta, "issue_id"), i)
+        comments = S.silver_comments(classify_lines(_loaded_on(raw_comments, day), "comments"))
+        cdelta = G.fact_comments(comments, issues_now)
+        before = comment_facts.latest_before(i)
+        comment_facts.write_version(cdelta if before is None else merge_upsert(before, cdelta, "comment_id"), i)
+    return comment_facts.current()
