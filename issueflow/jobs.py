@@ -304,12 +304,28 @@ def fact_comments_incremental(spark: SparkSession, tables_dir: str, cutoff: dt.d
 
 
 def replay_daily_loads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Comment facts after merging the landed loads day by day, keeping the issue facts of every day.
+    """Comment facts as left by merging the landed loads day by day.
 
-    With the same ``root`` a stopped replay resumes after its last completed day.
+    Two resumable steps under ``root``: the issue facts after every load day
+    (stored as validity intervals), then the comment facts, each comment's
+    current version resolved against the issues known on the day it was loaded.
+    A step already committed under ``root`` is not run again.
     """
     wh = Warehouse(spark, tables_dir)
     root = root or new_workspace(wh.spark, "replay")
+    history = VersionedTable(wh.spark, f"{root}/issue_fact_history")
+    facts = VersionedTable(wh.spark, f"{root}/fact_comments")
+    if not history.versions():
+        history.write_version(I.issue_fact_history(wh.lines("issues")), 1)
+    if not facts.versions():
+        facts.write_version(I.replay_comment_facts(wh.lines("comments"), history.current()), 1)
+    return facts.current()
+
+
+def replay_daily_loads_stepwise(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The same replay merging one load day at a time; resumes after the last completed day."""
+    wh = Warehouse(spark, tables_dir)
+    root = root or new_workspace(wh.spark, "replay_days")
     return I.replay_loads(
         wh.raw("issues"), wh.raw("comments"),
         VersionedTable(wh.spark, f"{root}/fact_issues"), VersionedTable(wh.spark, f"{root}/fact_comments"),
@@ -319,13 +335,14 @@ def replay_daily_loads(spark: SparkSession, tables_dir: str, root: str | None =
 def orphan_comment_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments orphaned by day-by-day loading that a full rebuild would link."""
     wh = Warehouse(spark, tables_dir)
-    replayed = I.replay_comment_facts(wh.lines("comments"), wh.lines("issues"))
+    replayed = I.replay_comment_facts(wh.lines("comments"), I.issue_fact_history(wh.lines("issues")))
     return I.orphan_repair(replayed, wh.fact_comments(), wh.silver_comments(), wh.lines("issues"))
 
 
 def backlog_as_of_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Issue, open, closed and pull-request counts as of each load day."""
-    return I.backlog_as_of_loads(Warehouse(spark, tables_dir).lines("issues"))
+    wh = Warehouse(spark, tables_dir)
+    return I.backlog_as_of_loads(I.issue_fact_history(wh.lines("issues")), wh.raw("issues"))
 
 
 # Quality ------------------------------------------------------------------------------------------

@@ -47,8 +47,12 @@ def merge_comment_facts(target: DataFrame, raw_comments: DataFrame, silver_issue
     return merge_upsert(target, delta, "comment_id")
 
 
-def _issue_day_versions(issue_lines: DataFrame) -> DataFrame:
-    """The current issue record as of the end of each load day on which it was loaded."""
+def issue_day_versions(issue_lines: DataFrame) -> DataFrame:
+    """Each issue's current record as of the end of every load day on which it was loaded.
+
+    Returns the line text and lineage of that record plus ``load_date``; records
+    without an id are keyed by their line.
+    """
     valid = valid_records(issue_lines).select(
         "record_id",
         "raw_json",
@@ -56,45 +60,72 @@ def _issue_day_versions(issue_lines: DataFrame) -> DataFrame:
         "source_file",
         F.to_date(F.col("ingestion_timestamp")).alias("load_date"),
         json_field(F.col("doc"), "$.updated_at", "timestamp").alias("_updated_at"),
-        json_field(F.col("doc"), "$.url", "string").alias("issue_url"),
-        json_field(F.col("doc"), "$.closed_at", "timestamp").alias("closed_at"),
-        F.variant_get(F.col("doc"), "$.pull_request", "variant").alias("_pr"),
     )
-    return latest_per_key(
+    picked = latest_per_key(
         valid, [F.col("record_id"), record_key("record_id"), F.col("load_date")], S.current_order()
     )
+    return picked.drop("_updated_at")
+
+
+def issue_fact_history(issue_lines: DataFrame) -> DataFrame:
+    """The issue fact table after every load day, as validity intervals.
+
+    A row holds the fact columns of one issue version with ``valid_from`` (the load
+    day it took effect) and ``valid_until`` (the load day it was superseded, null
+    while current); the facts after day ``d`` are the rows with
+    ``valid_from <= d < valid_until``.  This keeps every day's table in one pass,
+    with one row per change instead of one per issue and day.
+    """
+    days = issue_day_versions(issue_lines)
+    doc = F.parse_json(F.col("raw_json"))
+    typed = days.select(
+        "record_id", "raw_json", "load_date", *S.typed_columns(doc, S.ISSUE_FIELDS), *S.LINEAGE,
+        F.variant_get(doc, "$.pull_request", "variant").alias("_pr"),
+    )
+    w = Window.partitionBy(F.col("record_id"), record_key("record_id")).orderBy("load_date")
+    history = typed.select(
+        "*",
+        F.col("load_date").alias("valid_from"),
+        F.lead("load_date").over(w).alias("valid_until"),
+        (F.col("_pr").isNotNull() & ~F.coalesce(F.is_variant_null(F.col("_pr")), F.lit(False))).alias(
+            "is_pull_request"
+        ),
+    )
+    facts = G.fact_issues(history.drop("record_id", "raw_json", "load_date", "_pr"))
+    return facts
 
 
-def url_intervals(issue_lines: DataFrame) -> DataFrame:
+def url_intervals(history: DataFrame) -> DataFrame:
     """For each issue, the load-day intervals over which it was known under a url.
 
-    Consecutive day versions with the same url collapse into one interval, so a
+    Consecutive versions with the same url collapse into one interval, so a
     comment matches one interval per url change rather than one per load.
     """
-    days = _issue_day_versions(issue_lines).where(F.col("record_id").isNotNull())
-    w = Window.partitionBy("record_id").orderBy("load_date")
-    changes = days.select(
-        "record_id", "issue_url", "load_date", F.lag("issue_url").over(w).alias("_prev"),
+    known = history.where(F.col("issue_id").isNotNull()).select("issue_id", "issue_url", "valid_from")
+    w = Window.partitionBy("issue_id").orderBy("valid_from")
+    changes = known.select(
+        "issue_id", "issue_url", "valid_from", F.lag("issue_url").over(w).alias("_prev"),
         F.row_number().over(w).alias("_n"),
     ).where((F.col("_n") == 1) | ~F.col("issue_url").eqNullSafe(F.col("_prev")))
     return changes.select(
-        F.col("record_id").alias("issue_id"),
+        "issue_id",
         "issue_url",
-        F.col("load_date").alias("known_from"),
-        F.lead("load_date").over(w).alias("known_until"),
+        F.col("valid_from").alias("known_from"),
+        F.lead("valid_from").over(w).alias("known_until"),
     ).where(F.col("issue_url").isNotNull())
 
 
-def replay_comment_facts(comment_lines: DataFrame, issue_lines: DataFrame) -> DataFrame:
+def replay_comment_facts(comment_lines: DataFrame, issue_history: DataFrame) -> DataFrame:
     """Comment facts as left by merging load by load, in closed form.
 
     Each comment's row is its current version, with its issue id resolved against
-    the issues loaded on or before the day that version was loaded.
+    the issues loaded on or before the day that version was loaded
+    (``issue_history`` is ``issue_fact_history``).
     """
     comments = S.silver_comments(comment_lines).withColumn(
         "_load_date", F.to_date(F.col("ingestion_timestamp"))
     )
-    intervals = url_intervals(issue_lines)
+    intervals = url_intervals(issue_history)
     matched = (
         comments.select("comment_id", "issue_url", "_load_date")
         .where(F.col("issue_url").isNotNull())
@@ -148,27 +179,25 @@ def orphan_repair(
     )
 
 
-def backlog_as_of_loads(issue_lines: DataFrame) -> DataFrame:
+def backlog_as_of_loads(issue_history: DataFrame, issue_lines: DataFrame) -> DataFrame:
     """Issue, open, closed and pull-request counts of the fact table as of each load day.
 
-    Each issue's day versions become +1/-1 events at the day they start and the
-    day they are superseded; a running sum over the (few) load days gives the
-    counts without rebuilding the table once per day.
+    Each version in the issue history adds +1 to its counts on the day it took
+    effect and -1 on the day it was superseded; a running sum over the (few) load
+    days gives the counts without rebuilding the table once per day.
     """
-    days = _issue_day_versions(issue_lines)
-    w = Window.partitionBy(F.col("record_id"), record_key("record_id")).orderBy("load_date")
-    flags = days.select(
-        "load_date",
-        F.lead("load_date").over(w).alias("_next"),
+    flags = issue_history.select(
+        "valid_from",
+        "valid_until",
         F.col("closed_at").isNull().cast("int").alias("o"),
         F.col("closed_at").isNotNull().cast("int").alias("c"),
-        (F.col("_pr").isNotNull() & ~F.coalesce(F.is_variant_null(F.col("_pr")), F.lit(False))).cast("int").alias("p"),
+        F.col("is_pull_request").cast("int").alias("p"),
     )
     events = flags.select(
         F.explode(
             F.array(
-                F.struct(F.col("load_date").alias("d"), F.lit(1).alias("s")),
-                F.struct(F.col("_next").alias("d"), F.lit(-1).alias("s")),
+                F.struct(F.col("valid_from").alias("d"), F.lit(1).alias("s")),
+                F.struct(F.col("valid_until").alias("d"), F.lit(-1).alias("s")),
             )
         ).alias("e"),
         "o",
@@ -183,7 +212,7 @@ def backlog_as_of_loads(issue_lines: DataFrame) -> DataFrame:
     )
     load_days = issue_lines.select(F.to_date(F.col("ingestion_timestamp")).alias("load_date")).distinct()
     run = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
-    filled = load_days.join(deltas, "load_date", "left").na.fill(0, ["di", "do", "dc", "dp"])
+    filled = load_days.join(F.broadcast(deltas), "load_date", "left").na.fill(0, ["di", "do", "dc", "dp"])
     return filled.select(
         "load_date",
         F.sum("di").over(run).cast("bigint").alias("issues"),

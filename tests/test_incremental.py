@@ -91,7 +91,9 @@ def _three_day_feed(spark):
 
 def test_replay_matches_its_closed_form_and_resumes(spark):
     issues, comments = _three_day_feed(spark)
-    closed_form = I.replay_comment_facts(classify_lines(comments, "comments"), classify_lines(issues, "issues"))
+    closed_form = I.replay_comment_facts(
+        classify_lines(comments, "comments"), I.issue_fact_history(classify_lines(issues, "issues"))
+    )
     root = new_workspace(spark, "test_replay")
     issue_facts = VersionedTable(spark, f"{root}/fact_issues")
     comment_facts = VersionedTable(spark, f"{root}/fact_comments")
@@ -120,6 +122,15 @@ def test_backlog_as_of_each_load_matches_rebuilding_per_day(spark, odd):
         assert row.pull_requests == facts.where("is_pull_request").count()
 
 
+def test_replay_job_resumes_from_its_stored_steps(spark, sf0001):
+    root = new_workspace(spark, "test_replay_job")
+    first = jobs.replay_daily_loads(spark, sf0001, root=root)
+    again = jobs.replay_daily_loads(spark, sf0001, root=root)
+    assert_same_rows(again.collect(), first.collect())
+    history = VersionedTable(spark, f"{root}/issue_fact_history").current()
+    assert history.where("valid_until is null").count() == jobs.fact_issues_full_load(spark, sf0001).count()
+
+
 def test_orphan_repair_lists_comments_a_rebuild_would_link(spark, sf001):
     repaired = jobs.orphan_comment_repair(spark, sf001).collect()
     full = {r.comment_id: r.issue_id for r in jobs.fact_comments_full_load(spark, sf001).collect()}
