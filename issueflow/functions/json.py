@@ -16,13 +16,20 @@ LINE_SKIPPED = "skipped"
 LINE_VALID = "valid"
 LINE_MALFORMED = "malformed"
 
-# Whole-line tokens that a loader treats as "no record": the words NULL and \N.
-NULL_TOKENS_PATTERN = r"^\s*(NULL|\\N)?\s*$"
+# Whole-line tokens that a loader treats as "no record" (besides an empty line): NULL and \N.
+NULL_TOKENS = ["NULL", "\\N"]
 
-# A parsed document is an object when the line starts with "{" and ends with "}";
-# Spark's parser accepts a complete document followed by trailing text, so the
-# closing brace is checked on the text as well.
-OBJECT_TEXT_PATTERN = r"^\s*\{[\s\S]*\}\s*$"
+# White space trimmed around a line before it is classified.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+def is_object_text(raw: Column) -> Column:
+    """The trimmed text starts with "{" and ends with "}" (string tests, no regex).
+
+    Spark's parser accepts a complete document followed by trailing text, so a
+    parsed line counts as one object only when its closing brace ends the text.
+    """
+    trimmed = F.btrim(raw, F.lit(WHITE_SPACE))
+    return trimmed.startswith("{") & trimmed.endswith("}")
 
 
 def parse_document(raw: Column | str) -> Column:
@@ -33,9 +40,11 @@ def parse_document(raw: Column | str) -> Column:
 def line_class(raw: Column | str, doc: Column) -> Column:
     """``skipped``, ``valid`` or ``malformed`` for a landed line and its parsed document."""
     raw = F.col(raw) if isinstance(raw, str) else raw
+    trimmed = F.btrim(raw, F.lit(WHITE_SPACE))
+    skipped = raw.isNull() | (trimmed == "") | trimmed.isin(NULL_TOKENS)
     return (
-        F.when(raw.isNull() | raw.rlike(NULL_TOKENS_PATTERN), F.lit(LINE_SKIPPED))
-        .when(doc.isNotNull() & raw.rlike(OBJECT_TEXT_PATTERN), F.lit(LINE_VALID))
+        F.when(skipped, F.lit(LINE_SKIPPED))
+        .when(doc.isNotNull() & is_object_text(raw), F.lit(LINE_VALID))
         .otherwise(F.lit(LINE_MALFORMED))
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issueflow.functions import (
@@ -89,31 +89,32 @@ def load_audit(classified: DataFrame) -> DataFrame:
 
 
 def duplicate_report(classified: DataFrame) -> DataFrame:
-    """Per entity and load: exact repeats and ids already loaded by an earlier load."""
-    valid = valid_records(classified)
+    """Per entity and load: exact repeats and ids already loaded by an earlier load.
+
+    A line's text fixes its id, so distinct (line, file) pairs add up over the
+    ids of a load: one aggregation by (entity, load, id) yields every count, and
+    a window per (entity, id) finds the loads that saw the id before.
+    """
     line_digest = F.sha2(F.concat_ws("\u0000", F.col("raw_json"), F.col("source_file")).cast("binary"), 256)
-    per_load = valid.groupBy("entity", "ingestion_timestamp").agg(
-        F.count(F.lit(1)).alias("valid"),
-        (F.count(F.lit(1)) - F.count_distinct(line_digest)).alias("exact_repeats"),
+    per_id = (
+        valid_records(classified)
+        .groupBy("entity", "ingestion_timestamp", "record_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(line_digest).alias("pairs"))
+    )
+    w = Window.partitionBy("entity", "record_id")
+    seen_before = F.col("record_id").isNotNull() & (
+        F.min("ingestion_timestamp").over(w) < F.col("ingestion_timestamp")
     )
-    ids = valid.where(F.col("record_id").isNotNull()).select("entity", "record_id", "ingestion_timestamp").distinct()
-    first = ids.groupBy("entity", "record_id").agg(F.min("ingestion_timestamp").alias("first_loaded_at"))
-    flagged = ids.join(first, ["entity", "record_id"])
-    id_counts = flagged.groupBy("entity", "ingestion_timestamp").agg(
-        F.count(F.lit(1)).alias("distinct_ids"),
-        F.sum(F.when(F.col("first_loaded_at") < F.col("ingestion_timestamp"), 1).otherwise(0))
-        .cast("bigint")
-        .alias("ids_seen_before"),
+    flagged = per_id.withColumn("_seen", seen_before)
+    out = flagged.groupBy("entity", "ingestion_timestamp").agg(
+        F.sum("n").cast("bigint").alias("valid"),
+        F.count("record_id").alias("distinct_ids"),
+        (F.sum("n") - F.sum("pairs")).cast("bigint").alias("exact_repeats"),
+        F.count(F.when(F.col("_seen"), 1)).alias("ids_seen_before"),
     )
-    out = per_load.join(id_counts, ["entity", "ingestion_timestamp"], "left")
     return out.select(
-        "entity",
-        "ingestion_timestamp",
-        "valid",
-        F.coalesce("distinct_ids", F.lit(0)).alias("distinct_ids"),
-        "exact_repeats",
-        F.coalesce("ids_seen_before", F.lit(0)).cast("bigint").alias("ids_seen_before"),
-        (F.coalesce("distinct_ids", F.lit(0)) - F.coalesce("ids_seen_before", F.lit(0))).cast("bigint").alias("new_ids"),
+        "entity", "ingestion_timestamp", "valid", "distinct_ids", "exact_repeats", "ids_seen_before",
+        (F.col("distinct_ids") - F.col("ids_seen_before")).alias("new_ids"),
     )
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueflow.functions.json import OBJECT_TEXT_PATTERN
+from issueflow.functions.json import is_object_text
 from issueflow.operators.dedupe import latest_per_key
 from issueflow.plans import gold as _gold
 from issueflow.plans.marts import ENRICHED_COLUMNS
@@ -86,7 +86,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     doc = F.try_parse_json(F.col("reply"))
     parsed = replies.withColumn("_doc", doc)
     d = F.col("_doc")
-    is_object = d.isNotNull() & F.col("reply").rlike(OBJECT_TEXT_PATTERN)
+    is_object = d.isNotNull() & is_object_text(F.col("reply"))
     missing = None
     for key in SEVERITY_KEYS:
         absent = F.variant_get(d, f"$.{key}", "variant").isNull()

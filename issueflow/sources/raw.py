@@ -29,9 +29,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has task slots.
+
+    JSON parsing is the costliest step of every job and runs before the first
+    shuffle, so a table stored as a few large row groups would otherwise be
+    parsed by a few tasks.  Large tables split into many scan partitions and
+    are left alone; small ones get a round-robin exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_raw(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    """Scan the landed lines of one entity."""
-    return spark.read.schema(RAW_LINE_SCHEMA).parquet(table_path(tables_dir, raw_table_name(entity)))
+    """Scan the landed lines of one entity, spread over the task slots."""
+    return spread(spark.read.schema(RAW_LINE_SCHEMA).parquet(table_path(tables_dir, raw_table_name(entity))))
 
 
 def stream_glob(path: str) -> str:
