@@ -37,6 +37,24 @@ INCREMENTAL_CUTOFF = dt.datetime(2025, 12, 1)
 ENRICHMENT_RUN_TIME = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def write_tables(spark: SparkSession, plans: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write independent tables concurrently (one Spark job per table) and read them back.
+
+    Jobs submitted from several threads share the cluster, so small tables do
+    not leave task slots idle while they run one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, df = item
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, len(plans))) as pool:
+        done = list(pool.map(write, plans.items()))
+    return {name: spark.read.parquet(f"{root}/{name}") for name in done}
+
+
 def _build_order(name: str) -> int:
     """Silver before dimensions before facts, so later tables read the stored earlier ones."""
     for rank, prefix in enumerate(("silver_", "dim_", "fact_")):
@@ -138,10 +156,14 @@ class Warehouse:
         instead of re-deriving each table from the landed lines.
         """
         out = {}
-        for name in sorted(names, key=_build_order):
-            path = f"{root}/{name}"
-            getattr(self, name)().write.mode("overwrite").parquet(path)
-            out[name] = self._stored[name] = self.spark.read.parquet(path)
+        levels: dict[int, list[str]] = {}
+        for name in names:
+            levels.setdefault(_build_order(name), []).append(name)
+        for level in sorted(levels):
+            plans = {name: getattr(self, name)() for name in levels[level]}
+            stored = write_tables(self.spark, plans, root)
+            self._stored.update(stored)
+            out.update(stored)
         return out
 
 

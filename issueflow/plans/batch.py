@@ -68,6 +68,14 @@ class DailyBatch:
         stored = self.table(name).write(df)
         return stored.count()
 
+    def publish_all(self, plans: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Publish independent tables concurrently, one Spark job each."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, len(plans))) as pool:
+            counts = pool.map(lambda item: (item[0], self.publish(*item)), plans.items())
+            return dict(counts)
+
     def current(self, name: str) -> DataFrame | None:
         return self.table(name).current()
 
@@ -93,7 +101,7 @@ class DailyBatch:
             "silver_issue_labels": S.silver_issue_labels(issues),
             "silver_users": S.silver_users(issues, comments),
         }
-        counts = {name: self.publish(name, df) for name, df in built.items()}
+        counts = self.publish_all(built)
         dims = {
             "dim_users": G.dim_users(self.current("silver_users")),
             "dim_labels": G.dim_labels(self.current("silver_labels")),
@@ -101,7 +109,7 @@ class DailyBatch:
             "dim_milestones": G.dim_milestones(self.current("silver_milestones")),
             "dim_dates": dim_dates(self.spark),
         }
-        counts.update({name: self.publish(name, df) for name, df in dims.items()})
+        counts.update(self.publish_all(dims))
         return counts
 
     def upsert_facts(self) -> dict[str, int]:
@@ -135,10 +143,7 @@ class DailyBatch:
             facts, self.current("fact_comments_full_load"), self.current("dim_issue_labels"),
             self.current("dim_labels"),
         )
-        return {
-            "mart_backlog_daily": self.publish("mart_backlog_daily", backlog),
-            "mart_issue_lifecycle": self.publish("mart_issue_lifecycle", lifecycle),
-        }
+        return self.publish_all({"mart_backlog_daily": backlog, "mart_issue_lifecycle": lifecycle})
 
     def check(self) -> dict[str, int]:
         tables = {name: self.current(name) for name in Q.CHECKED_TABLES}

@@ -213,10 +213,10 @@ class SeverityLog:
     def append(self, grades: DataFrame, run_id: str) -> int:
         """Write one run's grades; writes nothing when there are none. Returns the row count."""
         path = f"{self.root}/run={run_id}"
-        n = grades.count()
-        if n:
-            grades.select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(path)
-        return n
+        if grades.isEmpty():
+            return 0
+        grades.select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).count()
 
     def read(self) -> DataFrame:
         """Seed rows and every committed run."""

@@ -51,6 +51,13 @@ def test_merge_keeps_null_keys_and_appends_new_columns(spark):
     )
 
 
+def test_merge_carries_columns_only_the_target_has(spark):
+    target = spark.createDataFrame([("1", "old", "note1"), ("2", "keep", "note2")], "k string, v string, note string")
+    delta = spark.createDataFrame([("1", "new"), ("3", "ins")], "k string, v string")
+    got = sorted(map(tuple, merge_upsert(target, delta, "k").collect()))
+    assert got == [("1", "new", "note1"), ("2", "keep", "note2"), ("3", "ins", None)]
+
+
 def test_new_column_is_null_on_untouched_rows(spark, sf001):
     merged = jobs.fact_merge_new_columns(spark, sf001)
     assert merged.columns[-1] == "reactions_total"
