@@ -94,3 +94,28 @@ def test_landing_writes_one_file_per_run_repository_and_entity(spark):
     assert combos == 6 and len(files) == combos
     lines = sum(len(open(f).read().splitlines()) for f in files)
     assert lines == P.extracted_records(df).count()
+
+
+def test_paged_source_reads_recorded_pages_like_the_recorded_table(spark, tmp_path):
+    from issueflow.sources import paged_api
+
+    df, rows = _pages(spark)
+    for fetch_id, run, repo, entity, page, status, _, body in rows:
+        folder = tmp_path / repo.replace("/", "__") / entity
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{page}.json").write_text(body)
+        if status != 200:
+            (folder / f"{page}.status").write_text(str(status))
+    paged_api.register(spark)
+    runs = sorted({(r[1], r[2], r[3]) for r in rows})
+    got = set()
+    for run, repo, entity in runs:
+        out = (spark.read.format("tracker_pages").option("repos", repo).option("entities", entity)
+               .option("transport", "issueflow.sources.paged_api:recorded_transport")
+               .option("transport_arg", str(tmp_path)).option("run_id", str(run)).option("pause_seconds", "0")
+               .load())
+        got |= {(r.run_id, r.entity, r.page, r.position, r.record_id, json.loads(r.record_json)["n"], r.truncated)
+                for r in out.collect()}
+    expected = {(r.run_id, r.entity, r.page, r.position, r.record_id, json.loads(r.record_json)["n"], r.truncated)
+                for r in P.extracted_records(df).collect()}
+    assert got == expected
