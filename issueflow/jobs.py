@@ -344,6 +344,11 @@ def replay_daily_loads(spark: SparkSession, tables_dir: str, root: str | None =
     return facts.current()
 
 
+def issue_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every issue fact with the load days it was current (``valid_from``, ``valid_until``)."""
+    return I.issue_fact_history(Warehouse(spark, tables_dir).lines("issues"))
+
+
 def replay_daily_loads_stepwise(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The same replay merging one load day at a time; resumes after the last completed day."""
     wh = Warehouse(spark, tables_dir)
