@@ -375,23 +375,23 @@ def backlog_as_of_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Quality ------------------------------------------------------------------------------------------
 
 
-def _checked_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    return wh.published(Q.CHECKED_TABLES, new_workspace(wh.spark, "checked_tables"))
+def _checked_tables(wh: Warehouse, names: list[str] = Q.CHECKED_TABLES) -> dict[str, DataFrame]:
+    return wh.published(names, new_workspace(wh.spark, "checked_tables"))
 
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key values occurring more than once in tables that declare a unique key."""
-    return Q.unique_key_violations(_checked_tables(Warehouse(spark, tables_dir)))
+    return Q.unique_key_violations(_checked_tables(Warehouse(spark, tables_dir), Q.KEY_TABLES))
 
 
 def check_not_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null key rows per table and key column."""
-    return Q.not_null_counts(_checked_tables(Warehouse(spark, tables_dir)))
+    return Q.not_null_counts(_checked_tables(Warehouse(spark, tables_dir), Q.KEY_TABLES))
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References to parents that do not exist."""
-    return Q.relationship_violations(_checked_tables(Warehouse(spark, tables_dir)))
+    return Q.relationship_violations(_checked_tables(Warehouse(spark, tables_dir), Q.REFERENCE_TABLES))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ RELATIONSHIPS = [
     ("dim_milestones", "due_date_key", "dim_dates", "date_key"),
 ]
 
-CHECKED_TABLES = sorted({t for t, _ in KEY_COLUMNS} | {r[0] for r in RELATIONSHIPS} | {r[2] for r in RELATIONSHIPS})
+KEY_TABLES = sorted({t for t, _ in KEY_COLUMNS})
+REFERENCE_TABLES = sorted({r[0] for r in RELATIONSHIPS} | {r[2] for r in RELATIONSHIPS})
+CHECKED_TABLES = sorted(set(KEY_TABLES) | set(REFERENCE_TABLES))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
