@@ -113,19 +113,32 @@ def _duck_key(col: str) -> str:
     return f"CAST(strftime({col}, '%Y%m%d') AS INTEGER)"
 
 
-FACT_ISSUES_FULL_LOAD_SQL = (
-    "SELECT issue_id, issue_number, issue_url, user_id, milestone_id, state, title, body, comments, locked, "
-    f"created_at, updated_at, closed_at, {_duck_key('created_at')} AS created_date_key, "
-    f"{_duck_key('updated_at')} AS updated_date_key, {_duck_key('closed_at')} AS closed_date_key, "
-    f"source_file, ingestion_timestamp FROM ({_silver.SILVER_ISSUES_SQL})"
-)
-FACT_COMMENTS_FULL_LOAD_SQL = (
-    "SELECT c.comment_id, i.issue_id, c.user_id, c.author_association, c.body, c.created_at, c.updated_at, "
-    f"{_duck_key('c.created_at')} AS created_date_key, {_duck_key('c.updated_at')} AS updated_date_key, "
-    f"c.ingestion_timestamp FROM ({_silver.SILVER_COMMENTS_SQL}) c LEFT JOIN ("
-    f"SELECT issue_url, min(issue_id) AS issue_id FROM ({_silver.SILVER_ISSUES_SQL}) "
-    "WHERE issue_url IS NOT NULL GROUP BY issue_url) i ON c.issue_url = i.issue_url"
-)
+def fact_issues_sql(source: str = "raw_issues", extra: str = "") -> str:
+    """DuckDB: issue facts built from a landed-issue table or subquery (``extra`` adds columns)."""
+    current = _silver._duck_current(source, _silver.ISSUE_FIELDS)
+    return (
+        "SELECT issue_id, issue_number, issue_url, user_id, milestone_id, state, title, body, comments, locked, "
+        f"created_at, updated_at, closed_at, {_duck_key('created_at')} AS created_date_key, "
+        f"{_duck_key('updated_at')} AS updated_date_key, {_duck_key('closed_at')} AS closed_date_key, "
+        f"source_file, ingestion_timestamp{extra} FROM ({current})"
+    )
+
+
+def fact_comments_sql(comments_source: str = "raw_comments", issues_source: str = "raw_issues") -> str:
+    """DuckDB: comment facts from landed comments, issue ids resolved against landed issues."""
+    comments = _silver._strip(_silver._duck_current(comments_source, _silver.COMMENT_FIELDS), _silver.COMMENT_FIELDS)
+    issues = _silver._strip(_silver._duck_current(issues_source, _silver.ISSUE_FIELDS), _silver.ISSUE_FIELDS)
+    return (
+        "SELECT c.comment_id, i.issue_id, c.user_id, c.author_association, c.body, c.created_at, c.updated_at, "
+        f"{_duck_key('c.created_at')} AS created_date_key, {_duck_key('c.updated_at')} AS updated_date_key, "
+        f"c.ingestion_timestamp FROM ({comments}) c LEFT JOIN ("
+        f"SELECT issue_url, min(issue_id) AS issue_id FROM ({issues}) "
+        "WHERE issue_url IS NOT NULL GROUP BY issue_url) i ON c.issue_url = i.issue_url"
+    )
+
+
+FACT_ISSUES_FULL_LOAD_SQL = fact_issues_sql()
+FACT_COMMENTS_FULL_LOAD_SQL = fact_comments_sql()
 DIM_USERS_SQL = _silver.SILVER_USERS_SQL
 DIM_LABELS_SQL = _silver.SILVER_LABELS_SQL
 DIM_ISSUE_LABELS_SQL = _silver.SILVER_ISSUE_LABELS_SQL

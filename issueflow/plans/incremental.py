@@ -263,3 +263,106 @@ def replay_loads(raw_issues: DataFrame, raw_comments: DataFrame, issue_facts, co
         before = comment_facts.latest_before(i)
         comment_facts.write_version(cdelta if before is None else merge_upsert(before, cdelta, "comment_id"), i)
     return comment_facts.current()
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------------
+
+_CUTOFF = "TIMESTAMP '2025-12-01 00:00:00'"
+_EARLY_ISSUES = f"(SELECT * FROM raw_issues WHERE ingestion_timestamp < {_CUTOFF})"
+_EARLY_COMMENTS = f"(SELECT * FROM raw_comments WHERE ingestion_timestamp < {_CUTOFF})"
+_AFTER_MARK = "(SELECT * FROM {raw} WHERE ingestion_timestamp > (SELECT m FROM mark))"
+_MARK = "mark AS (SELECT coalesce(max(ingestion_timestamp), TIMESTAMP '1900-01-01') AS m FROM t)"
+
+
+def _merge_sql(target: str, delta: str, key: str) -> str:
+    return (
+        f"WITH t AS ({target}), {_MARK}, d AS ({delta}) "
+        f"SELECT * FROM t WHERE {key} IS NULL OR {key} NOT IN (SELECT {key} FROM d WHERE {key} IS NOT NULL) "
+        "UNION ALL SELECT * FROM d"
+    )
+
+
+FACT_ISSUES_INCREMENTAL_SQL = _merge_sql(
+    G.fact_issues_sql(_EARLY_ISSUES), G.fact_issues_sql(_AFTER_MARK.format(raw="raw_issues")), "issue_id"
+)
+FACT_MERGE_NEW_COLUMNS_SQL = _merge_sql(
+    G.fact_issues_sql(_EARLY_ISSUES, ", CAST(NULL AS BIGINT) AS reactions_total"),
+    G.fact_issues_sql(
+        _AFTER_MARK.format(raw="raw_issues"),
+        ", CAST(json_extract(raw_json, '$.reactions.total_count') AS BIGINT) AS reactions_total",
+    ),
+    "issue_id",
+)
+FACT_COMMENTS_INCREMENTAL_SQL = _merge_sql(
+    G.fact_comments_sql(_EARLY_COMMENTS, _EARLY_ISSUES),
+    G.fact_comments_sql(_AFTER_MARK.format(raw="raw_comments"), "raw_issues"),
+    "comment_id",
+)
+
+# Issue versions per load day: the current record of each issue as of the end of each day it was loaded.
+_ISSUE_DAY_VERSIONS = f"""
+SELECT record_id AS issue_id, CAST(ingestion_timestamp AS DATE) AS load_date, raw_json, source_file,
+       ingestion_timestamp, json_extract_string(raw_json, '$.url') AS issue_url
+FROM ({S._duck_valid_lines('raw_issues')})
+QUALIFY row_number() OVER (
+  PARTITION BY record_id, CASE WHEN record_id IS NULL THEN raw_json END, CAST(ingestion_timestamp AS DATE)
+  ORDER BY ingestion_timestamp DESC,
+           timezone('UTC', CAST(json_extract_string(raw_json, '$.updated_at') AS TIMESTAMPTZ)) DESC NULLS LAST,
+           raw_json DESC, source_file ASC) = 1
+"""
+
+REPLAY_DAILY_LOADS_SQL = f"""
+WITH c AS ({G.fact_comments_sql()}),
+sc AS ({S.SILVER_COMMENTS_SQL}),
+v AS ({_ISSUE_DAY_VERSIONS}),
+known_then AS (
+  SELECT sc.comment_id, sc.issue_url AS wanted, v.issue_id, v.issue_url
+  FROM sc JOIN v ON v.issue_id IS NOT NULL AND v.load_date <= CAST(sc.ingestion_timestamp AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY sc.comment_id, v.issue_id ORDER BY v.load_date DESC) = 1),
+linked AS (SELECT comment_id, min(issue_id) AS issue_id FROM known_then WHERE issue_url = wanted GROUP BY 1)
+SELECT c.comment_id, linked.issue_id, c.user_id, c.author_association, c.body, c.created_at, c.updated_at,
+       c.created_date_key, c.updated_date_key, c.ingestion_timestamp
+FROM c LEFT JOIN linked ON linked.comment_id = c.comment_id
+"""
+
+ORPHAN_COMMENT_REPAIR_SQL = f"""
+WITH r AS ({REPLAY_DAILY_LOADS_SQL}), f AS ({G.fact_comments_sql()}), sc AS ({S.SILVER_COMMENTS_SQL}),
+firsts AS (SELECT record_id AS issue_id, min(ingestion_timestamp) AS t FROM ({S._duck_valid_lines('raw_issues')})
+          WHERE record_id IS NOT NULL GROUP BY 1)
+SELECT r.comment_id, sc.issue_url, f.issue_id, r.ingestion_timestamp AS comment_loaded_at,
+       firsts.t AS issue_first_loaded_at
+FROM r JOIN f ON f.comment_id = r.comment_id JOIN sc ON sc.comment_id = r.comment_id
+LEFT JOIN firsts ON firsts.issue_id = f.issue_id
+WHERE r.issue_id IS NULL AND f.issue_id IS NOT NULL
+"""
+
+BACKLOG_AS_OF_EACH_LOAD_SQL = f"""
+WITH days AS (SELECT DISTINCT CAST(ingestion_timestamp AS DATE) AS load_date FROM raw_issues),
+v AS ({_ISSUE_DAY_VERSIONS}),
+known_then AS (
+  SELECT days.load_date, v.raw_json FROM days JOIN v ON v.load_date <= days.load_date
+  QUALIFY row_number() OVER (PARTITION BY days.load_date, v.issue_id,
+                                          CASE WHEN v.issue_id IS NULL THEN v.raw_json END
+                             ORDER BY v.load_date DESC) = 1)
+SELECT load_date, count(*) AS issues,
+       count(*) FILTER (WHERE json_extract_string(raw_json, '$.closed_at') IS NULL) AS open_issues,
+       count(*) FILTER (WHERE json_extract_string(raw_json, '$.closed_at') IS NOT NULL) AS closed_issues,
+       count(*) FILTER (WHERE coalesce(json_type(json_extract(raw_json, '$.pull_request')) <> 'NULL', false))
+         AS pull_requests
+FROM known_then GROUP BY 1
+"""
+
+ISSUE_FACT_HISTORY_SQL = f"""
+WITH v AS ({_ISSUE_DAY_VERSIONS}),
+t AS (SELECT {S._duck_typed(S.ISSUE_FIELDS)}, source_file, ingestion_timestamp, load_date, raw_json FROM v)
+SELECT issue_id, issue_number, issue_url, user_id, milestone_id, state, title, body, comments, locked,
+       created_at, updated_at, closed_at,
+       CAST(strftime(created_at, '%Y%m%d') AS INTEGER) AS created_date_key,
+       CAST(strftime(updated_at, '%Y%m%d') AS INTEGER) AS updated_date_key,
+       CAST(strftime(closed_at, '%Y%m%d') AS INTEGER) AS closed_date_key,
+       source_file, ingestion_timestamp, load_date AS valid_from,
+       lead(load_date) OVER (PARTITION BY issue_id, CASE WHEN issue_id IS NULL THEN raw_json END
+                             ORDER BY load_date) AS valid_until,
+       coalesce(json_type(json_extract(raw_json, '$.pull_request')) <> 'NULL', false) AS is_pull_request
+FROM t
+"""

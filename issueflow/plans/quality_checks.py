@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issueflow.operators.quality import check_not_null, check_relationship, check_unique
+from issueflow.plans import gold as _gold
+from issueflow.plans import silver as _silver
 
 # Tables and columns that declare a unique, not-null key.
 KEY_COLUMNS = [
@@ -129,3 +131,47 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 class QualityGateError(RuntimeError):
     """A declared check failed and the gate stops the dependent steps."""
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------------
+
+
+_DUCK_TABLES = {
+    "silver_issues": _silver.SILVER_ISSUES_SQL,
+    "silver_comments": _silver.SILVER_COMMENTS_SQL,
+    "silver_labels": _silver.SILVER_LABELS_SQL,
+    "silver_milestones": _silver.SILVER_MILESTONES_SQL,
+    "silver_users": _silver.SILVER_USERS_SQL,
+    "fact_issues_full_load": _gold.FACT_ISSUES_FULL_LOAD_SQL,
+    "fact_comments_full_load": _gold.FACT_COMMENTS_FULL_LOAD_SQL,
+    "dim_labels": _gold.DIM_LABELS_SQL,
+    "dim_milestones": _gold.DIM_MILESTONES_SQL,
+    "dim_users": _gold.DIM_USERS_SQL,
+    "dim_issue_labels": _gold.DIM_ISSUE_LABELS_SQL,
+    "dim_dates": "SELECT CAST(strftime(CAST(d AS DATE), '%Y%m%d') AS INTEGER) AS date_key "
+                 "FROM range(DATE '2010-01-01', DATE '2036-01-01', INTERVAL 1 DAY) t(d)",
+}
+_DUCK_WITH = "WITH " + ", ".join(f"{name} AS ({sql})" for name, sql in _DUCK_TABLES.items())
+
+CHECK_UNIQUE_KEYS_SQL = _DUCK_WITH + " " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for t, c in KEY_COLUMNS
+)
+CHECK_NOT_NULL_KEYS_SQL = _DUCK_WITH + " " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
+    for t, c in KEY_COLUMNS
+)
+CHECK_RELATIONSHIPS_SQL = _DUCK_WITH + " " + " UNION ALL ".join(
+    f"SELECT '{ct}' AS table_name, '{cc}' AS column_name, CAST({cc} AS VARCHAR) AS value, count(*) AS rows "
+    f"FROM {ct} WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL) GROUP BY {cc}"
+    for ct, cc, pt, pc in RELATIONSHIPS
+)
+QUALITY_REPORT_SQL = _DUCK_WITH + ", f AS (" + " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'unique' AS \"check\", NULL AS parent, "
+     f"(SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) AS failures"
+     for t, c in KEY_COLUMNS]
+    + [f"SELECT '{t}', '{c}', 'not_null', NULL, (SELECT count(*) FROM {t} WHERE {c} IS NULL)" for t, c in KEY_COLUMNS]
+    + [f"SELECT '{ct}', '{cc}', 'relationships', '{pt}.{pc}', (SELECT count(*) FROM {ct} WHERE {cc} IS NOT NULL "
+       f"AND {cc} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL))" for ct, cc, pt, pc in RELATIONSHIPS]
+) + ") SELECT table_name, column_name, \"check\", parent, failures, failures = 0 AS passed FROM f"
