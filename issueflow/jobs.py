@@ -520,6 +520,32 @@ def label_co_occurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.label_co_occurrence(Warehouse(spark, tables_dir).dim_issue_labels())
 
 
+def label_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label names of a repository that differ only in case or surrounding white space."""
+    from issueflow.functions import id_text, json_field
+
+    current = S.current_records(Warehouse(spark, tables_dir).lines("labels"), has_updated_at=False)
+    doc = F.parse_json(F.col("raw_json"))
+    labels = current.select(
+        id_text(doc).alias("label_id"), json_field(doc, "$.name", "string").alias("name"),
+        json_field(doc, "$.url", "string").alias("url"),
+    )
+    return R.label_name_variants(labels)
+
+
+def comment_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments whose body changed between loads, with edit counts and when edits were seen."""
+    from issueflow.functions import json_field
+
+    lines = B.valid_records(Warehouse(spark, tables_dir).lines("comments"))
+    doc = F.col("doc")
+    versions = lines.select(
+        F.col("record_id").alias("comment_id"), json_field(doc, "$.body", "string").alias("body"),
+        json_field(doc, "$.updated_at", "timestamp").alias("updated_at"), "ingestion_timestamp",
+    )
+    return R.comment_edits(versions)
+
+
 def severity_by_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Graded issues per repository and severity."""
     wh = Warehouse(spark, tables_dir)

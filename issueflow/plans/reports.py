@@ -753,3 +753,80 @@ SELECT repo, date_key, full_date, issues_created, issues_closed, issues_created
        CAST(sum(issues_created) OVER w - sum(issues_closed) OVER w AS BIGINT) AS backlog
 FROM daily WINDOW w AS (PARTITION BY repo ORDER BY full_date)
 """
+
+
+# Label and comment hygiene ----------------------------------------------------------------------
+
+
+def label_name_variants(labels: DataFrame) -> DataFrame:
+    """Label names of one repository that differ only in case or surrounding white space.
+
+    ``labels`` holds the current label records (label_id, name, url).  Labels are
+    grouped by repository (from the url) and by the trimmed, lower-cased name;
+    groups with more than one distinct exact name are listed with every variant,
+    so duplicated labels can be merged.
+    """
+    labels = labels.select(
+        "label_id",
+        "name",
+        repo_of_url("url").alias("repo"),
+        F.lower(F.trim(F.col("name"))).alias("normalized_name"),
+    ).where(F.col("name").isNotNull() & F.col("repo").isNotNull())
+    w = Window.partitionBy("repo", "normalized_name")
+    return (
+        labels.withColumn("variants", F.size(F.collect_set("name").over(w)))
+        .where(F.col("variants") > 1)
+        .select("repo", "normalized_name", "label_id", "name", F.col("variants").cast("bigint"))
+    )
+
+
+def comment_edits(comment_versions: DataFrame) -> DataFrame:
+    """Comments whose body changed between loads: versions, first and last load, and edit count.
+
+    ``comment_versions`` holds every valid comment line (comment_id, body, updated_at,
+    ingestion_timestamp).  Distinct bodies are counted per comment; a comment with
+    more than one is edited.  Versions are reduced per (comment, body) before the
+    per-comment aggregation, so re-extracted copies of a long thread cost one row each.
+    """
+    per_body = (
+        comment_versions.where(F.col("comment_id").isNotNull())
+        .groupBy("comment_id", F.sha2(F.coalesce(F.col("body"), F.lit("\u0000null")).cast("binary"), 256)
+                 .alias("body_digest"))
+        .agg(F.min("ingestion_timestamp").alias("seen_at"), F.max("updated_at").alias("updated_at"),
+             F.count(F.lit(1)).alias("lines"))
+    )
+    return (
+        per_body.groupBy("comment_id")
+        .agg(
+            F.count(F.lit(1)).alias("bodies"),
+            F.sum("lines").cast("bigint").alias("versions"),
+            F.min("seen_at").alias("first_loaded_at"),
+            F.max("seen_at").alias("last_edit_seen_at"),
+            F.max("updated_at").alias("last_updated_at"),
+        )
+        .where(F.col("bodies") > 1)
+        .select("comment_id", (F.col("bodies") - 1).cast("bigint").alias("edits"), "versions",
+                "first_loaded_at", "last_edit_seen_at", "last_updated_at")
+    )
+
+
+LABEL_NAME_VARIANTS_SQL = f"""
+WITH l AS (SELECT label_id, name, {_repo("json_extract_string(raw_json, '$.url')")} AS repo,
+                  lower(trim(name)) AS normalized_name
+           FROM ({_silver._duck_current('raw_labels', _silver.LABEL_FIELDS, has_updated_at=False)})
+           WHERE name IS NOT NULL),
+g AS (SELECT repo, normalized_name, count(DISTINCT name) AS variants FROM l WHERE repo IS NOT NULL GROUP BY 1, 2)
+SELECT l.repo, l.normalized_name, l.label_id, l.name, g.variants FROM l JOIN g USING (repo, normalized_name)
+WHERE g.variants > 1
+"""
+
+COMMENT_EDITS_SQL = f"""
+WITH v AS (SELECT record_id AS comment_id, json_extract_string(raw_json, '$.body') AS body,
+                  timezone('UTC', CAST(json_extract_string(raw_json, '$.updated_at') AS TIMESTAMPTZ)) AS updated_at,
+                  ingestion_timestamp FROM ({_silver._duck_valid_lines('raw_comments')}) WHERE record_id IS NOT NULL),
+b AS (SELECT comment_id, body, min(ingestion_timestamp) AS seen_at, max(updated_at) AS updated_at, count(*) AS lines
+      FROM v GROUP BY comment_id, body)
+SELECT comment_id, count(*) - 1 AS edits, sum(lines) AS versions, min(seen_at) AS first_loaded_at,
+       max(seen_at) AS last_edit_seen_at, max(updated_at) AS last_updated_at
+FROM b GROUP BY comment_id HAVING count(*) > 1
+"""
