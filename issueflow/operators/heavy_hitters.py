@@ -47,7 +47,11 @@ def frequent_items(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
     ship_package(df.sparkSession)
     items = df.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull())
     summaries = items.mapInPandas(_summarise(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("estimate"), F.sum("rows").alias("rows"))
+    # The merged summaries (at most k items per input partition) are read twice, for
+    # the candidates and for the total; a reliable checkpoint runs the Python pass once.
+    merged = (
+        summaries.groupBy("item").agg(F.sum("count").alias("estimate"), F.sum("rows").alias("rows")).checkpoint()
+    )
     total = merged.agg(F.sum("rows")).scalar()
     return merged.where(F.col("item").isNotNull()).select("item", "estimate", total.alias("total"))
 

@@ -42,22 +42,29 @@ def _pick(ranked: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 
 def middle_values(
-    df: DataFrame, group_cols: Sequence[str], value: Column | str, accuracy: int = DEFAULT_ACCURACY
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value: Column | str,
+    accuracy: int = DEFAULT_ACCURACY,
+    materialized: bool = False,
 ) -> DataFrame:
     """Per group: ``n`` (non-null values) and the two middle values ``low`` and ``high``.
 
     For odd ``n`` both are the middle value; for even ``n`` they are the two
-    values whose mean is the median.  Nulls are ignored.
+    values whose mean is the median.  Nulls are ignored.  Pass ``materialized``
+    when ``df`` is already stored (checkpointed or read from a table).
     """
     group_cols = list(group_cols)
     value = F.col(value) if isinstance(value, str) else value
     if not group_cols:
-        whole = middle_values(df.withColumn("_all", F.lit(0)), ["_all"], value, accuracy)
+        whole = middle_values(df.withColumn("_all", F.lit(0)), ["_all"], value, accuracy, materialized)
         return whole.drop("_all")
     # The selection makes several passes over (group, value); a reliable checkpoint in
     # the shared checkpoint folder stores that narrow projection once instead of
     # re-deriving it from upstream for every pass.
-    vals = df.select(*group_cols, value.alias("v")).where(F.col("v").isNotNull()).checkpoint()
+    vals = df.select(*group_cols, value.alias("v")).where(F.col("v").isNotNull())
+    if not materialized:
+        vals = vals.checkpoint()
     margin = 3.0 / accuracy
     stats = vals.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),

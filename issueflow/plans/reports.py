@@ -121,12 +121,16 @@ def first_responses(fact_issues: DataFrame, fact_comments: DataFrame) -> DataFra
 def first_response_by_repo_month(fact_issues: DataFrame, fact_comments: DataFrame) -> DataFrame:
     """Per repository and creation month: issues, issues answered by others, exact median wait in hours."""
     resp = first_responses(fact_issues, fact_comments).where(F.col("repo").isNotNull())
-    resp = resp.withColumn("month_start_date", F.trunc(F.to_date("created_at"), "month"))
     keys = ["repo", "month_start_date"]
+    # Counts and the median both read this narrow projection; store it once.
+    resp = resp.select(
+        "repo", F.trunc(F.to_date("created_at"), "month").alias("month_start_date"), "first_response_at",
+        "wait_seconds",
+    ).checkpoint()
     counts = resp.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("issues"), F.count("first_response_at").alias("responded")
     )
-    med = middle_values(resp, keys, "wait_seconds").select(
+    med = middle_values(resp, keys, "wait_seconds", materialized=True).select(
         *keys, mean_of_two_rounded(F.col("low"), F.col("high"), 3600).alias("median_response_hours")
     )
     return counts.join(med, keys, "left").select(*keys, "issues", "responded", "median_response_hours")
@@ -313,9 +317,9 @@ def label_co_occurrence(dim_issue_labels: DataFrame) -> DataFrame:
     return pairs.groupBy("label_a", "label_b").agg(F.count(F.lit(1)).alias("issues"))
 
 
-def _median_of_rounded_days(df: DataFrame, keys: list[str], seconds: str) -> DataFrame:
+def _median_of_rounded_days(df: DataFrame, keys: list[str], seconds: str, materialized: bool = False) -> DataFrame:
     """Exact median of per-row day durations rounded to 6 places (mean of the two middle ones)."""
-    mid = middle_values(df, keys, seconds)
+    mid = middle_values(df, keys, seconds, materialized=materialized)
     low = F.round(F.col("low").cast("decimal(30,0)") / F.lit(86400).cast("decimal(12,0)"), 6)
     high = F.round(F.col("high").cast("decimal(30,0)") / F.lit(86400).cast("decimal(12,0)"), 6)
     return mid.select(*keys, F.round((low + high) / F.lit(2), 6).cast("double").alias("median_resolution_days"))
@@ -328,11 +332,13 @@ def label_summary(dim_labels: DataFrame, dim_issue_labels: DataFrame, fact_issue
         "issue_id", "closed_at",
         (F.unix_seconds(F.col("closed_at")) - F.unix_seconds(F.col("created_at"))).alias("res_seconds"),
     )
-    carried = links.join(facts, "issue_id")
+    carried = links.join(facts, "issue_id").checkpoint()
     counts = carried.groupBy("label_id").agg(
         F.count(F.lit(1)).alias("issues"), F.count(F.when(F.col("closed_at").isNull(), 1)).alias("open_issues")
     )
-    med = _median_of_rounded_days(carried.where(F.col("closed_at").isNotNull()), ["label_id"], "res_seconds")
+    med = _median_of_rounded_days(
+        carried.where(F.col("closed_at").isNotNull()), ["label_id"], "res_seconds", materialized=True
+    )
     out = dim_labels.select("label_id", "name").join(counts, "label_id", "left").join(med, "label_id", "left")
     return out.select(
         "label_id", "name",
@@ -415,12 +421,14 @@ def severity_vs_resolution(severity_log: DataFrame, fact_issues: DataFrame) -> D
         "issue_id", "closed_at",
         (F.unix_seconds(F.col("closed_at")) - F.unix_seconds(F.col("created_at"))).alias("res_seconds"),
     )
-    rows = graded.join(facts, "issue_id")
+    rows = graded.join(facts, "issue_id").checkpoint()
     counts = rows.groupBy("severity").agg(
         F.count_distinct("issue_id").alias("graded"),
         F.count_distinct(F.when(F.col("closed_at").isNotNull(), F.col("issue_id"))).alias("closed"),
     )
-    med = _median_of_rounded_days(rows.where(F.col("closed_at").isNotNull()), ["severity"], "res_seconds")
+    med = _median_of_rounded_days(
+        rows.where(F.col("closed_at").isNotNull()), ["severity"], "res_seconds", materialized=True
+    )
     return counts.join(med, counts["severity"].eqNullSafe(med["severity"]), "left").select(
         counts["severity"], "graded", "closed", "median_resolution_days"
     )
