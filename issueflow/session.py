@@ -65,9 +65,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers that run its pandas functions.
 
     Functions passed to ``mapInPandas`` refer to this package by name, so the
-    executors need it on their path.  A zip of the package is written once per
-    session to the shared root and registered with ``addPyFile``; on clusters
-    where the package is installed on every node this is harmless.
+    executors need it on their path.  A zip of the package is built on the
+    driver, copied once per session to the shared root and registered from there
+    with ``addPyFile``; on clusters where the package is installed on every node
+    this is harmless.
     """
     if spark.conf.get(_SHIPPED_KEY, None):
         return
@@ -82,6 +83,10 @@ def ship_package(spark: SparkSession) -> None:
         shipped = os.path.join(target.removeprefix("file:"), "issueflow.zip")
         shutil.copyfile(archive, shipped)
     else:
-        shipped = archive
+        shipped = f"{target}/issueflow.zip"
+        jvm = spark.sparkContext._jvm
+        dest = jvm.org.apache.hadoop.fs.Path(shipped)
+        fs = dest.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(archive), dest)
     spark.sparkContext.addPyFile(shipped)
     spark.conf.set(_SHIPPED_KEY, shipped)

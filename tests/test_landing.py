@@ -77,3 +77,16 @@ def test_extracted_records_round_trip_through_landed_files(spark):
     for entity in ("issues", "labels", "milestones", "comments"):
         back += [(entity, r.raw_json) for r in read_landed_files(spark, root, entity, dt.datetime(2025, 1, 1)).collect()]
     assert sorted(back) == sorted((r.entity, r.record_json) for r in records.collect())
+
+
+def test_continuous_load_keeps_running_until_stopped(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="issueflow-landing-"), "landing")
+    _land(root)
+    out = tempfile.mkdtemp(prefix="issueflow-bronze-")
+    queries = load_new_files({"issues": stream_landed_files(spark, root, "issues")}, f"{out}/b", f"{out}/r",
+                             f"{out}/c", every="1 second")
+    assert len(queries) == 1 and queries[0].isActive
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+    assert read_loaded(spark, f"{out}/b", BRONZE_OUTPUT).count() == 4
