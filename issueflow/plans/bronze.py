@@ -154,7 +154,7 @@ def late_arrivals(classified: DataFrame, late_days: int = 7) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------------
+# Equivalent DuckDB SQL ---------------------------------------------------------------------------
 
 _DUCK_SKIPPED = r"regexp_matches(raw_json, '^\s*(NULL|\\N)?\s*$')"
 _DUCK_VALID = r"(json_valid(raw_json) AND regexp_matches(raw_json, '^\s*[{].*[}]\s*$', 's'))"

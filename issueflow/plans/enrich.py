@@ -243,7 +243,7 @@ class SeverityLog:
                 "reasoning string, evidence string, model_name string, enriched_at timestamp")
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------------
+# Equivalent DuckDB SQL ---------------------------------------------------------------------------
 
 
 PENDING_ISSUES_SQL = (

@@ -105,7 +105,7 @@ def dim_milestones(silver_milestones: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------------
+# Equivalent DuckDB SQL ---------------------------------------------------------------------------
 
 
 
@@ -115,7 +115,7 @@ def _duck_key(col: str) -> str:
 
 def fact_issues_sql(source: str = "raw_issues", extra: str = "") -> str:
     """DuckDB: issue facts built from a landed-issue table or subquery (``extra`` adds columns)."""
-    current = _silver._duck_current(source, _silver.ISSUE_FIELDS)
+    current = _silver.duck_current(source, _silver.ISSUE_FIELDS)
     return (
         "SELECT issue_id, issue_number, issue_url, user_id, milestone_id, state, title, body, comments, locked, "
         f"created_at, updated_at, closed_at, {_duck_key('created_at')} AS created_date_key, "
@@ -126,8 +126,8 @@ def fact_issues_sql(source: str = "raw_issues", extra: str = "") -> str:
 
 def fact_comments_sql(comments_source: str = "raw_comments", issues_source: str = "raw_issues") -> str:
     """DuckDB: comment facts from landed comments, issue ids resolved against landed issues."""
-    comments = _silver._strip(_silver._duck_current(comments_source, _silver.COMMENT_FIELDS), _silver.COMMENT_FIELDS)
-    issues = _silver._strip(_silver._duck_current(issues_source, _silver.ISSUE_FIELDS), _silver.ISSUE_FIELDS)
+    comments = _silver.duck_columns(_silver.duck_current(comments_source, _silver.COMMENT_FIELDS), _silver.COMMENT_FIELDS)
+    issues = _silver.duck_columns(_silver.duck_current(issues_source, _silver.ISSUE_FIELDS), _silver.ISSUE_FIELDS)
     return (
         "SELECT c.comment_id, i.issue_id, c.user_id, c.author_association, c.body, c.created_at, c.updated_at, "
         f"{_duck_key('c.created_at')} AS created_date_key, {_duck_key('c.updated_at')} AS updated_date_key, "

@@ -265,7 +265,7 @@ def replay_loads(raw_issues: DataFrame, raw_comments: DataFrame, issue_facts, co
     return comment_facts.current()
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------------
+# Equivalent DuckDB SQL ---------------------------------------------------------------------------
 
 _CUTOFF = "TIMESTAMP '2025-12-01 00:00:00'"
 _EARLY_ISSUES = f"(SELECT * FROM raw_issues WHERE ingestion_timestamp < {_CUTOFF})"
@@ -303,7 +303,7 @@ FACT_COMMENTS_INCREMENTAL_SQL = _merge_sql(
 _ISSUE_DAY_VERSIONS = f"""
 SELECT record_id AS issue_id, CAST(ingestion_timestamp AS DATE) AS load_date, raw_json, source_file,
        ingestion_timestamp, json_extract_string(raw_json, '$.url') AS issue_url
-FROM ({S._duck_valid_lines('raw_issues')})
+FROM ({S.duck_valid_lines('raw_issues')})
 QUALIFY row_number() OVER (
   PARTITION BY record_id, CASE WHEN record_id IS NULL THEN raw_json END, CAST(ingestion_timestamp AS DATE)
   ORDER BY ingestion_timestamp DESC,
@@ -327,7 +327,7 @@ FROM c LEFT JOIN linked ON linked.comment_id = c.comment_id
 
 ORPHAN_COMMENT_REPAIR_SQL = f"""
 WITH r AS ({REPLAY_DAILY_LOADS_SQL}), f AS ({G.fact_comments_sql()}), sc AS ({S.SILVER_COMMENTS_SQL}),
-firsts AS (SELECT record_id AS issue_id, min(ingestion_timestamp) AS t FROM ({S._duck_valid_lines('raw_issues')})
+firsts AS (SELECT record_id AS issue_id, min(ingestion_timestamp) AS t FROM ({S.duck_valid_lines('raw_issues')})
           WHERE record_id IS NOT NULL GROUP BY 1)
 SELECT r.comment_id, sc.issue_url, f.issue_id, r.ingestion_timestamp AS comment_loaded_at,
        firsts.t AS issue_first_loaded_at
@@ -354,7 +354,7 @@ FROM known_then GROUP BY 1
 
 ISSUE_FACT_HISTORY_SQL = f"""
 WITH v AS ({_ISSUE_DAY_VERSIONS}),
-t AS (SELECT {S._duck_typed(S.ISSUE_FIELDS)}, source_file, ingestion_timestamp, load_date, raw_json FROM v)
+t AS (SELECT {S.duck_typed(S.ISSUE_FIELDS)}, source_file, ingestion_timestamp, load_date, raw_json FROM v)
 SELECT issue_id, issue_number, issue_url, user_id, milestone_id, state, title, body, comments, locked,
        created_at, updated_at, closed_at,
        CAST(strftime(created_at, '%Y%m%d') AS INTEGER) AS created_date_key,

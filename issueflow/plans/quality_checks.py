@@ -133,7 +133,7 @@ class QualityGateError(RuntimeError):
     """A declared check failed and the gate stops the dependent steps."""
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------------
+# Equivalent DuckDB SQL ---------------------------------------------------------------------------
 
 
 _DUCK_TABLES = {

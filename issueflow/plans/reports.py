@@ -491,14 +491,14 @@ def approx_first_response_quantiles(fact_issues: DataFrame, fact_comments: DataF
 
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------------
+# Equivalent DuckDB SQL ---------------------------------------------------------------------------
 # The reports stated in DuckDB SQL over the landed tables, used to test the Spark code.
 
 
 _REPO = "nullif(regexp_extract({url}, '/repos/([^/]+/[^/]+)', 1), '')"
 _ISSUES_WITH_FLAGS = (
     "SELECT *, coalesce(json_type(json_extract(raw_json, '$.pull_request')) NOT IN ('NULL'), false) "
-    f"AS is_pull_request FROM ({_silver._duck_current('raw_issues', _silver.ISSUE_FIELDS)})"
+    f"AS is_pull_request FROM ({_silver.duck_current('raw_issues', _silver.ISSUE_FIELDS)})"
 )
 _SECONDS = "(CAST(floor(epoch({b})) AS BIGINT) - CAST(floor(epoch({a})) AS BIGINT))"
 
@@ -629,7 +629,7 @@ FROM fi WHERE {_repo('issue_url')} IS NOT NULL GROUP BY 1
 """
 
 USER_RENAMES_SQL = f"""
-WITH lines AS ({_silver._duck_valid_lines('raw_issues')} UNION ALL {_silver._duck_valid_lines('raw_comments')}),
+WITH lines AS ({_silver.duck_valid_lines('raw_issues')} UNION ALL {_silver.duck_valid_lines('raw_comments')}),
 x AS (SELECT json_extract_string(raw_json, '$.user.id') AS user_id, json_extract_string(raw_json, '$.user.login') AS login,
              min(ingestion_timestamp) AS seen_at FROM lines
       WHERE json_extract_string(raw_json, '$.user.id') IS NOT NULL
@@ -821,7 +821,7 @@ def comment_edits(comment_versions: DataFrame) -> DataFrame:
 LABEL_NAME_VARIANTS_SQL = f"""
 WITH l AS (SELECT label_id, name, {_repo("json_extract_string(raw_json, '$.url')")} AS repo,
                   lower(trim(name)) AS normalized_name
-           FROM ({_silver._duck_current('raw_labels', _silver.LABEL_FIELDS, has_updated_at=False)})
+           FROM ({_silver.duck_current('raw_labels', _silver.LABEL_FIELDS, has_updated_at=False)})
            WHERE name IS NOT NULL),
 g AS (SELECT repo, normalized_name, count(DISTINCT name) AS variants FROM l WHERE repo IS NOT NULL GROUP BY 1, 2)
 SELECT l.repo, l.normalized_name, l.label_id, l.name, g.variants FROM l JOIN g USING (repo, normalized_name)
@@ -831,7 +831,7 @@ WHERE g.variants > 1
 COMMENT_EDITS_SQL = f"""
 WITH v AS (SELECT record_id AS comment_id, json_extract_string(raw_json, '$.body') AS body,
                   timezone('UTC', CAST(json_extract_string(raw_json, '$.updated_at') AS TIMESTAMPTZ)) AS updated_at,
-                  ingestion_timestamp FROM ({_silver._duck_valid_lines('raw_comments')}) WHERE record_id IS NOT NULL),
+                  ingestion_timestamp FROM ({_silver.duck_valid_lines('raw_comments')}) WHERE record_id IS NOT NULL),
 b AS (SELECT comment_id, body, min(ingestion_timestamp) AS seen_at, max(updated_at) AS updated_at, count(*) AS lines
       FROM v GROUP BY comment_id, body)
 SELECT comment_id, count(*) - 1 AS edits, sum(lines) AS versions, min(seen_at) AS first_loaded_at,

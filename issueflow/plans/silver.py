@@ -194,11 +194,11 @@ def silver_users(bronze_issues: DataFrame, bronze_comments: DataFrame) -> DataFr
     return latest_per_key(candidates, ["user_id"], order).drop("_updated_at")
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------------
+# Equivalent DuckDB SQL ---------------------------------------------------------------------------
 # The same models stated in DuckDB SQL over the landed-line tables, used to test the Spark code.
 
 
-def _duck_valid_lines(table: str) -> str:
+def duck_valid_lines(table: str) -> str:
     """DuckDB: valid lines (one JSON object) of a landed-line table, with the top-level id."""
     return (
         "SELECT raw_json, ingestion_timestamp, source_file, json_extract_string(raw_json, '$.id') AS record_id "
@@ -206,54 +206,54 @@ def _duck_valid_lines(table: str) -> str:
     )
 
 
-def _duck_ts(path: str) -> str:
+def duck_timestamp(path: str) -> str:
     return f"timezone('UTC', CAST(json_extract_string(raw_json, '{path}') AS TIMESTAMPTZ))"
 
 
-def _duck_typed(fields) -> str:
+def duck_typed(fields) -> str:
     cols = []
     for name, path, kind in fields:
         if kind in ("id", "string"):
             cols.append(f"json_extract_string(raw_json, '{path}') AS {name}")
         elif kind == "timestamp":
-            cols.append(f"{_duck_ts(path)} AS {name}")
+            cols.append(f"{duck_timestamp(path)} AS {name}")
         else:
             cols.append(f"CAST(json_extract(raw_json, '{path}') AS {kind.upper()}) AS {name}")
     return ", ".join(cols)
 
 
-def _duck_current(table: str, fields, has_updated_at: bool = True) -> str:
+def duck_current(table: str, fields, has_updated_at: bool = True) -> str:
     """DuckDB: current record per id (or per distinct line when the id is null), typed."""
-    order = "ingestion_timestamp DESC, " + (f"{_duck_ts('$.updated_at')} DESC NULLS LAST, " if has_updated_at else "")
+    order = "ingestion_timestamp DESC, " + (f"{duck_timestamp('$.updated_at')} DESC NULLS LAST, " if has_updated_at else "")
     return (
-        f"SELECT {_duck_typed(fields)}, source_file, ingestion_timestamp, raw_json FROM ({_duck_valid_lines(table)}) "
+        f"SELECT {duck_typed(fields)}, source_file, ingestion_timestamp, raw_json FROM ({duck_valid_lines(table)}) "
         "QUALIFY row_number() OVER (PARTITION BY record_id, CASE WHEN record_id IS NULL THEN raw_json END "
         f"ORDER BY {order}raw_json DESC, source_file ASC) = 1"
     )
 
 
-def _strip(sql_select: str, fields) -> str:
+def duck_columns(sql_select: str, fields) -> str:
     names = ", ".join(f[0] for f in fields)
     return f"SELECT {names}, source_file, ingestion_timestamp FROM ({sql_select})"
 
 
-SILVER_ISSUES_SQL = _strip(_duck_current("raw_issues", ISSUE_FIELDS), ISSUE_FIELDS)
-SILVER_COMMENTS_SQL = _strip(_duck_current("raw_comments", COMMENT_FIELDS), COMMENT_FIELDS)
-SILVER_LABELS_SQL = _strip(_duck_current("raw_labels", LABEL_FIELDS, has_updated_at=False), LABEL_FIELDS)
-SILVER_MILESTONES_SQL = _strip(_duck_current("raw_milestones", MILESTONE_FIELDS), MILESTONE_FIELDS)
+SILVER_ISSUES_SQL = duck_columns(duck_current("raw_issues", ISSUE_FIELDS), ISSUE_FIELDS)
+SILVER_COMMENTS_SQL = duck_columns(duck_current("raw_comments", COMMENT_FIELDS), COMMENT_FIELDS)
+SILVER_LABELS_SQL = duck_columns(duck_current("raw_labels", LABEL_FIELDS, has_updated_at=False), LABEL_FIELDS)
+SILVER_MILESTONES_SQL = duck_columns(duck_current("raw_milestones", MILESTONE_FIELDS), MILESTONE_FIELDS)
 SILVER_ISSUE_VERSIONS_SQL = (
-    f"SELECT {_duck_typed(ISSUE_FIELDS)}, source_file, ingestion_timestamp FROM ({_duck_valid_lines('raw_issues')})"
+    f"SELECT {duck_typed(ISSUE_FIELDS)}, source_file, ingestion_timestamp FROM ({duck_valid_lines('raw_issues')})"
 )
 SILVER_ISSUE_LABELS_SQL = (
     "SELECT json_extract_string(raw_json, '$.id') AS issue_id, json_extract_string(l.value, '$.id') AS label_id "
-    f"FROM ({_duck_current('raw_issues', ISSUE_FIELDS)}) c, "
+    f"FROM ({duck_current('raw_issues', ISSUE_FIELDS)}) c, "
     "json_each(CASE WHEN json_type(json_extract(c.raw_json, '$.labels')) = 'ARRAY' "
     "THEN json_extract(c.raw_json, '$.labels') END) l"
 )
 SILVER_USERS_SQL = (
     "SELECT user_id, username, type, site_admin, source_file, ingestion_timestamp FROM ("
-    f"SELECT {_duck_typed(USER_FIELDS)}, source_file, ingestion_timestamp, {_duck_ts('$.updated_at')} AS u "
-    f"FROM ({_duck_valid_lines('raw_issues')} UNION ALL {_duck_valid_lines('raw_comments')})) "
+    f"SELECT {duck_typed(USER_FIELDS)}, source_file, ingestion_timestamp, {duck_timestamp('$.updated_at')} AS u "
+    f"FROM ({duck_valid_lines('raw_issues')} UNION ALL {duck_valid_lines('raw_comments')})) "
     "QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ingestion_timestamp DESC, u DESC NULLS LAST, "
     "source_file ASC NULLS LAST, username ASC NULLS LAST, type ASC NULLS LAST, site_admin ASC NULLS LAST) = 1"
 )
