@@ -90,3 +90,34 @@ def test_continuous_load_keeps_running_until_stopped(spark):
         q.processAllAvailable()
         q.stop()
     assert read_loaded(spark, f"{out}/b", BRONZE_OUTPUT).count() == 4
+
+
+def test_a_batch_that_dies_half_written_is_replayed_exactly_once(spark, monkeypatch):
+    from issueflow.streaming import loads
+
+    root = os.path.join(tempfile.mkdtemp(prefix="issueflow-landing-"), "landing")
+    _land(root)
+    out = tempfile.mkdtemp(prefix="issueflow-bronze-")
+    real = loads.rejected_rows
+    calls = {"n": 0}
+
+    def dies_once(classified):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("process lost while writing rejects")
+        return real(classified)
+
+    monkeypatch.setattr(loads, "rejected_rows", dies_once)
+    def stream():
+        return stream_landed_files(spark, root, "issues", 1)
+
+    try:
+        load_new_files({"issues": stream()}, f"{out}/b", f"{out}/r", f"{out}/c")
+    except Exception:
+        pass
+    assert calls["n"] == 2
+    monkeypatch.setattr(loads, "rejected_rows", real)
+    load_new_files({"issues": stream()}, f"{out}/b", f"{out}/r", f"{out}/c")
+    assert sorted(r.record_id for r in read_loaded(spark, f"{out}/b", BRONZE_OUTPUT).collect()) == ["1", "3", "4", "5"]
+    rejects = read_loaded(spark, f"{out}/r", ["raw_json"]).collect()
+    assert sorted(r.raw_json for r in rejects) == ['[1,2]', '{"id":2,"title":"trunc']
