@@ -94,11 +94,28 @@ def relationship_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def key_check_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Unique and not-null failures of every declared key, one aggregation per key column.
+
+    Grouping by the key gives both answers at once: the null group's size is the
+    not-null failure count, and groups of a non-null value with more than one row
+    are the unique failures.
+    """
+    frames = []
+    for t, c in KEY_COLUMNS:
+        groups = tables[t].groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        frames.append(
+            groups.agg(
+                F.count(F.when(F.col("value").isNotNull() & (F.col("n") > 1), 1)).alias("unique"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
+            ).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "unique", "not_null")
+        )
+    return _union(frames)
+
+
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per declared check (35) with its failure count and whether it passed."""
-    unique = unique_key_violations(tables).groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("failures")
-    )
+    keys = key_check_failures(tables)
     rel = relationship_violations(tables).groupBy("table_name", "column_name").agg(
         F.sum("rows").alias("failures")
     )
@@ -110,12 +127,9 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         "table_name string, column_name string, check string, parent string",
     )
     failures = (
-        unique.withColumn("check", F.lit("unique"))
-        .unionByName(
-            not_null_counts(tables).select(
-                "table_name", "column_name", F.col("null_rows").alias("failures"), F.lit("not_null").alias("check")
-            )
-        )
+        keys.select("table_name", "column_name", F.lit("unique").alias("check"), F.col("unique").alias("failures"))
+        .unionByName(keys.select("table_name", "column_name", F.lit("not_null").alias("check"),
+                                 F.col("not_null").alias("failures")))
         .unionByName(rel.withColumn("check", F.lit("relationships")))
     )
     report = declared.join(failures, ["table_name", "column_name", "check"], "left")
