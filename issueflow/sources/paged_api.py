@@ -14,8 +14,9 @@ Stopping at a full cap page marks the rows as truncated.
 Options: ``repos`` (comma-separated ``org/name``), ``entities`` (default all
 four), ``transport`` (``module:factory`` returning a callable
 ``(repo, entity, page, per_page) -> (status, body_text)``), ``transport_arg``
-(a string handed to the factory), ``run_id`` and ``pause_seconds`` (pause after
-each full page, default 0.5).
+(a string handed to the factory: for the HTTP transport the API base url,
+optionally followed by ``|`` and a token), ``run_id`` and ``pause_seconds``
+(pause after each full page, default 0.5).
 """
 
 from __future__ import annotations
@@ -72,6 +73,8 @@ class HttpTransport:
 
     def __init__(self, spec: str):
         base_url, _, token = spec.partition("|")
+        if not base_url:
+            raise ValueError("the HTTP transport needs the API base url as transport_arg")
         self.base_url = base_url.rstrip("/")
         self.token = token
 
@@ -137,7 +140,7 @@ class TrackerPagesReader(DataSourceReader):
         entities = options.get("entities", ",".join(PAGE_CAPS))
         self.entities = [e.strip() for e in entities.split(",") if e.strip()]
         self.transport = options.get("transport", "issueflow.sources.paged_api:http_transport")
-        self.transport_arg = options.get("transport_arg", "https://api.github.com")
+        self.transport_arg = options.get("transport_arg", "")
         self.run_id = int(options.get("run_id", "0"))
         self.pause = float(options.get("pause_seconds", "0.5"))
 
