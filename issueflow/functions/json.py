@@ -32,9 +32,31 @@ def is_object_text(raw: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
+def parse_line(raw: Column | str) -> Column:
+    """The line parsed as the only element of a JSON array, or null when that is not valid JSON.
+
+    Spark's parser stops after one complete document and ignores what follows;
+    inside brackets, a second document or trailing text is a syntax error, so two
+    records run together on one line are rejected instead of half read.
+    """
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+
+
+def single_document(parsed: Column) -> Column:
+    """True when the bracketed parse holds exactly one element."""
+    return parsed.isNotNull() & F.variant_get(parsed, "$[1]", "variant").isNull()
+
+
+def document_of(parsed: Column) -> Column:
+    """The document inside a bracketed parse."""
+    return F.variant_get(parsed, "$[0]", "variant")
+
+
 def parse_document(raw: Column | str) -> Column:
-    """The line parsed as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(raw)
+    """The line parsed as a VARIANT when it is exactly one JSON document, else null."""
+    parsed = parse_line(raw)
+    return F.when(single_document(parsed), document_of(parsed))
 
 
 def line_class(raw: Column | str, doc: Column) -> Column:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueflow.functions.json import is_object_text
+from issueflow.functions.json import is_object_text, parse_document
 from issueflow.operators.dedupe import latest_per_key
 from issueflow.plans import gold as _gold
 from issueflow.plans.marts import ENRICHED_COLUMNS
@@ -83,8 +83,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     object), ``missing_key`` (a grade key absent) or null.  Values are not
     validated; extra keys are ignored.
     """
-    doc = F.try_parse_json(F.col("reply"))
-    parsed = replies.withColumn("_doc", doc)
+    parsed = replies.withColumn("_doc", parse_document(F.col("reply")))
     d = F.col("_doc")
     is_object = d.isNotNull() & is_object_text(F.col("reply"))
     missing = None

@@ -28,6 +28,8 @@ LINES = [
     '{"id":4,"title":"sep inside"}'.encode(),
     b'{"id":5,"title":"bad \xff byte"}',
     b"[1,2]",
+    b'{"id":6}{"id":7}',
+    b'{"id":8} trailing',
 ]
 
 
@@ -50,6 +52,7 @@ def test_landed_files_are_read_and_classified(spark):
     assert classes['{"id":4,"title":"sep inside"}'] == "valid"
     assert classes['{"id":5,"title":"bad � byte"}'] == "valid"
     assert classes['{"id":2,"title":"trunc'] == "malformed" and classes["[1,2]"] == "malformed"
+    assert classes['{"id":6}{"id":7}'] == classes['{"id":8} trailing'] == "malformed"
     assert classes[""] == classes["   "] == classes["NULL"] == classes["\\N"] == "skipped"
     files = {r.source_file for r in lines.collect()}
     assert files == {"landing/issues/org__repo/2025-01-01/issues.ndjson",
@@ -120,4 +123,5 @@ def test_a_batch_that_dies_half_written_is_replayed_exactly_once(spark, monkeypa
     load_new_files({"issues": stream()}, f"{out}/b", f"{out}/r", f"{out}/c")
     assert sorted(r.record_id for r in read_loaded(spark, f"{out}/b", BRONZE_OUTPUT).collect()) == ["1", "3", "4", "5"]
     rejects = read_loaded(spark, f"{out}/r", ["raw_json"]).collect()
-    assert sorted(r.raw_json for r in rejects) == ['[1,2]', '{"id":2,"title":"trunc']
+    assert sorted(r.raw_json for r in rejects) == ['[1,2]', '{"id":2,"title":"trunc', '{"id":6}{"id":7}',
+                                                   '{"id":8} trailing']
