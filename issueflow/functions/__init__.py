@@ -7,6 +7,7 @@ from issueflow.functions.columns import (
     half_away_ratio,
     half_away_round,
     mean_of_two_rounded,
+    ntz_literal,
     repo_of_url,
     whole_seconds_between,
 )
@@ -33,6 +34,7 @@ __all__ = [
     "json_field",
     "line_class",
     "mean_of_two_rounded",
+    "ntz_literal",
     "parse_document",
     "repo_of_url",
     "whole_seconds_between",

@@ -66,3 +66,9 @@ def decimal_order(id_text_col: Column | str) -> Column:
     """Sort key for ids held as decimal text: by numeric value, not by text."""
     col = F.col(id_text_col) if isinstance(id_text_col, str) else id_text_col
     return col.cast("decimal(38,0)")
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock time (or date) as a ``timestamp_ntz`` literal, independent of any time zone."""
+    text = value.strftime("%Y-%m-%d %H:%M:%S.%f") if hasattr(value, "hour") else value.strftime("%Y-%m-%d 00:00:00")
+    return F.lit(text).cast("timestamp_ntz")

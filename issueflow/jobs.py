@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueflow.functions import repo_of_url
+from issueflow.functions import ntz_literal, repo_of_url
 from issueflow.operators.calendar import dim_dates as calendar_dim
 from issueflow.operators.heavy_hitters import heavy_hitters
 from issueflow.operators.versions import VersionedTable
@@ -296,7 +296,7 @@ def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _before(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    return raw.where(F.col("ingestion_timestamp") < F.lit(cutoff).cast("timestamp_ntz"))
+    return raw.where(F.col("ingestion_timestamp") < ntz_literal(cutoff))
 
 
 def fact_issues_incremental(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = INCREMENTAL_CUTOFF):

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from issueflow.functions import date_key, json_field
+from issueflow.functions import date_key, json_field, ntz_literal
 from issueflow.operators.dedupe import latest_per_key, record_key
 from issueflow.operators.merge import assert_unique_key, high_water_mark, merge_upsert, rows_after_mark
 from issueflow.plans import gold as G
@@ -235,8 +235,8 @@ def load_days(raw_issues: DataFrame, raw_comments: DataFrame) -> list:
 
 
 def _loaded_on(raw: DataFrame, day) -> DataFrame:
-    start = F.lit(day).cast("timestamp_ntz")
-    end = F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+    start = ntz_literal(day)
+    end = ntz_literal(day + dt.timedelta(days=1))
     return raw.where((F.col("ingestion_timestamp") >= start) & (F.col("ingestion_timestamp") < end))
 
 

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issueflow.functions import ntz_literal
+
 
 def _relative(file_path: Column, root: str) -> Column:
     root = root.rstrip("/")
@@ -27,7 +29,7 @@ def read_landed_files(spark: SparkSession, root: str, entity: str, loaded_at: dt
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
     return lines.select(
         F.make_valid_utf8(F.col("value")).alias("raw_json"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("ingestion_timestamp"),
+        ntz_literal(loaded_at).alias("ingestion_timestamp"),
         _relative(F.col("_metadata.file_path"), root).alias("source_file"),
     )
 
