@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issueflow.operators.quality import check_not_null, check_relationship, check_unique
+from issueflow.operators.quality import check_relationship, check_unique
 from issueflow.plans import gold as _gold
 from issueflow.plans import silver as _silver
 
