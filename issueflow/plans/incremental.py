@@ -68,21 +68,26 @@ def issue_day_versions(issue_lines: DataFrame) -> DataFrame:
 
 
 def issue_fact_history(issue_lines: DataFrame) -> DataFrame:
-    """The issue fact table after every load day, as validity intervals.
-
-    A row holds the fact columns of one issue version with ``valid_from`` (the load
-    day it took effect) and ``valid_until`` (the load day it was superseded, null
-    while current); the facts after day ``d`` are the rows with
-    ``valid_from <= d < valid_until``.  This keeps every day's table in one pass,
-    with one row per change instead of one per issue and day.
+    """The issue fact table after every load day, as validity intervals of distinct versions.
+
+    A row holds one version of an issue, kept only on the load day its record
+    changed: ``valid_from`` is that day and ``valid_until`` the day a different
+    record replaced it (null while current); lineage columns are those of the load
+    that first brought the version.  The facts after day ``d`` are the rows with
+    ``valid_from <= d < valid_until``.  Daily re-extraction of unchanged issues
+    adds no rows, so the history grows with changes, not with issues times days.
     """
     days = issue_day_versions(issue_lines)
+    key = [F.col("record_id"), record_key("record_id")]
+    w = Window.partitionBy(*key).orderBy("load_date")
+    changed = days.withColumn("_prev", F.lag("raw_json").over(w)).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("raw_json"))
+    )
     doc = F.parse_json(F.col("raw_json"))
-    typed = days.select(
+    typed = changed.select(
         "record_id", "raw_json", "load_date", *S.typed_columns(doc, S.ISSUE_FIELDS), *S.LINEAGE,
         F.variant_get(doc, "$.pull_request", "variant").alias("_pr"),
     )
-    w = Window.partitionBy(F.col("record_id"), record_key("record_id")).orderBy("load_date")
     history = typed.select(
         "*",
         F.col("load_date").alias("valid_from"),
@@ -91,8 +96,7 @@ def issue_fact_history(issue_lines: DataFrame) -> DataFrame:
             "is_pull_request"
         ),
     )
-    facts = G.fact_issues(history.drop("record_id", "raw_json", "load_date", "_pr"))
-    return facts
+    return G.fact_issues(history.drop("record_id", "raw_json", "load_date", "_pr"))
 
 
 def url_intervals(history: DataFrame) -> DataFrame:
@@ -354,7 +358,10 @@ FROM known_then GROUP BY 1
 
 ISSUE_FACT_HISTORY_SQL = f"""
 WITH v AS ({_ISSUE_DAY_VERSIONS}),
-t AS (SELECT {S.duck_typed(S.ISSUE_FIELDS)}, source_file, ingestion_timestamp, load_date, raw_json FROM v)
+c AS (SELECT *, lag(raw_json) OVER (PARTITION BY issue_id, CASE WHEN issue_id IS NULL THEN raw_json END
+                                    ORDER BY load_date) AS prev FROM v),
+t AS (SELECT {S.duck_typed(S.ISSUE_FIELDS)}, source_file, ingestion_timestamp, load_date, raw_json FROM c
+      WHERE prev IS NULL OR prev <> raw_json)
 SELECT issue_id, issue_number, issue_url, user_id, milestone_id, state, title, body, comments, locked,
        created_at, updated_at, closed_at,
        CAST(strftime(created_at, '%Y%m%d') AS INTEGER) AS created_date_key,
