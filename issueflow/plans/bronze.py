@@ -54,8 +54,17 @@ def classify_all(raws: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def valid_records(classified: DataFrame) -> DataFrame:
-    """Valid lines only, with their parsed document."""
-    return classified.where(F.col("line_class") == LINE_VALID)
+    """Valid lines only, with their parsed document.
+
+    Rows are kept by exploding a zero- or one-element array rather than by a
+    filter: a filter on the class would be pushed below the projection that
+    parses the line and parse every line a second time, while a generator keeps
+    the single parse.
+    """
+    keep = F.when(F.col("line_class") == LINE_VALID, F.array(F.lit(True))).otherwise(
+        F.array().cast("array<boolean>")
+    )
+    return classified.withColumn("_keep", F.explode(keep)).drop("_keep")
 
 
 def bronze_rows(classified: DataFrame, with_document: bool = False) -> DataFrame:
@@ -66,7 +75,10 @@ def bronze_rows(classified: DataFrame, with_document: bool = False) -> DataFrame
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """Malformed lines, kept whole for inspection."""
-    return classified.where(F.col("line_class") == LINE_MALFORMED).select(*REJECT_COLUMNS)
+    keep = F.when(F.col("line_class") == LINE_MALFORMED, F.array(F.lit(True))).otherwise(
+        F.array().cast("array<boolean>")
+    )
+    return classified.withColumn("_keep", F.explode(keep)).select(*REJECT_COLUMNS)
 
 
 def load_audit(classified: DataFrame) -> DataFrame:
