@@ -56,11 +56,11 @@ def write_tables(spark: SparkSession, plans: dict[str, DataFrame], root: str) ->
 
 
 def _build_order(name: str) -> int:
-    """Silver before dimensions before facts, so later tables read the stored earlier ones."""
-    for rank, prefix in enumerate(("silver_", "dim_", "fact_")):
+    """Current records, then silver, dimensions and facts, so later tables read the stored earlier ones."""
+    for rank, prefix in enumerate(("current_", "silver_", "dim_", "fact_")):
         if name.startswith(prefix):
             return rank
-    return 3
+    return 4
 
 
 class Warehouse:
@@ -91,8 +91,11 @@ class Warehouse:
     def all_lines(self) -> DataFrame:
         return B.classify_all({e: self.raw(e) for e in ENTITIES})
 
+    def current_issue_records(self) -> DataFrame:
+        return self._table("current_issue_records", lambda: S.current_records(self.lines("issues")))
+
     def silver_issues(self) -> DataFrame:
-        return self._table("silver_issues", lambda: S.silver_issues(self.lines("issues")))
+        return self._table("silver_issues", lambda: S.silver_issues_from_current(self.current_issue_records()))
 
     def silver_issues_with_flags(self) -> DataFrame:
         return S.silver_issues_with_flags(self.lines("issues"))
@@ -107,7 +110,9 @@ class Warehouse:
         return self._table("silver_milestones", lambda: S.silver_milestones(self.lines("milestones")))
 
     def silver_issue_labels(self) -> DataFrame:
-        return self._table("silver_issue_labels", lambda: S.silver_issue_labels(self.lines("issues")))
+        return self._table(
+            "silver_issue_labels", lambda: S.silver_issue_labels_from_current(self.current_issue_records())
+        )
 
     def silver_users(self) -> DataFrame:
         return self._table("silver_users", lambda: S.silver_users(self.lines("issues"), self.lines("comments")))
@@ -376,7 +381,9 @@ def backlog_as_of_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _checked_tables(wh: Warehouse, names: list[str] = Q.CHECKED_TABLES) -> dict[str, DataFrame]:
-    return wh.published(names, new_workspace(wh.spark, "checked_tables"))
+    # The current issue records feed two checked tables; store them once.
+    stored = wh.published(["current_issue_records", *names], new_workspace(wh.spark, "checked_tables"))
+    return {name: stored[name] for name in names}
 
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

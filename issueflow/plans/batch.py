@@ -93,12 +93,14 @@ class DailyBatch:
 
     def rebuild_dimensions(self) -> dict[str, int]:
         issues, comments = self.lines("issues"), self.lines("comments")
+        # Current issue records feed two silver tables; select them once.
+        current = self.table("current_issue_records").write(S.current_records(issues))
         built = {
-            "silver_issues": S.silver_issues(issues),
+            "silver_issues": S.silver_issues_from_current(current),
             "silver_comments": S.silver_comments(comments),
             "silver_labels": S.silver_labels(self.lines("labels")),
             "silver_milestones": S.silver_milestones(self.lines("milestones")),
-            "silver_issue_labels": S.silver_issue_labels(issues),
+            "silver_issue_labels": S.silver_issue_labels_from_current(current),
             "silver_users": S.silver_users(issues, comments),
         }
         counts = self.publish_all(built)

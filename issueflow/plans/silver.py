@@ -114,7 +114,12 @@ def _typed(current: DataFrame, fields, extra: list[Column] | None = None) -> Dat
 
 def silver_issues(bronze_issues: DataFrame) -> DataFrame:
     """Current issue records, typed; pull requests stay."""
-    return _typed(current_records(bronze_issues), ISSUE_FIELDS)
+    return silver_issues_from_current(current_records(bronze_issues))
+
+
+def silver_issues_from_current(current: DataFrame) -> DataFrame:
+    """``silver_issues`` from already selected current records (``current_records`` output)."""
+    return _typed(current, ISSUE_FIELDS)
 
 
 def silver_issues_with_flags(bronze_issues: DataFrame) -> DataFrame:
@@ -157,8 +162,13 @@ def silver_issue_labels(bronze_issues: DataFrame) -> DataFrame:
 
     Repeats stay; an empty, null or missing array gives no row.
     """
+    return silver_issue_labels_from_current(current_records(bronze_issues))
+
+
+def silver_issue_labels_from_current(current: DataFrame) -> DataFrame:
+    """``silver_issue_labels`` from already selected current issue records."""
     doc = F.parse_json(F.col("raw_json"))
-    current = current_records(bronze_issues).select(
+    current = current.select(
         id_text(doc).alias("issue_id"), F.variant_get(doc, "$.labels", "array<variant>").alias("_labels")
     )
     return current.select("issue_id", F.explode("_labels").alias("_label")).select(
