@@ -66,14 +66,16 @@ class Texts:
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words, and the index of each text's first word (one more than texts)."""
-        ink = ~_SPACE[self.data]
+        return self.runs(~_SPACE[self.data])
+
+    def runs(self, ink: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``words``, for runs of the marked bytes; a run ends where its text ends."""
         starts, ends = ink.copy(), ink.copy()
         starts[1:] &= ~ink[:-1]
         ends[:-1] &= ~ink[1:]
-        full = self.offsets[:-1][self.offsets[1:] > self.offsets[:-1]]
-        starts[full] = ink[full]
-        lasts = self.offsets[1:][self.offsets[1:] > self.offsets[:-1]] - 1
-        ends[lasts] = ink[lasts]
+        full = self.offsets[1:] > self.offsets[:-1]
+        heads, tails = self.offsets[:-1][full], self.offsets[1:][full] - 1
+        starts[heads], ends[tails] = ink[heads], ink[tails]
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         return starts, ends, np.searchsorted(starts, self.offsets)
 
@@ -98,6 +100,12 @@ def texts_of(column: pa.Array) -> Iterator[tuple[int, Texts]]:
         i = j
 
 
+def counts(marked: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many marked places lie in each span."""
+    total = np.concatenate([[0], np.cumsum(marked, dtype=np.int64)])
+    return total[ends] - total[starts]
+
+
 def windows(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` words within a text, and the index of each text's first run.
 
