@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issueflow.llm.tables import stored
-from issueflow.llm.words import Texts, counts, mix, texts_of, windows
+from issueflow.llm.words import Texts, counts, laid_out, mix, texts_of, windows
 from issueflow.session import ship_package
 
 WINDOW = 8
@@ -48,13 +49,18 @@ def _word_hashes(words: tuple[str, ...]) -> np.ndarray:
     return text.hashes(*text.words()[:2])
 
 
-def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of letters and digits; points and commas within a number belong to it."""
+    digit = np.concatenate([[False], _DIGIT[texts.data], [False]])
+    inner = np.isin(texts.data, list(b".,")) & digit[:-2] & digit[2:]
+    return texts.runs(_TOKEN[texts.data] | inner)
+
+
+def _tokens(texts: Texts, lower: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of every token in lower case, the same with placeholders, and the index of each text's first token."""
     data = texts.data
-    digit = np.concatenate([[False], _DIGIT[data], [False]])
-    inner = np.isin(data, list(b".,")) & digit[:-2] & digit[2:]
-    starts, ends, first = texts.runs(_TOKEN[data] | inner)
-    plain = texts.lower().hashes(starts, ends)
+    starts, ends, first = _spans(texts)
+    plain = lower.hashes(*_spans(lower)[:2])
     number = _DIGIT[data[starts]] | np.isin(plain, _word_hashes(NUMBER_WORDS))
     unit = np.isin(plain, _word_hashes(UNITS)) & np.concatenate([[False], number[:-1]])[:len(number)]
     opening = np.zeros(len(starts), bool)
@@ -65,9 +71,9 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return plain, np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], plain), first
 
 
-def _windows(texts: Texts) -> dict[str, np.ndarray | list]:
+def _windows(texts: Texts, lower: Texts) -> dict[str, np.ndarray | list]:
     """All windows of all texts: owner, place in the text, hash, and the values of the slots (none as it stands)."""
-    plain, template, first = _tokens(texts)
+    plain, template, first = _tokens(texts, lower)
     as_is, at = windows(plain, first, WINDOW)
     typed, _ = windows(template, first, WINDOW)
     owner = np.repeat(np.arange(len(first) - 1), np.diff(at))
@@ -86,7 +92,8 @@ def _hashed(docs: DataFrame, known: np.ndarray | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in texts_of(batch.column(1)):
-                found = _windows(texts)
+                lower = pc.utf8_lower(batch.column(1).slice(row, len(texts.offsets) - 1))
+                found = _windows(texts, laid_out(lower))
                 keep = np.arange(len(found["hash"]))
                 if known is not None:
                     prefix = (found["hash"] >> np.uint64(64 - PREFIX_BITS)).astype(np.int64)

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueflow.llm import decontamination, mixing, near_duplicates, quality, sharding
+from issueflow.llm import decontamination, main_text, mixing, near_duplicates, packing, quality, sharding, token_counts, url_filter
+from issueflow.session import new_workspace
 
 SHARDS = 40
+TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+URL_RULES = {("com", "/"): "allow", ("example.com", "/en/"): "block", ("www.example.com", "/en/"): "allow",
+             ("net", "/es/"): "block", ("net", "/fr/"): "block"}
+
+
+def _tokenizer() -> str:
+    """The tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +34,13 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
             .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id"))
 
 
+def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and pack all documents, read the packed files back, and return each document's place and checksum."""
+    path = f"{new_workspace(spark, 'packed')}/table"
+    packing.write_packed(_table(spark, folder, "documents"), _tokenizer(), END_OF_DOCUMENT, path)
+    return packing.packed_documents(spark, path)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in one of 40 shards of nearly equal bytes, equal texts together."""
     text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
@@ -46,3 +65,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document, by shared runs of four words."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=4)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    return main_text.main_texts(_table(spark, folder, "pages"))
+
+
+def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each line of every document takes."""
+    return token_counts.section_tokens(_table(spark, folder, "documents"), _tokenizer())
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed, by rules or by its host's standing among linked hosts."""
+    return url_filter.judged_urls(_table(spark, folder, "pages"), URL_RULES)

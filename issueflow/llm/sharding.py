@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from issueflow.llm.tables import running_totals, stored
 
 # Groups of more than this share of a shard may be cut; smaller ones stay whole.
-WHOLE_GROUP = 0.01
+WHOLE_GROUP = 0.05
 
 
 def sharded(rows: DataFrame, shards: int, order: list[Column], group: str | None = None) -> DataFrame:

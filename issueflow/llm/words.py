@@ -88,15 +88,20 @@ class Texts:
         return starts, ends, np.concatenate([[0], np.cumsum(counts)])
 
 
-def texts_of(column: pa.Array) -> Iterator[tuple[int, Texts]]:
-    """The texts of an Arrow string column (null counts as empty) in blocks of a few MB, with the first row of each."""
+def laid_out(column: pa.Array) -> Texts:
+    """The texts of an Arrow string column; null counts as empty."""
     column = column.fill_null("").cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    i = 0
+    return Texts(data[offsets[0]:offsets[-1]], offsets - offsets[0])
+
+
+def texts_of(column: pa.Array) -> Iterator[tuple[int, Texts]]:
+    """The texts of an Arrow string column in blocks of a few MB, with the first row of each."""
+    texts, i = laid_out(column), 0
     while i < len(column):
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + BLOCK_BYTES, "right")) - 1)
-        yield i, Texts(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+        j = max(i + 1, int(np.searchsorted(texts.offsets, texts.offsets[i] + BLOCK_BYTES, "right")) - 1)
+        yield i, Texts(texts.data[texts.offsets[i]:texts.offsets[j]], texts.offsets[i:j + 1] - texts.offsets[i])
         i = j
 
 
