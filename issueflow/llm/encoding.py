@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from issueflow.llm.words import Texts
 
 # A worker forgets its words when it holds this many; a word takes about 50 bytes.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 1_000_000
 _BYTES = np.arange(256)
 _MARK = np.isin(_BYTES, list(b".,!?;:%&$#*"))
 _LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) & (_BYTES < 128)
