@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from functools import lru_cache
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -14,6 +17,13 @@ _MARK = np.isin(_BYTES, list(b".,!?;:%&$#*"))
 _LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) & (_BYTES < 128)
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str, spans: bool = False) -> WordEncoder:
+    """The encoder of this process, which keeps its words from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+    return WordEncoder(path, spans)
+
+
 class WordEncoder:
     """Encode texts with a tokenizer that never joins characters across white space.
 

@@ -29,14 +29,15 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int, base: int) -> np.ndarray:
+def _powers(base: int, n: int) -> np.ndarray:
     factors = np.full(n, base, np.uint64)
     factors[0] = 1
     return np.cumprod(factors)
 
 
 def _table(n: int, base: int) -> np.ndarray:
-    return _powers(max(BLOCK_BYTES, 1 << (n - 1).bit_length()), base)
+    """At least ``n`` powers; tables longer than a block are only made for words that long, and not kept."""
+    return _powers(base, BLOCK_BYTES + 1) if n <= BLOCK_BYTES + 1 else _powers.__wrapped__(base, n)
 
 
 @dataclass
