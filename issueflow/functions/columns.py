@@ -56,10 +56,13 @@ def mean_of_two_rounded(low: Column, high: Column, unit_seconds: int, places: in
 
 
 def half_away_ratio(numerator: Column, denominator: Column, places: int = 6) -> Column:
-    """``numerator / denominator`` of two integer columns, rounded half away from zero, as double."""
-    num = numerator.cast("decimal(30,0)")
-    den = denominator.cast("decimal(30,0)")
-    return F.round(num / den, places).cast("double")
+    """``numerator / denominator`` of two counts, rounded half up once, as double; null for a denominator of 0.
+
+    The rounding is done on whole numbers: a quotient that already lost digits would be rounded twice.
+    """
+    scale, twice = 10**places, 2 * denominator
+    above = 2 * scale * numerator + denominator
+    return F.round(F.try_divide(above - F.try_mod(above, twice), twice)) / scale
 
 
 def decimal_order(id_text_col: Column | str) -> Column:

@@ -623,44 +623,39 @@ def grader_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.grader_failures(Warehouse(spark, tables_dir).table("model_replies"))
 
 
-def enrich_issue_severity(spark: SparkSession, tables_dir: str, run_time: dt.datetime = ENRICHMENT_RUN_TIME):
+def enrich_issue_severity(spark: SparkSession, tables_dir: str, run_time: dt.datetime = ENRICHMENT_RUN_TIME,
+                          root: str | None = None) -> DataFrame:
     """Grade every pending issue with its recorded reply and append the grades to the log.
 
-    Returns the appended rows; the log (seed plus appended runs) lives in the
-    workspace, so a rerun finds nothing pending.
+    Returns the rows this call appended.  The log is kept under ``root``; given the
+    same one, a rerun finds nothing pending.  Without it the log starts anew.
     """
     wh = Warehouse(spark, tables_dir)
-    log = E.SeverityLog(wh.spark, new_workspace(wh.spark, "severity_log"), seed=wh.table("severity_log"))
+    log = E.SeverityLog(wh.spark, root or new_workspace(wh.spark, "severity_log"), seed=wh.table("severity_log"))
     pending = E.pending_issues(wh.fact_issues(), log.read())
     grades = E.graded_rows(pending, E.latest_answers(wh.table("model_replies")), run_time)
-    run_id = run_time.strftime("%Y%m%dT%H%M%S")
-    log.append(grades, run_id)
-    appended = log.read().where(F.col("enriched_at") == F.lit(run_time).cast("timestamp"))
-    return appended
+    return log.append(grades, run_time.strftime("%Y%m%dT%H%M%S"))
 
 
-def grade_issue_severity_live(spark: SparkSession, tables_dir: str, client_factory=E.keyword_grader,
-                              model_name: str = "keyword-rubric", partitions: int | None = None,
-                              batch_size: int | None = None):
+def grade_issue_severity_live(spark: SparkSession, tables_dir: str, client_factory, model_name: str,
+                              partitions: int | None = None, batch_size: int | None = None,
+                              root: str | None = None) -> DataFrame:
     """Grade pending issues with a grader client on the executors and append the usable grades.
 
+    ``client_factory`` makes one client per task (see ``plans.enrich.call_grader``).
     Raw replies are stored once before parsing, so no request is repeated when the
-    result is read again.  Without a reachable model the offline keyword grader
-    answers.
+    result is read again.  The log is kept under ``root``, as in ``enrich_issue_severity``.
     """
     wh = Warehouse(spark, tables_dir)
-    root = new_workspace(wh.spark, "grading")
-    log = E.SeverityLog(wh.spark, f"{root}/log", seed=wh.table("severity_log"))
+    log = E.SeverityLog(wh.spark, root or new_workspace(wh.spark, "severity_log"), seed=wh.table("severity_log"))
     pending = E.pending_issues(wh.fact_issues(), log.read())
     if batch_size:
         pending = E.take_batch(pending, batch_size)
-    replies = E.call_grader(E.build_prompts(pending), client_factory, model_name, partitions)
-    replies.write.mode("overwrite").parquet(f"{root}/replies")
-    stored = wh.spark.read.parquet(f"{root}/replies").withColumn("reply_id", F.monotonically_increasing_id())
+    replies = f"{new_workspace(wh.spark, 'grading')}/replies"
+    E.call_grader(E.build_prompts(pending), client_factory, model_name, partitions).write.parquet(replies)
+    stored = wh.spark.read.parquet(replies).withColumn("reply_id", F.monotonically_increasing_id())
     run_time = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    grades = E.graded_rows(pending, E.latest_answers(stored), run_time)
-    log.append(grades, run_time.strftime("%Y%m%dT%H%M%S"))
-    return log.read().where(F.col("enriched_at") == F.lit(run_time).cast("timestamp"))
+    return log.append(E.graded_rows(pending, E.latest_answers(stored), run_time), run_time.strftime("%Y%m%dT%H%M%S"))
 
 
 # Extraction ---------------------------------------------------------------------------------------

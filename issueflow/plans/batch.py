@@ -165,7 +165,8 @@ class DailyBatch:
         log = E.SeverityLog(self.spark, f"{self.root}/severity_log", seed=seed_log)
         pending = E.pending_issues(self.current("fact_issues_full_load"), log.read())
         grades = E.graded_rows(pending, E.latest_answers(replies), self.run_time)
-        return {"enrich_issue_severity": log.append(grades, self.run_id)}
+        log.append(grades, self.run_id)
+        return {"enrich_issue_severity": log.count(self.run_id)}
 
     def publish_enriched(self, seed_log: DataFrame) -> dict[str, int]:
         log = E.SeverityLog(self.spark, f"{self.root}/severity_log", seed=seed_log)

@@ -10,7 +10,7 @@ or unusable replies are reported and their issues stay pending for a later run.
 from __future__ import annotations
 
 import datetime as dt
-import json
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -23,19 +23,20 @@ from issueflow.plans import gold as _gold
 from issueflow.plans.marts import ENRICHED_COLUMNS
 from issueflow.session import ship_package
 
-# Grading instructions sent with every issue (our own wording of the four severity levels).
-SEVERITY_RUBRIC = """You grade the severity of one issue from an issue tracker.
-Use only the title and body given below.
+# Grading instructions sent with every issue: a few questions whose points add up to a severity.
+SEVERITY_RUBRIC = """A maintainer has an hour today. Score the report below to show whether it should be spent on this issue.
 
-Levels:
-- critical: the system is down or unusable, data is lost or corrupted, or a serious security hole is exposed, with no practical workaround.
-- high: an important feature is broken or badly degraded, failures are frequent, or many users are affected, but the system still runs.
-- medium: a feature misbehaves in a limited scenario, or a reasonable workaround exists.
-- low: cosmetic problems, documentation, small improvements, or anything with little effect on use.
+Start at 0 and add:
++4 something can't be undone: stored work is gone or wrong, or a stranger could get in
++2 people can't finish what they use the software for
++1 the report shows no other way to get there
++1 it happens on every try, or to more than one person
 
-Rules: judge only from the text; do not guess details that are not stated; ignore tone; if the evidence is thin, pick the best-supported level and lower the confidence.
-Reply with one JSON object and nothing else:
-{"severity": "critical|high|medium|low", "confidence": <number from 0 to 1>, "reasoning": "<one or two sentences>", "evidence": "<short quotes or facts from the issue>"}"""
+Severity: critical from 4 points, high for 3, medium for 1 or 2, low for 0. Points need words in the report behind them.
+Confidence is how likely a second reader would reach the same severity.
+
+Answer with a single JSON object that has exactly these keys:
+severity (string), confidence (number between 0 and 1), reasoning (string: the points you gave), evidence (string: the words that earned them)"""
 
 SEVERITY_KEYS = ["severity", "confidence", "reasoning", "evidence"]
 REPLY_SCHEMA = "issue_id string, model_name string, requested_at timestamp, reply string, error string"
@@ -146,8 +147,8 @@ def call_grader(prompts: DataFrame, client_factory: Callable[[], Callable[[str],
     """
     ship_package(prompts.sparkSession)
     source = prompts.select("issue_id", "prompt")
-    if partitions:
-        source = source.repartition(partitions)
+    # A batch cut by a limit lies in one partition; its requests would run one after the other.
+    source = source.repartition(partitions or source.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
@@ -164,44 +165,11 @@ def call_grader(prompts: DataFrame, client_factory: Callable[[], Callable[[str],
     return source.mapInPandas(run, REPLY_SCHEMA)
 
 
-class KeywordGrader:
-    """An offline grader that applies the rubric with keyword rules.
-
-    It stands in for a language model where none is reachable and answers in the
-    same JSON shape, so the whole grading path can run and be checked.
-    """
-
-    RULES = [
-        ("critical", ("data loss", "outage", "security", "vulnerab", "corrupt", "crash on start", "down")),
-        ("high", ("crash", "broken", "fails", "failure", "regression", "error", "bug")),
-        ("medium", ("slow", "workaround", "sometimes", "unexpected", "wrong")),
-    ]
-
-    def __call__(self, prompt: str) -> str:
-        text = prompt.split("\n\nTitle: ", 1)[-1].lower()
-        for level, words in self.RULES:
-            hits = [w for w in words if w in text]
-            if hits:
-                return json.dumps({
-                    "severity": level,
-                    "confidence": min(0.9, 0.5 + 0.1 * len(hits)),
-                    "reasoning": f"The issue mentions {', '.join(hits)}.",
-                    "evidence": "; ".join(hits),
-                })
-        return json.dumps({"severity": "low", "confidence": 0.4, "reasoning": "No sign of broken behaviour.",
-                           "evidence": "none"})
-
-
-def keyword_grader() -> KeywordGrader:
-    """Factory for the offline grader."""
-    return KeywordGrader()
-
-
 class SeverityLog:
-    """The append-only enrichment log: seed rows plus one folder per grading run.
+    """The append-only enrichment log: seed rows plus one folder per append.
 
-    A run's grades go to ``run=<id>`` with overwrite, so a retried or repeated run
-    replaces its own output instead of appending twice.
+    No folder is ever overwritten.  Issues that the log already holds are not
+    appended again, so a run can be repeated, or append several times.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None):
@@ -209,31 +177,32 @@ class SeverityLog:
         self.root = root.rstrip("/")
         self.seed = seed
 
-    def append(self, grades: DataFrame, run_id: str) -> int:
-        """Write one run's grades; writes nothing when there are none. Returns the row count."""
-        path = f"{self.root}/run={run_id}"
-        if grades.isEmpty():
-            return 0
-        grades.select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).count()
+    def append(self, grades: DataFrame, run_id: str) -> DataFrame:
+        """Write the grades of issues that have none yet and return the rows written."""
+        new = grades.select(*ENRICHED_COLUMNS).join(self.read().select("issue_id"), "issue_id", "left_anti").select(*ENRICHED_COLUMNS)
+        path = f"{self.root}/run={run_id}-{uuid.uuid4().hex}"
+        new.write.parquet(path)
+        return self.spark.read.schema(self.empty_schema()).parquet(path)
 
-    def read(self) -> DataFrame:
-        """Seed rows and every committed run."""
+    def count(self, run_id: str) -> int:
+        """How many grades a run has appended so far."""
+        return sum(rows.count() for name, rows in self._appended() if name.startswith(f"run={run_id}-"))
+
+    def _appended(self) -> list[tuple[str, DataFrame]]:
         from issueflow.operators.versions import VersionedTable
 
-        runs = VersionedTable(self.spark, self.root)
-        fs_path, fs = runs._fs()
-        frames = [self.seed.select(*ENRICHED_COLUMNS)] if self.seed is not None else []
-        if fs.exists(fs_path):
-            for status in fs.listStatus(fs_path):
-                name = status.getPath().getName()
-                if name.startswith("run=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                    frames.append(self.spark.read.parquet(f"{self.root}/{name}").select(*ENRICHED_COLUMNS))
-        if not frames:
-            return self.spark.createDataFrame([], self.empty_schema())
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
+        path, fs = VersionedTable(self.spark, self.root)._fs()
+        if not fs.exists(path):
+            return []
+        folders = [status.getPath() for status in fs.listStatus(path)]
+        return [(f.getName(), self.spark.read.schema(self.empty_schema()).parquet(f"{self.root}/{f.getName()}").select(*ENRICHED_COLUMNS))
+                for f in folders if f.getName().startswith("run=") and fs.exists(f.suffix("/_SUCCESS"))]
+
+    def read(self) -> DataFrame:
+        """Seed rows and every committed append."""
+        out = self.spark.createDataFrame([], self.empty_schema()) if self.seed is None else self.seed.select(*ENRICHED_COLUMNS)
+        for _, rows in self._appended():
+            out = out.unionByName(rows)
         return out
 
     @staticmethod

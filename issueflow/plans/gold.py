@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from issueflow.functions import date_key
 from issueflow.plans import silver as _silver
+from issueflow.session import shared_root
 
 ISSUE_PAYLOAD = [
     "issue_id", "issue_number", "issue_url", "user_id", "milestone_id", "state", "title", "body",
@@ -39,11 +40,17 @@ def fact_issues(silver_issues: DataFrame) -> DataFrame:
 
 
 def issue_id_by_url(silver_issues: DataFrame) -> DataFrame:
-    """One issue id per issue url, for resolving comments to their issue."""
+    """One issue id per issue url, for resolving comments to their issue; issues without an id are left out.
+
+    The two columns are stored, so that a join with comments has a plain table on
+    this side and adaptive execution can split a url with very many comments.
+    """
+    shared_root(silver_issues.sparkSession)
     return (
-        silver_issues.where(F.col("issue_url").isNotNull())
+        silver_issues.where(F.col("issue_url").isNotNull() & F.col("issue_id").isNotNull())
         .groupBy("issue_url")
         .agg(F.min("issue_id").alias("issue_id"))
+        .checkpoint()
     )
 
 

@@ -51,9 +51,11 @@ def test_enrichment_appends_once_and_leaves_failures_pending(spark, sf001):
     pending = E.pending_issues(wh.fact_issues(), log.read())
     answers = E.latest_answers(wh.table("model_replies"))
     grades = E.graded_rows(pending, answers, run)
-    n = log.append(grades, "r1")
-    assert n == jobs.enrich_issue_severity(spark, sf001).count()
-    log.append(grades, "r1")
+    n = log.append(grades, "r1").count()
+    root = new_workspace(spark, "test_log")
+    assert n == jobs.enrich_issue_severity(spark, sf001, root=root).count()
+    assert jobs.enrich_issue_severity(spark, sf001, root=root).isEmpty()
+    assert log.append(grades, "r1").isEmpty()
     assert log.read().count() == wh.table("severity_log").count() + n
     again = E.graded_rows(E.pending_issues(wh.fact_issues(), log.read()), answers, run)
     assert again.count() == 0
@@ -104,3 +106,18 @@ def test_prompts_carry_rubric_title_and_body(spark):
     pending = spark.createDataFrame([("1", "Crash", None)], "issue_id string, title string, body string")
     prompt = E.build_prompts(pending).collect()[0].prompt
     assert prompt.startswith(E.SEVERITY_RUBRIC) and "Title: Crash" in prompt and prompt.endswith("Body:\n")
+
+
+def test_two_appends_of_one_run_are_both_kept(spark):
+    log = E.SeverityLog(spark, new_workspace(spark, "test_log"))
+    grades = spark.createDataFrame([(i, "t", "b", "low", 0.5, "r", "e", "m", dt.datetime(2026, 1, 1)) for i in "12"], log.empty_schema())
+    log.append(grades.where("issue_id = '1'"), "r1")
+    log.append(grades, "r1")
+    assert sorted(r.issue_id for r in log.read().collect()) == ["1", "2"]
+    assert log.count("r1") == 2
+
+
+def test_live_grading_spreads_a_batch_and_logs_usable_grades(spark, sf001):
+    reply = '{"severity": "low", "confidence": 0.5, "reasoning": "", "evidence": ""}'
+    graded = jobs.grade_issue_severity_live(spark, sf001, lambda: lambda prompt: reply, "fixed", batch_size=5)
+    assert [r.severity for r in graded.collect()] == ["low"] * 5

@@ -102,3 +102,34 @@ def test_calendar_edges(spark):
     assert (leap.date_key, leap.month_name, leap.quarter_end_date, leap.month_end_date) == (
         20240229, "Feb", dt.date(2024, 3, 31), dt.date(2024, 2, 29))
     assert max(days) == dt.date(2035, 12, 31)
+
+
+def test_shares_are_rounded_once(spark):
+    from issueflow.functions import half_away_ratio
+
+    rows = spark.createDataFrame([(51, 101), (1, 8), (2, 3), (0, 5), (1, 0)], "a long, b long")
+    found = [r[0] for r in rows.select(half_away_ratio(rows.a, rows.b)).collect()]
+    assert found == [0.50495, 0.125, 0.666667, 0.0, None]
+
+
+def test_a_hot_url_is_split_when_comments_find_their_issue(spark):
+    from pyspark.sql import functions as F
+
+    from issueflow.plans import gold
+
+    issues = spark.range(2000).select(F.concat(F.lit("u"), "id").alias("issue_url"), F.col("id").cast("string").alias("issue_id"))
+    url = F.when(F.col("id") % 2 == 0, "u1").otherwise(F.concat(F.lit("u"), F.col("id") % 2000))
+    comments = spark.range(0, 200_000, 1, 8).select(url.alias("issue_url"), F.sha2(F.col("id").cast("string"), 256).alias("body"))
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+           "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        joined = comments.join(gold.issue_id_by_url(issues), "issue_url", "left")
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
