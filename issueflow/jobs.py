@@ -28,6 +28,7 @@ from issueflow.plans import reports as R
 from issueflow.plans import silver as S
 from issueflow.session import new_workspace, shared_root, use_pipeline_settings
 from issueflow.sources import api_pages as P
+from issueflow.sources import paged_api
 from issueflow.sources.raw import ENTITIES, read_raw, read_table
 
 # Cut-over used by the incremental jobs: the existing fact table holds rows loaded before it.
@@ -673,6 +674,21 @@ def extract_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def extract_live(spark: SparkSession, root: str, **options: str) -> DataFrame:
+    """Read listings from the tracker's API and land each complete one as NDJSON under ``root``/ndjson.
+
+    ``options`` are those of the ``tracker_pages`` source.  Returns one row per
+    listing with anything to tell: its records, whether it was cut, and its error.
+    Failed listings land nothing.
+    """
+    paged_api.register(spark)
+    spark.read.format("tracker_pages").options(**options).load().write.parquet(f"{root}/pages")
+    pages = spark.read.parquet(f"{root}/pages")
+    P.land_records(paged_api.complete_listings(pages), f"{root}/ndjson")
+    return pages.groupBy("run_id", "repo", "entity").agg(
+        F.count("record_json").alias("records"), F.bool_or("truncated").alias("truncated"), F.max("error").alias("error"))
+
+
 def extraction_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per extraction run and entity: pages, records, failure and truncation."""
     return P.run_status(P.pages_read(Warehouse(spark, tables_dir).table("api_pages")))

@@ -6,22 +6,26 @@ so extraction scales with the number of repositories and nothing passes
 through the driver.  The HTTP transport is injected by import path, which lets
 the same reader run against recorded pages.
 
-Stop rules per (repository, entity): read pages of 100 from page 1; stop after a
-page with fewer than 100 records (an empty page included) or after the page cap.
-A response other than 200 fails the entity, which then publishes no records.
-Stopping at a full cap page marks the rows as truncated.
+Stop rules per (repository, entity): read pages of 100 from page 1 and stop after a
+page with fewer than 100 records (an empty page included).  Pages are handed on as
+they arrive.  A failed request ends the listing with one row that has no record but
+the ``error``; ``complete_listings`` then leaves the whole listing out, so a failure
+never looks like an empty one and other listings go on.
 
 Options: ``repos`` (comma-separated ``org/name``), ``entities`` (default all
 four), ``transport`` (``module:factory`` returning a callable
 ``(repo, entity, page, per_page) -> (status, body_text)``), ``transport_arg``
-(a string handed to the factory: for the HTTP transport the API base url,
-optionally followed by ``|`` and a token), ``run_id`` and ``pause_seconds``
-(pause after each full page, default 0.5).
+(a string handed to the factory: for the HTTP transport the API base url),
+``token`` (sent by the HTTP transport; Spark hides options of this name in logs),
+``run_id``, ``pause_seconds`` (pause after each full page, default 0.5) and
+``max_pages`` (no limit unless given; a listing cut by it is marked ``truncated``).
 """
 
 from __future__ import annotations
 
+import http.client
 import importlib
+import itertools
 import json
 import os
 import time
@@ -29,6 +33,8 @@ import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from issueflow.sources.api_pages import PAGE_CAPS, PAGE_SIZE
@@ -42,7 +48,7 @@ ENTITY_QUERY = {
 }
 
 SCHEMA = ("run_id bigint, repo string, entity string, page int, position int, record_id string, "
-          "record_json string, truncated boolean")
+          "record_json string, truncated boolean, error string")
 
 
 class RecordedTransport:
@@ -71,8 +77,7 @@ class RecordedTransport:
 class HttpTransport:
     """Fetches listing pages over HTTPS with a 30 second timeout."""
 
-    def __init__(self, spec: str):
-        base_url, _, token = spec.partition("|")
+    def __init__(self, base_url: str, token: str = ""):
         if not base_url:
             raise ValueError("the HTTP transport needs the API base url as transport_arg")
         self.base_url = base_url.rstrip("/")
@@ -90,12 +95,12 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
-def recorded_transport(root: str) -> RecordedTransport:
+def recorded_transport(root: str, token: str = "") -> RecordedTransport:
     return RecordedTransport(root)
 
 
-def http_transport(spec: str) -> HttpTransport:
-    return HttpTransport(spec)
+def http_transport(base_url: str, token: str = "") -> HttpTransport:
+    return HttpTransport(base_url, token)
 
 
 def _load_factory(path: str):
@@ -110,28 +115,37 @@ class EntityPartition(InputPartition):
         self.entity = entity
 
 
-def extract_entity(fetch, repo: str, entity: str, run_id: int, pause: float) -> list[tuple]:
-    """Page through one listing; returns its rows, or none when a request failed."""
-    cap = PAGE_CAPS[entity]
-    rows: list[tuple] = []
-    truncated = False
-    for page in range(1, cap + 1):
-        status, body = fetch(repo, entity, page, PAGE_SIZE)
-        if status != 200:
-            return []
-        records = json.loads(body)
+def extract_entity(fetch, repo: str, entity: str, run_id: int, pause: float, max_pages: int | None = None) -> Iterator[tuple]:
+    """Page through one listing and yield its rows; the last row of a failed listing holds the error."""
+    for page in itertools.count(1):
+        try:
+            status, body = fetch(repo, entity, page, PAGE_SIZE)
+            records, error = (json.loads(body), None) if status == 200 else (None, f"HTTP status {status}")
+        except (OSError, ValueError, http.client.HTTPException) as err:  # no connection, a timeout, or no JSON
+            records, error = None, f"{type(err).__name__}: {err}"
+        if records is None:
+            yield run_id, repo, entity, page, None, None, None, False, error
+            return
+        cut = len(records) == PAGE_SIZE and page == max_pages
         for position, record in enumerate(records):
             rid = record.get("id") if isinstance(record, dict) else None
-            rows.append([run_id, repo, entity, page, position, None if rid is None else str(rid),
-                         json.dumps(record, ensure_ascii=False, separators=(",", ":"))])
-        if len(records) < PAGE_SIZE:
-            break
-        if page == cap:
-            truncated = True
-            break
+            yield (run_id, repo, entity, page, position, None if rid is None else str(rid),
+                   json.dumps(record, ensure_ascii=False, separators=(",", ":")), cut, None)
+        if cut or len(records) < PAGE_SIZE:
+            return
         if pause:
             time.sleep(pause)
-    return [tuple(r + [truncated]) for r in rows]
+
+
+def complete_listings(pages: DataFrame) -> DataFrame:
+    """The records of all listings read without an error, each marked if its listing was cut.
+
+    ``pages`` must be stored first: reading the source twice would send every request twice.
+    """
+    listing = ["run_id", "repo", "entity"]
+    ends = pages.groupBy(*listing).agg(F.count("error").alias("errors"), F.bool_or("truncated").alias("truncated"))
+    return (pages.drop("truncated", "error").join(ends.where("errors = 0").drop("errors"), listing)
+            .select(*listing, "page", "position", "record_id", "record_json", "truncated"))
 
 
 class TrackerPagesReader(DataSourceReader):
@@ -143,13 +157,15 @@ class TrackerPagesReader(DataSourceReader):
         self.transport_arg = options.get("transport_arg", "")
         self.run_id = int(options.get("run_id", "0"))
         self.pause = float(options.get("pause_seconds", "0.5"))
+        self.token = options.get("token", "")
+        self.max_pages = int(options["max_pages"]) if "max_pages" in options else None
 
     def partitions(self):
         return [EntityPartition(repo, entity) for repo in self.repos for entity in self.entities]
 
     def read(self, partition: EntityPartition) -> Iterator[tuple]:
-        fetch = _load_factory(self.transport)(self.transport_arg)
-        yield from extract_entity(fetch, partition.repo, partition.entity, self.run_id, self.pause)
+        fetch = _load_factory(self.transport)(self.transport_arg, self.token)
+        yield from extract_entity(fetch, partition.repo, partition.entity, self.run_id, self.pause, self.max_pages)
 
 
 class TrackerPagesDataSource(DataSource):

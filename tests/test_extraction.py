@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+from issueflow import jobs
 from issueflow.sources import api_pages as P
 from issueflow.session import new_workspace
 
@@ -113,9 +114,32 @@ def test_paged_source_reads_recorded_pages_like_the_recorded_table(spark, tmp_pa
         out = (spark.read.format("tracker_pages").option("repos", repo).option("entities", entity)
                .option("transport", "issueflow.sources.paged_api:recorded_transport")
                .option("transport_arg", str(tmp_path)).option("run_id", str(run)).option("pause_seconds", "0")
-               .load())
+               .option("max_pages", str(P.PAGE_CAPS[entity])).load())
+        out = paged_api.complete_listings(out)
         got |= {(r.run_id, r.entity, r.page, r.position, r.record_id, json.loads(r.record_json)["n"], r.truncated)
                 for r in out.collect()}
     expected = {(r.run_id, r.entity, r.page, r.position, r.record_id, json.loads(r.record_json)["n"], r.truncated)
                 for r in P.extracted_records(df).collect()}
     assert got == expected
+
+
+def test_live_listings_are_read_whole_and_failures_are_reported(spark, tmp_path):
+    source = tmp_path / "recorded"
+    for repo, pages in (("o__long", 101), ("o__bad", 2)):
+        folder = source / repo / "issues"
+        folder.mkdir(parents=True)
+        for page in range(1, pages + 1):
+            (folder / f"{page}.json").write_text(json.dumps([{"id": page * 1000 + i} for i in range(100)]))
+    (source / "o__bad" / "issues" / "2.status").write_text("503")
+    status = jobs.extract_live(spark, str(tmp_path / "out"), repos="o/long,o/bad", entities="issues", pause_seconds="0",
+                               transport="issueflow.sources.paged_api:recorded_transport", transport_arg=str(source))
+    found = {r.repo: (r.truncated, r.error) for r in status.collect()}
+    assert found == {"o/long": (False, None), "o/bad": (False, "HTTP status 503")}
+    assert spark.read.text(str(tmp_path / "out" / "ndjson")).count() == 10_100
+
+
+def test_a_page_requested_twice_counts_once(spark):
+    full, last = json.dumps([{"id": i} for i in range(100)]), json.dumps([{"id": 200}])
+    rows = [(1, 1, "o/r", "issues", 1, 200, full), (2, 1, "o/r", "issues", 1, 200, full), (3, 1, "o/r", "issues", 2, 200, last)]
+    pages = spark.createDataFrame(rows, "fetch_id long, run_id long, repo string, entity string, page int, status int, body string")
+    assert P.extracted_records(pages).count() == 101
