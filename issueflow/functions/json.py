@@ -71,9 +71,16 @@ def line_class(raw: Column | str, doc: Column) -> Column:
     )
 
 
+# The JSON types that hold each Spark type; instants are text.
+JSON_KINDS = {"string": "^STRING$", "timestamp": "^STRING$", "boolean": "^BOOLEAN$", "bigint": r"^(BIGINT|DECIMAL\(\d+,0\))$"}
+
+
 def json_field(doc: Column, path: str, spark_type: str) -> Column:
-    """A strictly typed value at a JSON path; missing key or JSON null gives null."""
-    return F.variant_get(doc, path, spark_type)
+    """A strictly typed value at a JSON path; missing key or JSON null gives null, another JSON type an error."""
+    kind = F.schema_of_variant(F.variant_get(doc, path, "variant"))
+    wrong = kind.isNotNull() & (kind != "VOID") & ~kind.rlike(JSON_KINDS[spark_type])
+    message = F.concat(F.lit(f"{path} should hold a {spark_type}, not a "), kind)
+    return F.when(wrong, F.raise_error(message).cast(spark_type)).otherwise(F.variant_get(doc, path, spark_type))
 
 
 def id_text(doc: Column, path: str = "$.id") -> Column:

@@ -32,9 +32,10 @@ def test_ids_offsets_and_nulls(spark):
     assert (other.user_id, other.milestone_id, other.locked) == ("9007199254740995", "7", True)
 
 
-def test_a_value_of_the_wrong_type_fails_the_job(spark):
-    # Made-up record whose comment count is text.
-    df = _silver(spark, ['{"id":1,"comments":"many"}'])
+@pytest.mark.parametrize("field", ['"comments":"many"', '"comments":2.5', '"title":42', '"locked":1', '"created_at":1700000000'])
+def test_a_value_of_the_wrong_type_fails_the_job(spark, field):
+    # Made-up records with one value of another JSON type.
+    df = _silver(spark, [f'{{"id":1,{field}}}'])
     with pytest.raises((PySparkException, Py4JJavaError)):
         df.collect()
 
