@@ -1,72 +1,24 @@
-"""Frequent items in one bounded-memory pass (Misra-Gries summaries).
-
-Each input partition is summarised by at most ``k`` counters, which undercount
-any item by at most (partition rows) / (k + 1).  Summaries are merged with a
-Spark aggregation, so the total undercount is at most N / (k + 1) for N rows,
-and no task ever holds more than ``k`` counters of raw input.
-"""
+"""Frequent items in one pass, by a sketch of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issueflow.session import ship_package
-
-SUMMARY_SCHEMA = "item string, count long, rows long"
-
-
-def _summarise(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            counts = batch["item"].value_counts(sort=False)
-            rows += int(counts.sum())
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                floor = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > floor] - floor
-        out = pd.DataFrame({"item": counters.index.astype(str), "count": counters.values.astype("int64")})
-        out["rows"] = 0
-        yield out
-        yield pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})
-
-    return summarise
-
-
-def frequent_items(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
-    """Candidate frequent values with lower-bound counts, and the total row count.
-
-    Returns ``item``, ``estimate`` (at most N/(k+1) below the true count) and
-    ``total`` (N, the number of non-null values).
-    """
-    ship_package(df.sparkSession)
-    items = df.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull())
-    summaries = items.mapInPandas(_summarise(k), SUMMARY_SCHEMA)
-    # The merged summaries (at most k items per input partition) are read twice, for
-    # the candidates and for the total; a reliable checkpoint runs the Python pass once.
-    merged = (
-        summaries.groupBy("item").agg(F.sum("count").alias("estimate"), F.sum("rows").alias("rows")).checkpoint()
-    )
-    total = merged.agg(F.sum("rows")).scalar()
-    return merged.where(F.col("item").isNotNull()).select("item", "estimate", total.alias("total"))
-
 
 def heavy_hitters(df: DataFrame, column: str, share: float, slack: float = 0.001) -> DataFrame:
-    """Values holding at least ``share`` of the rows, reported with estimated counts.
+    """Values holding at least ``share`` of the non-null rows, with estimated counts.
 
-    Every value with ``share * N`` rows or more is returned; with ``k`` chosen so
-    the undercount is below ``slack * N / 2`` no value under ``(share - slack) * N``
-    is returned, and estimates are within ``slack * N`` of the truth.
+    The sketch never counts too little, and too much by at most 3.5 rows in every
+    ``tracked``.  With that below ``slack``, every value with ``share * N`` rows is
+    returned, none with fewer than ``(share - slack) * N`` is, and estimates are
+    within ``slack * N`` of the truth.
     """
-    k = int(2 / slack) + 1
-    cand = frequent_items(df, column, k)
-    threshold = F.col("total") * F.lit(share - slack / 2)
-    return cand.where(F.col("estimate") >= threshold).select(
-        F.col("item").alias(column), (F.col("estimate") + F.floor(F.col("total") / F.lit(2 * (k + 1)))).cast(
-            "bigint").alias("estimate")
-    )
+    tracked = math.ceil(4 / slack)
+    most = math.ceil(1 / (share - slack))  # no more values than this can hold so many rows
+    found = df.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k({column}, {most}, {tracked})").alias("top"), F.count("*").alias("total"))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * F.lit(share))
+            .select(F.col("item").alias(column), F.col("count").alias("estimate")))

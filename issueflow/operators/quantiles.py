@@ -4,9 +4,11 @@
 fails when one group holds a large share of the rows.  Here a mergeable sketch
 (``percentile_approx``, computed with partial aggregation) brackets each
 group's middle ranks; rows below the bracket are only counted, and just the
-values inside the bracket, a small slice of the group, are ranked exactly.  A
-group whose bracket misses its middle ranks falls back to a full ranking, so the
-result is always exact.
+values inside the bracket, a small slice of the group, are ranked exactly.
+
+The sketch misses a rank by at most n / accuracy, and is exact while n is at most
+``accuracy``.  The bracket reaches three times that error to either side of the
+middle, so it always holds the middle ranks.
 """
 
 from __future__ import annotations
@@ -66,6 +68,7 @@ def middle_values(
     if not materialized:
         vals = vals.checkpoint()
     margin = 3.0 / accuracy
+    # Stored as well: a join of two stored tables lets adaptive execution split a group with very many values.
     stats = vals.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
@@ -76,7 +79,7 @@ def middle_values(
         F.col("_b")[1].alias("hi_b"),
         F.floor((F.col("n") - 1) / 2).alias("k1"),
         F.floor(F.col("n") / 2).alias("k2"),
-    )
+    ).checkpoint()
     tagged = _join(vals, stats, group_cols)
     below = tagged.groupBy(*group_cols).agg(F.sum(F.when(F.col("v") < F.col("lo_b"), 1).otherwise(0)).alias("below"))
     inside = (
@@ -85,16 +88,4 @@ def middle_values(
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     ranked = _join(_join(inside, below, group_cols), stats.select(*group_cols, "k1", "k2"), group_cols)
-    picked = _join(stats.select(*group_cols, "n"), _pick(ranked, group_cols), group_cols, "left")
-    good = picked.where(F.col("low").isNotNull() & F.col("high").isNotNull())
-    missed = picked.where(F.col("low").isNull() | F.col("high").isNull()).select(*group_cols, "n")
-    counted = (
-        _join(vals, missed.select(*group_cols), group_cols)
-        .groupBy(*group_cols, "v")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    full = _join(counted, stats.select(*group_cols, "k1", "k2"), group_cols).withColumn(
-        "below", F.lit(0).cast("bigint")
-    )
-    fallback = _join(missed, _pick(full, group_cols), group_cols, "left")
-    return good.unionByName(fallback)
+    return _join(stats.select(*group_cols, "n"), _pick(ranked, group_cols), group_cols)
