@@ -36,15 +36,19 @@ class VersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"
 
+    def read(self, *versions: int) -> DataFrame:
+        """The rows of the given versions together."""
+        return self.spark.read.parquet(*[self.version_path(v) for v in versions])
+
     def current(self) -> DataFrame | None:
         """The newest committed version, or None when nothing was written yet."""
         versions = self.versions()
-        return self.spark.read.parquet(self.version_path(versions[-1])) if versions else None
+        return self.read(versions[-1]) if versions else None
 
     def latest_before(self, version: int) -> DataFrame | None:
         """The newest committed version strictly below ``version``, or None."""
         earlier = [v for v in self.versions() if v < version]
-        return self.spark.read.parquet(self.version_path(earlier[-1])) if earlier else None
+        return self.read(earlier[-1]) if earlier else None
 
     def write_version(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as a given version (replacing a partial earlier attempt) and read it back."""
