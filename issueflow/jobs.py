@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from issueflow.functions import ntz_literal, repo_of_url
 from issueflow.operators.calendar import dim_dates as calendar_dim
 from issueflow.operators.heavy_hitters import heavy_hitters
+from issueflow.operators.merge import MergedTable, rows_after_mark
 from issueflow.operators.versions import VersionedTable
 from issueflow.plans import bronze as B
 from issueflow.plans import enrich as E
@@ -305,48 +306,61 @@ def _before(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return raw.where(F.col("ingestion_timestamp") < ntz_literal(cutoff))
 
 
+def _early_issues(wh: Warehouse, cutoff: dt.datetime) -> DataFrame:
+    return S.silver_issues(B.classify_lines(_before(wh.raw("issues"), cutoff), "issues"))
+
+
 def fact_issues_incremental(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = INCREMENTAL_CUTOFF):
     """Issue facts after upserting rows loaded past the mark of a table built before ``cutoff``."""
     wh = Warehouse(spark, tables_dir)
-    table = VersionedTable(wh.spark, new_workspace(wh.spark, "fact_issues"))
-    target = table.write(G.fact_issues(S.silver_issues(B.classify_lines(_before(wh.raw("issues"), cutoff), "issues"))))
-    return table.write(I.merge_issue_facts(target, wh.raw("issues")))
+    table = MergedTable(wh.spark, new_workspace(wh.spark, "fact_issues"), "issue_id")
+    table.merge(G.fact_issues(_early_issues(wh, cutoff)))
+    return I.merge_issue_facts(table, wh.raw("issues"))
 
 
 def fact_merge_new_columns(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = INCREMENTAL_CUTOFF):
     """Issue upsert whose delta carries ``reactions_total``, a column the target lacks."""
     wh = Warehouse(spark, tables_dir)
-    table = VersionedTable(wh.spark, new_workspace(wh.spark, "fact_issues_growing"))
-    target = table.write(G.fact_issues(S.silver_issues(B.classify_lines(_before(wh.raw("issues"), cutoff), "issues"))))
-    return table.write(I.merge_issue_facts(target, wh.raw("issues"), with_reactions=True))
+    table = MergedTable(wh.spark, new_workspace(wh.spark, "fact_issues_growing"), "issue_id")
+    table.merge(G.fact_issues(_early_issues(wh, cutoff)))
+    return I.merge_issue_facts(table, wh.raw("issues"), with_reactions=True)
 
 
 def fact_comments_incremental(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = INCREMENTAL_CUTOFF):
     """Comment facts after upserting comments loaded past the mark of a table built before ``cutoff``."""
     wh = Warehouse(spark, tables_dir)
-    table = VersionedTable(wh.spark, new_workspace(wh.spark, "fact_comments"))
-    early_issues = S.silver_issues(B.classify_lines(_before(wh.raw("issues"), cutoff), "issues"))
+    table = MergedTable(wh.spark, new_workspace(wh.spark, "fact_comments"), "comment_id")
     early_comments = S.silver_comments(B.classify_lines(_before(wh.raw("comments"), cutoff), "comments"))
-    target = table.write(G.fact_comments(early_comments, early_issues))
-    return table.write(I.merge_comment_facts(target, wh.raw("comments"), wh.silver_issues()))
+    table.merge(G.fact_comments(early_comments, _early_issues(wh, cutoff)))
+    return I.merge_comment_facts(table, wh.raw("comments"), wh.silver_issues())
 
 
 def replay_daily_loads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Comment facts as left by merging the landed loads day by day.
 
-    Two resumable steps under ``root``: the issue facts after every load day
-    (stored as validity intervals), then the comment facts, each comment's
-    current version resolved against the issues known on the day it was loaded.
-    A step already committed under ``root`` is not run again.
+    Two steps under ``root``: the issue facts after every load day, stored as
+    changes, then the comment facts, each comment resolved against the issues known
+    on the day its version was loaded.  Both steps store up to which load they
+    got.  Given the same ``root`` again, they take up only what was loaded since.
     """
     wh = Warehouse(spark, tables_dir)
     root = root or new_workspace(wh.spark, "replay")
-    history = VersionedTable(wh.spark, f"{root}/issue_fact_history")
-    facts = VersionedTable(wh.spark, f"{root}/fact_comments")
-    if not history.versions():
-        history.write_version(I.issue_fact_history(wh.lines("issues")), 1)
-    if not facts.versions():
-        facts.write_version(I.replay_comment_facts(wh.lines("comments"), history.current()), 1)
+    changes = VersionedTable(wh.spark, f"{root}/issue_changes")
+    facts = MergedTable(wh.spark, f"{root}/fact_comments", "comment_id")
+    # Versions are numbered by the time of their newest load, in microseconds.
+    start, unit = dt.datetime(1970, 1, 1), dt.timedelta(microseconds=1)
+    loads = wh.raw("issues").select("ingestion_timestamp").union(wh.raw("comments").select("ingestion_timestamp"))
+    newest = ((loads.agg(F.max("ingestion_timestamp")).first()[0] or start) - start) // unit
+
+    def new_lines(entity: str, done: list[int]) -> DataFrame:
+        raw = wh.raw(entity)
+        return B.classify_lines(rows_after_mark(raw, ntz_literal(start + done[-1] * unit)) if done else raw, entity)
+
+    if newest not in changes.versions():
+        changes.write_version(I.issue_changes(new_lines("issues", changes.versions())), newest)
+    if newest not in facts.versions():
+        history = I.issue_history(changes.read(*changes.versions()))
+        facts.merge(I.replay_comment_facts(new_lines("comments", facts.versions()), history), newest)
     return facts.current()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from issueflow.functions import date_key, json_field, ntz_literal
 from issueflow.operators.dedupe import latest_per_key, record_key
-from issueflow.operators.merge import assert_unique_key, high_water_mark, merge_upsert, rows_after_mark
+from issueflow.operators.merge import MergedTable, high_water_mark, merge_upsert, rows_after_mark
 from issueflow.plans import gold as G
 from issueflow.plans import silver as S
 from issueflow.plans.bronze import classify_lines, valid_records
@@ -28,23 +28,19 @@ def issue_delta(raw_issues: DataFrame, mark: Column, with_reactions: bool = Fals
     return G.fact_issues(silver)
 
 
-def merge_issue_facts(target: DataFrame, raw_issues: DataFrame, with_reactions: bool = False) -> DataFrame:
-    """Upsert issues loaded after the target's high-water mark into the target.
+def merge_issue_facts(table: MergedTable, raw_issues: DataFrame, with_reactions: bool = False) -> DataFrame:
+    """Upsert issues loaded after the table's high-water mark.
 
-    A delta that repeats an issue id is rejected.  With ``with_reactions`` the
-    delta carries ``reactions_total``, which is appended to the target schema.
+    With ``with_reactions`` the delta carries ``reactions_total``, which is
+    appended to the table's columns.
     """
-    delta = issue_delta(raw_issues, high_water_mark(target), with_reactions)
-    assert_unique_key(delta, "issue_id")
-    return merge_upsert(target, delta, "issue_id")
+    return table.merge(issue_delta(raw_issues, high_water_mark(table.current()), with_reactions))
 
 
-def merge_comment_facts(target: DataFrame, raw_comments: DataFrame, silver_issues: DataFrame) -> DataFrame:
-    """Upsert comments loaded after the target's mark, resolving issue ids against ``silver_issues``."""
-    lines = classify_lines(rows_after_mark(raw_comments, high_water_mark(target)), "comments")
-    delta = G.fact_comments(S.silver_comments(lines), silver_issues)
-    assert_unique_key(delta, "comment_id")
-    return merge_upsert(target, delta, "comment_id")
+def merge_comment_facts(table: MergedTable, raw_comments: DataFrame, silver_issues: DataFrame) -> DataFrame:
+    """Upsert comments loaded after the table's mark, resolving issue ids against ``silver_issues``."""
+    lines = classify_lines(rows_after_mark(raw_comments, high_water_mark(table.current())), "comments")
+    return table.merge(G.fact_comments(S.silver_comments(lines), silver_issues))
 
 
 def issue_day_versions(issue_lines: DataFrame) -> DataFrame:
@@ -67,6 +63,35 @@ def issue_day_versions(issue_lines: DataFrame) -> DataFrame:
     return picked.drop("_updated_at")
 
 
+def issue_changes(issue_lines: DataFrame) -> DataFrame:
+    """The issue facts that each load day brought or changed.
+
+    Daily re-extraction of unchanged issues adds no rows.  Changes of separate
+    spans of days can be stored apart and put together by ``issue_history``.
+    """
+    days = issue_day_versions(issue_lines).withColumn("_line_key", record_key("record_id"))
+    w = Window.partitionBy("record_id", "_line_key").orderBy("load_date")
+    changed = days.withColumn("_prev", F.lag("raw_json").over(w)).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("raw_json"))
+    )
+    doc = F.parse_json(F.col("raw_json"))
+    pull_request = F.variant_get(doc, "$.pull_request", "variant")
+    return G.fact_issues(changed.select(
+        "record_id", "_line_key", F.xxhash64("raw_json").alias("_line_hash"), *S.typed_columns(doc, S.ISSUE_FIELDS), *S.LINEAGE,
+        F.col("load_date").alias("valid_from"),
+        (pull_request.isNotNull() & ~F.coalesce(F.is_variant_null(pull_request), F.lit(False))).alias("is_pull_request"),
+    ))
+
+
+def issue_history(changes: DataFrame) -> DataFrame:
+    """Validity intervals of the versions in ``issue_changes`` (see ``issue_fact_history``)."""
+    w = Window.partitionBy("record_id", "_line_key").orderBy("valid_from", "ingestion_timestamp")
+    kept = changes.withColumn("_prev", F.lag("_line_hash").over(w)).where("_prev IS NULL OR _prev <> _line_hash")
+    return (kept.withColumn("valid_until", F.lead("valid_from").over(w))
+            .where("valid_until IS NULL OR valid_until > valid_from")
+            .select(*G.FACT_ISSUE_COLUMNS, "valid_from", "valid_until", "is_pull_request"))
+
+
 def issue_fact_history(issue_lines: DataFrame) -> DataFrame:
     """The issue fact table after every load day, as validity intervals of distinct versions.
 
@@ -74,29 +99,9 @@ def issue_fact_history(issue_lines: DataFrame) -> DataFrame:
     changed: ``valid_from`` is that day and ``valid_until`` the day a different
     record replaced it (null while current); lineage columns are those of the load
     that first brought the version.  The facts after day ``d`` are the rows with
-    ``valid_from <= d < valid_until``.  Daily re-extraction of unchanged issues
-    adds no rows, so the history grows with changes, not with issues times days.
+    ``valid_from <= d < valid_until``.
     """
-    days = issue_day_versions(issue_lines)
-    key = [F.col("record_id"), record_key("record_id")]
-    w = Window.partitionBy(*key).orderBy("load_date")
-    changed = days.withColumn("_prev", F.lag("raw_json").over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("raw_json"))
-    )
-    doc = F.parse_json(F.col("raw_json"))
-    typed = changed.select(
-        "record_id", "raw_json", "load_date", *S.typed_columns(doc, S.ISSUE_FIELDS), *S.LINEAGE,
-        F.variant_get(doc, "$.pull_request", "variant").alias("_pr"),
-    )
-    history = typed.select(
-        "*",
-        F.col("load_date").alias("valid_from"),
-        F.lead("load_date").over(w).alias("valid_until"),
-        (F.col("_pr").isNotNull() & ~F.coalesce(F.is_variant_null(F.col("_pr")), F.lit(False))).alias(
-            "is_pull_request"
-        ),
-    )
-    return G.fact_issues(history.drop("record_id", "raw_json", "load_date", "_pr"))
+    return issue_history(issue_changes(issue_lines))
 
 
 def url_intervals(history: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from issueflow import jobs
 from issueflow.jobs import Warehouse
-from issueflow.operators.merge import DuplicateKeyError, assert_unique_key, merge_upsert
+from issueflow.operators.merge import DuplicateKeyError, MergedTable, assert_unique_key, merge_upsert
 from issueflow.operators.versions import VersionedTable
 from issueflow.plans import incremental as I
 from issueflow.plans.bronze import classify_lines
@@ -28,9 +28,9 @@ def test_incremental_issue_facts_equal_a_full_load(spark, folder):
 
 def test_merging_an_empty_delta_changes_nothing(spark, sf001):
     wh = Warehouse(spark, sf001)
-    table = VersionedTable(spark, new_workspace(spark, "test_empty_delta"))
-    target = table.write(wh.fact_issues())
-    again = I.merge_issue_facts(target, wh.raw("issues"))
+    table = MergedTable(spark, new_workspace(spark, "test_empty_delta"), "issue_id")
+    target = table.merge(wh.fact_issues())
+    again = I.merge_issue_facts(table, wh.raw("issues"))
     assert_same_rows(again.collect(), target.collect())
 
 
@@ -129,13 +129,38 @@ def test_backlog_as_of_each_load_matches_rebuilding_per_day(spark, odd):
         assert row.pull_requests == facts.where("is_pull_request").count()
 
 
-def test_replay_job_resumes_from_its_stored_steps(spark, sf0001):
+def test_replay_job_takes_up_only_new_loads(spark):
+    issues, comments = _three_day_feed(spark)
+    tables = new_workspace(spark, "test_replay_tables")
+    roots = {days: f"{tables}/{days}" for days in (2, 3)}
+    for days, folder in roots.items():
+        landed = F.col("ingestion_timestamp") < F.lit(dt.datetime(2024, 3, days + 1)).cast("timestamp_ntz")
+        issues.where(landed).write.parquet(f"{folder}/raw_issues.parquet")
+        comments.where(landed).write.parquet(f"{folder}/raw_comments.parquet")
     root = new_workspace(spark, "test_replay_job")
-    first = jobs.replay_daily_loads(spark, sf0001, root=root)
-    again = jobs.replay_daily_loads(spark, sf0001, root=root)
-    assert_same_rows(again.collect(), first.collect())
-    history = VersionedTable(spark, f"{root}/issue_fact_history").current()
-    assert history.where("valid_until is null").count() == jobs.fact_issues_full_load(spark, sf0001).count()
+    jobs.replay_daily_loads(spark, roots[2], root=root)
+    continued = jobs.replay_daily_loads(spark, roots[3], root=root)
+    assert_same_rows(continued.collect(), jobs.replay_daily_loads(spark, roots[3]).collect())
+    changes = VersionedTable(spark, f"{root}/issue_changes")
+    assert [changes.read(v).count() for v in changes.versions()] == [2, 1]
+    facts = MergedTable(spark, f"{root}/fact_comments", "comment_id")
+    assert [facts.whole.current().count(), facts.deltas.current().count()] == [3, 1]
+    history = I.issue_history(changes.read(*changes.versions()))
+    assert_same_rows(history.collect(), I.issue_fact_history(classify_lines(issues, "issues")).collect())
+    jobs.replay_daily_loads(spark, roots[3], root=root)
+    assert len(facts.versions()) == 2
+
+
+def test_merged_table_is_written_in_full_now_and_then(spark, monkeypatch):
+    monkeypatch.setattr(MergedTable, "COMPACT_EVERY", 2)
+    table = MergedTable(spark, new_workspace(spark, "test_merged"), "k")
+    for rows in ([("1", "a"), ("2", "a")], [("2", "b"), (None, "b")], [("3", "c")], [("1", "d")]):
+        merged = table.merge(spark.createDataFrame(rows, "k string, v string"))
+    assert (table.whole.versions(), table.deltas.versions()) == ([1, 3], [2, 3, 4])
+    assert sorted(map(tuple, merged.collect()), key=repr) == [("1", "d"), ("2", "b"), ("3", "c"), (None, "b")]
+    with pytest.raises(DuplicateKeyError):
+        table.merge(spark.createDataFrame([("1", "x"), ("1", "y")], "k string, v string"))
+    assert table.versions() == [1, 2, 3, 4]
 
 
 def test_orphan_repair_lists_comments_a_rebuild_would_link(spark, sf001):
