@@ -417,8 +417,9 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failure counts of all 35 declared checks."""
-    return Q.quality_report(_checked_tables(Warehouse(spark, tables_dir)))
+    """Failure counts of all 35 declared checks; what breaks them is stored in the shared folder."""
+    found = Q.violations(_checked_tables(Warehouse(spark, tables_dir)))
+    return Q.quality_report(write_tables(spark, found, new_workspace(spark, "violations")))
 
 
 # Reports ------------------------------------------------------------------------------------------

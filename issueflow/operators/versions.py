@@ -21,17 +21,16 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def folders(self) -> list[str]:
+        """Names of the folders directly below the root."""
+        path, fs = self._fs()
+        return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
     def versions(self) -> list[int]:
         """Committed versions in ascending order."""
         path, fs = self._fs()
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
+        named = [name for name in self.folders() if name.startswith("v=")]
+        return sorted(int(name[2:]) for name in named if fs.exists(path.suffix(f"/{name}/_SUCCESS")))
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"

@@ -2,8 +2,9 @@
 
 Every step writes its tables as new versions under a warehouse root and records
 its completion for the run, so a stopped run resumes from the first unfinished
-step, and a rerun with no new input rebuilds the same tables.  A failing check
-stops the steps after the quality report unless the gate is switched off.
+step, and a run that finds no new lines leaves the tables of the last one as they
+are.  A failing check stops the steps after the quality report unless the gate is
+switched off.
 """
 
 from __future__ import annotations
@@ -15,16 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueflow.operators.calendar import dim_dates
-from issueflow.operators.merge import high_water_mark, rows_after_mark
+from issueflow.operators.merge import MergedTable
 from issueflow.operators.versions import VersionedTable
 from issueflow.plans import enrich as E
 from issueflow.plans import gold as G
+from issueflow.plans import incremental as I
 from issueflow.plans import marts as M
 from issueflow.plans import quality_checks as Q
 from issueflow.plans import silver as S
 from issueflow.plans.bronze import LINE_VALID
 from issueflow.streaming.loads import BRONZE_OUTPUT, REJECT_OUTPUT, load_new_files, read_bronze, read_loaded
 
+# Tables that grow by merges, and their keys; all others are rebuilt.
+FACT_KEYS = {"fact_issues_full_load": "issue_id", "fact_comments_full_load": "comment_id"}
+
 
 class DailyBatch:
     """One warehouse root holding bronze, versioned tables, the grade log and run markers."""
@@ -41,26 +46,37 @@ class DailyBatch:
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/tables/{name}")
 
-    def _marker(self, step: str) -> str:
-        return f"{self.root}/runs/{self.run_id}/{step}"
+    def fact_table(self, name: str) -> MergedTable:
+        return MergedTable(self.spark, f"{self.root}/tables/{name}", FACT_KEYS[name])
 
-    def _done(self, step: str) -> bool:
-        return VersionedTable(self.spark, self._marker(step)).versions() != []
+    def _marker(self, step: str, run_id: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/runs/{step}/{run_id or self.run_id}")
 
     def _mark(self, step: str, counts: Mapping[str, int]) -> None:
         rows = [(k, int(v)) for k, v in counts.items()]
         marker = self.spark.createDataFrame(rows, "table_name string, row_count bigint")
-        VersionedTable(self.spark, self._marker(step)).write_version(marker.coalesce(1), 1)
-
-    def _recorded(self, step: str) -> dict[str, int]:
-        marker = VersionedTable(self.spark, self._marker(step)).current()
-        return {r["table_name"]: r["row_count"] for r in marker.collect()}
-
-    def step(self, name: str, work: Callable[[], Mapping[str, int]]) -> None:
-        """Run a step unless this run already completed it, and keep its row counts."""
-        counts = self._recorded(name) if self._done(name) else None
+        self._marker(step).write_version(marker.coalesce(1), 1)
+
+    def _recorded(self, step: str, run_id: str | None = None) -> dict[str, int] | None:
+        """The row counts of a completed step, or None."""
+        marker = self._marker(step, run_id).current()
+        return None if marker is None else {r["table_name"]: r["row_count"] for r in marker.collect()}
+
+    def _without_new_lines(self, step: str) -> dict[str, int] | None:
+        """The counts of the last run's step, if no line has been loaded since; loaded lines are only ever added."""
+        earlier = [run for run in VersionedTable(self.spark, f"{self.root}/runs/load").folders() if run != self.run_id]
+        if not earlier or self._recorded("load", max(earlier)) != self._recorded("load"):
+            return None
+        return self._recorded(step, max(earlier))
+
+    def step(self, name: str, work: Callable[[], Mapping[str, int]], from_lines: bool = False) -> None:
+        """Run a step unless this run already completed it, and keep its row counts.
+
+        A step that works ``from_lines`` alone is not run again before new ones arrive.
+        """
+        counts = self._recorded(name)
         if counts is None:
-            counts = work()
+            counts = from_lines and self._without_new_lines(name) or work()
             self._mark(name, counts)
         self.counts.update(counts)
 
@@ -77,6 +93,8 @@ class DailyBatch:
             return dict(counts)
 
     def current(self, name: str) -> DataFrame | None:
+        if name in FACT_KEYS:
+            return self.fact_table(name).current()
         return self.table(name).current()
 
     # steps ------------------------------------------------------------------------------------
@@ -112,31 +130,22 @@ class DailyBatch:
             "dim_dates": dim_dates(self.spark),
         }
         counts.update(self.publish_all(dims))
+        counts.pop("dim_dates")  # the calendar doesn't depend on the data
         return counts
 
     def upsert_facts(self) -> dict[str, int]:
-        from issueflow.operators.merge import assert_unique_key, merge_upsert
-
+        """Full tables at first, later only the lines loaded since."""
         silver_issues = self.current("silver_issues")
-        issues = self.current("fact_issues_full_load")
-        if issues is None:
-            new_issues = G.fact_issues(silver_issues)
+        issues, comments = (self.fact_table(name) for name in FACT_KEYS)
+        if issues.versions():
+            I.merge_issue_facts(issues, self.lines("issues"))
         else:
-            delta = G.fact_issues(S.silver_issues(rows_after_mark(self.lines("issues"), high_water_mark(issues))))
-            assert_unique_key(delta, "issue_id")
-            new_issues = merge_upsert(issues, delta, "issue_id")
-        comments = self.current("fact_comments_full_load")
-        if comments is None:
-            new_comments = G.fact_comments(self.current("silver_comments"), silver_issues)
+            issues.merge(G.fact_issues(silver_issues))
+        if comments.versions():
+            I.merge_comment_facts(comments, self.lines("comments"), silver_issues)
         else:
-            lines = rows_after_mark(self.lines("comments"), high_water_mark(comments))
-            delta = G.fact_comments(S.silver_comments(lines), silver_issues)
-            assert_unique_key(delta, "comment_id")
-            new_comments = merge_upsert(comments, delta, "comment_id")
-        return {
-            "fact_issues_full_load": self.publish("fact_issues_full_load", new_issues),
-            "fact_comments_full_load": self.publish("fact_comments_full_load", new_comments),
-        }
+            comments.merge(G.fact_comments(self.current("silver_comments"), silver_issues))
+        return {name: self.current(name).count() for name in FACT_KEYS}
 
     def rebuild_marts(self) -> dict[str, int]:
         facts = self.current("fact_issues_full_load")
@@ -149,13 +158,10 @@ class DailyBatch:
 
     def check(self) -> dict[str, int]:
         tables = {name: self.current(name) for name in Q.CHECKED_TABLES}
-        n = self.publish("quality_report", Q.quality_report(tables))
-        for name, df in (
-            ("check_unique_keys", Q.unique_key_violations(tables)),
-            ("check_relationships", Q.relationship_violations(tables)),
-        ):
-            self.table(name).write(df)
-        return {"quality_report": n}
+        found = {f"violations_{kind}": rows for kind, rows in Q.violations(tables).items()}
+        self.publish_all(found)
+        kept = {name.removeprefix("violations_"): self.current(name) for name in found}
+        return {"quality_report": self.publish("quality_report", Q.quality_report(kept))}
 
     def failed_checks(self) -> list[str]:
         report = self.current("quality_report").where(~F.col("passed"))
@@ -186,10 +192,10 @@ def run_daily_batch(
     """Run the daily steps in order and return one row per published table with its row count."""
     batch = DailyBatch(spark, root, run_time)
     batch.step("load", lambda: batch.load(streams))
-    batch.step("dimensions", batch.rebuild_dimensions)
-    batch.step("facts", batch.upsert_facts)
-    batch.step("marts", batch.rebuild_marts)
-    batch.step("quality", batch.check)
+    batch.step("dimensions", batch.rebuild_dimensions, from_lines=True)
+    batch.step("facts", batch.upsert_facts, from_lines=True)
+    batch.step("marts", batch.rebuild_marts, from_lines=True)
+    batch.step("quality", batch.check, from_lines=True)
     failed = batch.failed_checks()
     if failed and gate:
         raise Q.QualityGateError(f"{len(failed)} checks failed: {failed[:5]}")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issueflow.operators.quality import check_relationship, check_unique
+from issueflow.operators.quality import check_not_null, check_relationship, check_unique
 from issueflow.plans import gold as _gold
 from issueflow.plans import silver as _silver
 
@@ -94,44 +94,41 @@ def relationship_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def key_check_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Unique and not-null failures of every declared key, one aggregation per key column.
-
-    Grouping by the key gives both answers at once: the null group's size is the
-    not-null failure count, and groups of a non-null value with more than one row
-    are the unique failures.
-    """
-    frames = []
-    for t, c in KEY_COLUMNS:
-        groups = tables[t].groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        frames.append(
-            groups.agg(
-                F.count(F.when(F.col("value").isNotNull() & (F.col("n") > 1), 1)).alias("unique"),
-                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
-            ).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "unique", "not_null")
-        )
-    return _union(frames)
-
-
-def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per declared check (35) with its failure count and whether it passed."""
-    keys = key_check_failures(tables)
-    rel = relationship_violations(tables).groupBy("table_name", "column_name").agg(
-        F.sum("rows").alias("failures")
+def null_key_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows without a key, as JSON, for every declared key column."""
+    return _union(
+        [
+            check_not_null(tables[t], c).select(
+                F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.to_json(F.struct("*")).alias("row")
+            )
+            for t, c in KEY_COLUMNS
+        ]
     )
-    spark = next(iter(tables.values())).sparkSession
+
+
+def violations(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """What breaks each kind of check, for inspection: repeated values, rows without a key, values without a parent."""
+    return {
+        "unique": unique_key_violations(tables),
+        "not_null": null_key_rows(tables),
+        "relationships": relationship_violations(tables),
+    }
+
+
+def quality_report(found: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per declared check (35) with its failure count and whether it passed, from stored ``violations``."""
+    failures = _union([
+        rows.groupBy("table_name", "column_name", F.lit(kind).alias("check")).agg(
+            (F.sum("rows") if kind == "relationships" else F.count("*")).alias("failures"))
+        for kind, rows in found.items()
+    ])
+    spark = failures.sparkSession
     declared = spark.createDataFrame(
         [(t, c, "unique", None) for t, c in KEY_COLUMNS]
         + [(t, c, "not_null", None) for t, c in KEY_COLUMNS]
         + [(ct, cc, "relationships", f"{pt}.{pc}") for ct, cc, pt, pc in RELATIONSHIPS],
         "table_name string, column_name string, check string, parent string",
     )
-    failures = (
-        keys.select("table_name", "column_name", F.lit("unique").alias("check"), F.col("unique").alias("failures"))
-        .unionByName(keys.select("table_name", "column_name", F.lit("not_null").alias("check"),
-                                 F.col("not_null").alias("failures")))
-        .unionByName(rel.withColumn("check", F.lit("relationships")))
-    )
     report = declared.join(failures, ["table_name", "column_name", "check"], "left")
     return report.select(
         "table_name",

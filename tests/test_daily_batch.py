@@ -5,10 +5,17 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from issueflow import jobs
+from issueflow.jobs import Warehouse
+from issueflow.operators.versions import VersionedTable
+from issueflow.plans.batch import DailyBatch, run_daily_batch
 from issueflow.plans.quality_checks import QualityGateError
 from issueflow.session import new_workspace
+from issueflow.sources.raw import RAW_LINE_SCHEMA
+from tests.conftest import assert_same_rows
+from tests.fixtures import FIRST_LOAD, both_loads, first_load
 
 
 def test_daily_batch_counts_match_the_queries_and_a_rerun_changes_nothing(spark, sf0001):
@@ -23,17 +30,35 @@ def test_daily_batch_counts_match_the_queries_and_a_rerun_changes_nothing(spark,
         "enrich_issue_severity"]
     resumed = {r.table_name: r.row_count for r in jobs.run_daily_batch(spark, sf0001, root=root).collect()}
     assert resumed == first
+    written = {name: VersionedTable(spark, f"{root}/tables/{name}").versions() for name in ("silver_issues", "mart_backlog_daily")}
+    assert "dim_dates" not in first
     later = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
     rerun = {r.table_name: r.row_count for r in
              jobs.run_daily_batch(spark, sf0001, root=root, run_time=later).collect()}
     assert rerun["enrich_issue_severity"] == 0
-    assert {k: v for k, v in rerun.items() if k not in ("enrich_issue_severity", "load_bronze_tables",
-                                                      "quarantine_malformed_lines")} == {
-        k: v for k, v in first.items() if k not in ("enrich_issue_severity", "load_bronze_tables",
-                                                 "quarantine_malformed_lines")}
+    only_grades = {"enrich_issue_severity": 0}
+    assert rerun == first | only_grades
+    assert written == {name: VersionedTable(spark, f"{root}/tables/{name}").versions() for name in written}
 
 
 def test_quality_gate_stops_grading(spark, sf0001):
     root = new_workspace(spark, "test_gate")
     with pytest.raises(QualityGateError):
         jobs.run_daily_batch(spark, sf0001, root=root, gate=True)
+
+
+def test_new_lines_are_merged_into_the_facts(spark):
+    root = new_workspace(spark, "test_batch_growth")
+    first, both = first_load(spark), both_loads(spark)
+    second = both["issues"].where(F.col("ingestion_timestamp") > F.lit(FIRST_LOAD).cast("timestamp_ntz"))
+    published = []
+    for day, loads in enumerate((first, {"issues": second}), start=1):
+        for entity, rows in loads.items():
+            rows.coalesce(1).write.mode("append").parquet(f"{root}/landed/{entity}")
+        streams = {e: spark.readStream.schema(RAW_LINE_SCHEMA).parquet(f"{root}/landed/{e}") for e in first}
+        run_time = dt.datetime(2024, 2, day, 12, tzinfo=dt.timezone.utc)
+        published.append({r.table_name: r.row_count for r in run_daily_batch(
+            spark, streams, f"{root}/warehouse", run_time, None, None, gate=False, grading=False).collect()})
+    assert [p["fact_issues_full_load"] for p in published] == [3, 4]
+    facts = DailyBatch(spark, f"{root}/warehouse", run_time).current("fact_issues_full_load")
+    assert_same_rows(facts.collect(), Warehouse(spark, "unused", raws=both).fact_issues().collect())

@@ -22,7 +22,7 @@ def test_single_checks(spark):
 def test_planted_defects_fail_their_checks(spark):
     wh = Warehouse(spark, "unused", raws=both_loads(spark))
     tables = wh.published(Q.CHECKED_TABLES, new_workspace(spark, "test_planted"))
-    assert Q.quality_report(tables).where("not passed").count() == 0
+    assert Q.quality_report(Q.violations(tables)).where("not passed").count() == 0
     planted = dict(tables)
     users = tables["dim_users"]
     planted["dim_users"] = users.unionByName(users.where("user_id = '1'"))
@@ -32,7 +32,7 @@ def test_planted_defects_fail_their_checks(spark):
     )
     planted["dim_milestones"] = tables["dim_milestones"].withColumn("due_date_key", F.lit(20991231))
     report = {(r.table_name, r.column_name, r.check): r.failures
-              for r in Q.quality_report(planted).where("not passed").collect()}
+              for r in Q.quality_report(Q.violations(planted)).where("not passed").collect()}
     assert report == {
         ("dim_users", "user_id", "unique"): 1,
         ("fact_issues_full_load", "issue_id", "not_null"): 1,
@@ -41,3 +41,4 @@ def test_planted_defects_fail_their_checks(spark):
     }
     violations = {(r.table_name, r.column_name, r.value) for r in Q.relationship_violations(planted).collect()}
     assert ("dim_milestones", "due_date_key", "20991231") in violations
+    assert [(r.table_name, '"user_id":"77"' in r.row) for r in Q.null_key_rows(planted).collect()] == [("fact_issues_full_load", True)]
