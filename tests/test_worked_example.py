@@ -25,11 +25,11 @@ def test_first_load_counts(first):
 
 def test_only_the_unknown_label_fails_a_check(first):
     tables = first.published(Q.CHECKED_TABLES, new_workspace(first.spark, "test_checks"))
-    report = Q.quality_report(tables).where("not passed").collect()
+    report = Q.quality_report(Q.violations(tables)).where("not passed").collect()
     assert [(r["table_name"], r["column_name"], r["check"], r["failures"]) for r in report] == [
         ("dim_issue_labels", "label_id", "relationships", 1)
     ]
-    assert Q.quality_report(tables).count() == 35
+    assert Q.quality_report(Q.violations(tables)).count() == 35
 
 
 def test_backlog(first):
@@ -68,7 +68,7 @@ def test_second_load(spark):
     backlog = {r.date_key: r for r in M.mart_backlog_daily(spark, wh.fact_issues()).collect()}
     assert (backlog[20240106].issues_created, backlog[20240106].issues_closed, backlog[20240106].backlog) == (1, 1, 1)
     tables = wh.published(Q.CHECKED_TABLES, new_workspace(spark, "test_checks2"))
-    assert Q.quality_report(tables).where("not passed").count() == 0
+    assert Q.quality_report(Q.violations(tables)).where("not passed").count() == 0
 
 
 def test_literal_versions_repeat_the_reissued_issue(spark):
