@@ -82,7 +82,7 @@ def _norm(value):
         return ("bool", value)
     if isinstance(value, (int, float)):
         f = float(value)
-        return ("num", None if math.isnan(f) else round(f, 6))
+        return ("num", None if math.isnan(f) else round(f, 9))
     if value is None:
         return ("null", None)
     text = str(value)
@@ -100,13 +100,9 @@ def normalised(rows) -> list[tuple]:
 
 
 def assert_same_rows(spark_rows, duck_rows) -> None:
-    """Equal as multisets of rows, numbers compared to 6 decimals."""
+    """Equal as multisets of rows, numbers compared to 9 decimals."""
     a, b = normalised(spark_rows), normalised(duck_rows)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     for x, y in zip(a, b):
         assert len(x) == len(y), f"column counts differ: {x} vs {y}"
-        for u, v in zip(x, y):
-            if u[0] == "num" and v[0] == "num" and u[1] is not None and v[1] is not None:
-                assert abs(u[1] - v[1]) <= 1.5e-6, f"{x}\n!=\n{y}"
-            else:
-                assert u == v, f"{x}\n!=\n{y}"
+        assert x == y
