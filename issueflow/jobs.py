@@ -690,16 +690,17 @@ def extract_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_live(spark: SparkSession, root: str, **options: str) -> DataFrame:
-    """Read listings from the tracker's API and land each complete one as NDJSON under ``root``/ndjson.
+    """Read listings from the tracker's API and land each complete one as NDJSON under ``root``.
 
     ``options`` are those of the ``tracker_pages`` source.  Returns one row per
     listing with anything to tell: its records, whether it was cut, and its error.
     Failed listings land nothing.
     """
     paged_api.register(spark)
-    spark.read.format("tracker_pages").options(**options).load().write.parquet(f"{root}/pages")
-    pages = spark.read.parquet(f"{root}/pages")
-    P.land_records(paged_api.complete_listings(pages), f"{root}/ndjson")
+    stored = f"{new_workspace(spark, 'pages')}/table"
+    spark.read.format("tracker_pages").options(**options).load().write.parquet(stored)
+    pages = spark.read.parquet(stored)
+    P.land_records(paged_api.complete_listings(pages), root)
     return pages.groupBy("run_id", "repo", "entity").agg(
         F.count("record_json").alias("records"), F.bool_or("truncated").alias("truncated"), F.max("error").alias("error"))
 
@@ -798,3 +799,19 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, root: str | None = Non
     streams = {e: stream_raw(wh.spark, tables_dir, e) for e in ENTITIES}
     return run(wh.spark, streams, root, run_time, wh.table("severity_log"), wh.table("model_replies"),
                gate=gate, grading=grading)
+
+
+def run_landed_batch(spark: SparkSession, landed: str, root: str, run_time: dt.datetime, severity_log: DataFrame | None = None,
+                     model_replies: DataFrame | None = None, gate: bool = True) -> DataFrame:
+    """The daily entry point over files that ``extract_live`` landed; grades issues if given ``model_replies``.
+
+    An entity of which nothing has landed yet counts as empty.  ``root`` keeps the published tables.
+    """
+    from issueflow.plans.batch import run_daily_batch as run
+    from issueflow.sources.landing import stream_landed_files
+    from issueflow.sources.raw import stream_glob
+
+    use_pipeline_settings(spark)
+    shared_root(spark)
+    streams = {e: stream_landed_files(spark, landed, stream_glob(f"entity={e}")) for e in ENTITIES}
+    return run(spark, streams, root, run_time, severity_log, model_replies, gate=gate, grading=model_replies is not None)

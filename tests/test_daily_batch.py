@@ -15,7 +15,7 @@ from issueflow.plans.quality_checks import QualityGateError
 from issueflow.session import new_workspace
 from issueflow.sources.raw import RAW_LINE_SCHEMA
 from tests.conftest import assert_same_rows
-from tests.fixtures import FIRST_LOAD, both_loads, first_load
+from tests.fixtures import COMMENTS_1, FIRST_LOAD, ISSUES_1, LABELS_1, MILESTONES_1, both_loads, first_load
 
 
 def test_daily_batch_counts_match_the_queries_and_a_rerun_changes_nothing(spark, sf0001):
@@ -62,3 +62,18 @@ def test_new_lines_are_merged_into_the_facts(spark):
     assert [p["fact_issues_full_load"] for p in published] == [3, 4]
     facts = DailyBatch(spark, f"{root}/warehouse", run_time).current("fact_issues_full_load")
     assert_same_rows(facts.collect(), Warehouse(spark, "unused", raws=both).fact_issues().collect())
+
+
+def test_from_pages_to_marts(spark, tmp_path):
+    for entity, lines in {"issues": ISSUES_1, "comments": COMMENTS_1, "labels": LABELS_1, "milestones": MILESTONES_1}.items():
+        folder = tmp_path / "recorded" / "o__r" / entity
+        folder.mkdir(parents=True)
+        (folder / "1.json").write_text(f"[{','.join(lines)}]")
+    landed, root = str(tmp_path / "landed"), new_workspace(spark, "test_landed_batch")
+    jobs.extract_live(spark, landed, repos="o/r", pause_seconds="0", transport="issueflow.sources.paged_api:recorded_transport",
+                      transport_arg=str(tmp_path / "recorded"))
+    run_time = dt.datetime(2024, 2, 1, 12, tzinfo=dt.timezone.utc)
+    jobs.run_landed_batch(spark, landed, root, run_time, gate=False)
+    mart = DailyBatch(spark, root, run_time).current("mart_issue_lifecycle").collect()
+    assert {r.issue_id: (r.comment_count, r.labels, r.resolution_days) for r in mart} == {
+        "101": (3, "Docs, bug", 2.5), "102": (1, "bug", None), "103": (0, None, 0.000313)}

@@ -135,7 +135,7 @@ def test_live_listings_are_read_whole_and_failures_are_reported(spark, tmp_path)
                                transport="issueflow.sources.paged_api:recorded_transport", transport_arg=str(source))
     found = {r.repo: (r.truncated, r.error) for r in status.collect()}
     assert found == {"o/long": (False, None), "o/bad": (False, "HTTP status 503")}
-    assert spark.read.text(str(tmp_path / "out" / "ndjson")).count() == 10_100
+    assert spark.read.text(str(tmp_path / "out")).count() == 10_100
 
 
 def test_a_page_requested_twice_counts_once(spark):
