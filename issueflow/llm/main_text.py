@@ -13,8 +13,9 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,11 +30,15 @@ SALTS = 64
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose text is never part of an article, and words in an element's class, id or role that say the same.
+# Elements whose text is never part of an article, and classes, ids and roles that say the same.
 OTHER_ELEMENTS = frozenset("aside button footer form head menu nav select".split())
 OTHER_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                         "disqus footer menu nav navbar navigation newsletter notice popup promo related sidebar sponsored subscribe "
-                        "toolbar widget".split())
+                        "toolbar widget ad-banner ad-container ad-slot comment-body comment-content comment-form comment-list comments-area "
+                        "comments-section cookie-banner cookie-consent cookie-notice entry-footer main-menu main-nav main-navigation nav-bar "
+                        "nav-menu newsletter-signup page-footer post-footer post-navigation related-articles related-posts side-bar "
+                        "site-footer site-header site-nav site-navigation top-bar top-nav widget-area".split())
+ARTICLE = frozenset(["article", "main"])
 _RAW = "script|style|noscript|template|textarea|svg|iframe|object|canvas|math"
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b.*?(?:</(?P=raw)\s*>|\Z)|"
                     r"<(?P<end>/?)(?P<tag>[a-z][\w:-]*+)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|"
@@ -68,12 +73,17 @@ def blocks(page: str) -> list[tuple[str, str]]:
                 if path and path[-1].split(".")[0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th") and (
                         path[-1].split(".")[0] == tag or path[-1][0] in "ph"):
                     path.pop()  # its end tag was left out
-                names = sorted({w for m in _NAMES.finditer(token["more"] or "") for w in re.findall(r"[a-z]+", "".join(filter(None, m.groups())).lower())})
-                path.append(".".join([tag, *names]))
+                path.append(".".join([tag, *(() if tag in ("html", "body") else _names(token["more"] or ""))]))
     close()
     return found
 
 
+def _names(attributes: str) -> list[str]:
+    """The whole names in class, id and role, without the numbers that tell single pages or comments apart."""
+    found = {re.sub(r"[^a-z]+", "-", name).strip("-") for m in _NAMES.finditer(attributes) for name in "".join(filter(None, m.groups())).lower().split()}
+    return sorted(found - {""})
+
+
 def wrapper_of(page: list[tuple[str, str]]) -> list[dict]:
     """The wrapper of one page: its blocks with runs that repeat folded into groups."""
     parts = [{"labels": [label], "optional": False, "repeated": False, "texts": {label: text}, "chars": {label: len(text)}}
@@ -122,16 +132,33 @@ def _folded_again(parts: list[dict]) -> list[dict]:
     return out
 
 
-def _is_other(label: str) -> bool:
-    inside = False
-    for element in label.split("/"):
-        tag, *names = element.split(".")
-        if tag in OTHER_ELEMENTS or OTHER_NAMES & {*names} or "header" in (tag, *names) and not inside:
+@lru_cache(maxsize=1 << 16)
+def _is_other(label: str, around: bool = True) -> bool:
+    """Whether an element or name says that a block is no article; ``around``: also names around the article element."""
+    elements = [element.split(".") for element in label.split("/")]
+    article = next((i for i, element in enumerate(elements) if ARTICLE & {*element}), len(elements))
+    for i, (tag, *names) in enumerate(elements):
+        if tag in OTHER_ELEMENTS or tag == "header" and i < article:
+            return True
+        if (around or i >= article) and (OTHER_NAMES & {*names} or "header" in names and i < article):
             return True
-        inside |= bool({tag, *names} & {"article", "main"})
     return False
 
 
+def _in_article(labels: Iterable[str]) -> list[str]:
+    """The labels inside ``article`` elements, or else inside ``main``; none without either.
+
+    Names around such an element only decide between several: comments can be articles too.
+    """
+    for element in ("article", "main"):
+        inside = [k for k in labels if any(element in e.split(".") for e in k.split("/"))]
+        for around in (True, False):
+            own = [k for k in inside if not _is_other(k, around)]
+            if own:
+                return own
+    return []
+
+
 def article_labels(wrapper: list[dict]) -> list[str]:
     """The labels whose blocks make up the article.
 
@@ -139,6 +166,9 @@ def article_labels(wrapper: list[dict]) -> list[str]:
     the container whose slots hold the most characters over all pages; texts that
     are the same on every page count only if the whole host has no slot.
     """
+    own = _in_article({label: None for part in wrapper for label in part["labels"]})
+    if own:
+        return own
     chars: dict[str, int] = {}
     fixed: set[str] = set()
     for part in wrapper:
@@ -147,10 +177,6 @@ def article_labels(wrapper: list[dict]) -> list[str]:
                 chars[label] = chars.get(label, 0) + part["chars"][label]
                 if part["texts"][label] is not None:
                     fixed.add(label)
-    for element in ("article", "main"):
-        own = [k for k in chars if any(element in e.split(".") for e in k.split("/"))]
-        if own:
-            return own
     if set(chars) - fixed:
         chars = {k: v for k, v in chars.items() if k not in fixed}
     holders: dict[str, int] = {}

@@ -23,6 +23,20 @@ def test_articles_without_their_surroundings(spark):
     assert main_text.main_texts(spark.createDataFrame([], PAGES)).isEmpty()
 
 
+def _articles(spark, pages: list[tuple[str | None, str]]) -> list[str]:
+    rows = [(i, url, html) for i, (url, html) in enumerate(pages)]
+    found = main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_names_around_an_article_do_not_empty_it(spark):
+    story = "<article><p>Story.</p></article>"
+    bodies = [f'<body class="no-sidebar has-banner">{story}</body>', f'<div class="sidebar">{story}</div>',
+              '<div class="content with-sidebar"><p>Story.</p></div><div class="sidebar"><p>Aside.</p></div>',
+              f'{story}<div id="comments"><article><p>Nice!</p></article></div>', '<body class="banner"><div><p>Story.</p></div></body>']
+    assert _articles(spark, [(f"http://{i}.example/", body) for i, body in enumerate(bodies)]) == ["Story."] * 5
+
+
 def test_wrappers_fold_repeats_and_mark_what_is_optional():
     one = main_text.wrapper_of([("h", "A"), ("q", "x"), ("p", "1"), ("q", "x"), ("p", "2")])
     assert [(p["labels"], p["repeated"]) for p in one] == [(["h"], False), (["q"], True), (["p"], True)]
