@@ -4,8 +4,8 @@ A page becomes a stream of text blocks, each labelled with the elements around i
 All pages of a host are aligned into one wrapper, a regular expression without
 alternatives: a block that some pages lack turns optional, blocks or runs of
 blocks that follow themselves turn into a repeated group, and a text that differs
-between pages turns into a slot.  What the wrapper says about the host's layout
-then decides which blocks of a page are its article.
+between pages turns into a slot.  A page's own ``article`` or ``main`` element is its
+article; for pages without one, the wrapper tells which container of the host it is.
 """
 
 from __future__ import annotations
@@ -85,8 +85,12 @@ def _names(attributes: str) -> list[str]:
 
 
 def wrapper_of(page: list[tuple[str, str]]) -> list[dict]:
-    """The wrapper of one page: its blocks with runs that repeat folded into groups."""
-    parts = [{"labels": [label], "optional": False, "repeated": False, "texts": {label: text}, "chars": {label: len(text)}}
+    """The wrapper of one page: its blocks with runs that repeat folded into groups.
+
+    ``chars`` counts only pages that need the host's layout, those without an article element.
+    """
+    needed = not _in_article(dict.fromkeys(label for label, _ in page))
+    parts = [{"labels": [label], "optional": False, "repeated": False, "texts": {label: text}, "chars": {label: len(text) * needed}}
              for label, text in page]
     for width in range(1, LONGEST_GROUP + 1):
         folded: list[dict] = []
@@ -159,32 +163,40 @@ def _in_article(labels: Iterable[str]) -> list[str]:
     return []
 
 
-def article_labels(wrapper: list[dict]) -> list[str]:
-    """The labels whose blocks make up the article.
+def layout_of(wrapper: list[dict]) -> dict:
+    """The host's containers with the characters their slots hold over all pages, and its fixed labels.
 
-    An ``article`` or ``main`` element decides if there is one.  Otherwise it is
-    the container whose slots hold the most characters over all pages; texts that
-    are the same on every page count only if the whole host has no slot.
+    Texts that are the same on every page count only if the whole host has no slot.
     """
-    own = _in_article({label: None for part in wrapper for label in part["labels"]})
-    if own:
-        return own
     chars: dict[str, int] = {}
     fixed: set[str] = set()
     for part in wrapper:
         for label in part["labels"]:
-            if not _is_other(label):
+            if part["chars"][label] and not _is_other(label):
                 chars[label] = chars.get(label, 0) + part["chars"][label]
                 if part["texts"][label] is not None:
                     fixed.add(label)
-    if set(chars) - fixed:
-        chars = {k: v for k, v in chars.items() if k not in fixed}
+    if not set(chars) - fixed:
+        fixed = set()
     holders: dict[str, int] = {}
     for label, n in chars.items():
-        holder = label.rpartition("/")[0]
-        holders[holder] = holders.get(holder, 0) + n
-    main = max(holders, key=lambda k: (holders[k], k), default="")
-    return [k for k in chars if k == main or not main or k.startswith(f"{main}/")]
+        if label not in fixed:
+            holder = label.rpartition("/")[0]
+            holders[holder] = holders.get(holder, 0) + n
+    return {"holders": holders, "fixed": sorted(fixed)}
+
+
+def article_of(page: list[tuple[str, str]], layout: dict) -> list[str]:
+    """The blocks of a page that make up its article: its own element, or else the host's largest container that it has."""
+    own = set(_in_article(dict.fromkeys(label for label, _ in page)))
+    if own:
+        return [text for label, text in page if label in own]
+    fixed, holders = set(layout["fixed"]), layout["holders"]
+    left = [(label, text) for label, text in page if not _is_other(label) and label not in fixed]
+    paths = [label.split("/") for label in {label: None for label, _ in left}]
+    present = {"/".join(path[:n]) for path in paths for n in range(len(path) + 1)} & holders.keys()
+    main = max(present, key=lambda k: (holders[k], k), default="")
+    return [text for label, text in left if label == main or not main or label.startswith(f"{main}/")]
 
 
 def host_of(url: Column) -> Column:
@@ -230,25 +242,25 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.
     Blocks are joined by an empty line.  A null or empty page has an empty text;
-    pages without a host share one wrapper.
+    a page without a host has a wrapper of its own.
     """
     ship_package(pages.sparkSession)
     rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = [json.dumps(article_labels(json.loads(w))) for w in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(labels, pa.string())], names=["host", "labels"])
+            layouts = [json.dumps(layout_of(json.loads(w))) for w in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(layouts, pa.string())], names=["host", "layout"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, labels in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                keep = set(json.loads(labels))
-                texts.append("\n\n".join(text for label, text in blocks(page or "") if label in keep))
+            for html_text, layout in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                page = blocks(html_text or "")
+                texts.append("\n\n".join(article_of(page, json.loads(layout) if layout else layout_of(wrapper_of(page)))))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])
 
-    layouts = stored(wrappers(rows).mapInArrow(choose, "host string, labels string"), "layouts")
-    return rows.join(layouts, "host").select(F.col("page_id").cast("long"), "url", "html", "labels").mapInArrow(
+    layouts = stored(wrappers(rows.where("host <> ''")).mapInArrow(choose, "host string, layout string"), "layouts")
+    return rows.join(layouts, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "layout").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long")

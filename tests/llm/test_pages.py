@@ -37,6 +37,14 @@ def test_names_around_an_article_do_not_empty_it(spark):
     assert _articles(spark, [(f"http://{i}.example/", body) for i, body in enumerate(bodies)]) == ["Story."] * 5
 
 
+def test_pages_of_several_templates_keep_their_texts(spark):
+    new, old = "<article><p>New {0}.</p></article><div><p>Teaser {0}, longer than any of the old posts.</p></div>", "<div class=content><p>Old {0}.</p></div>"
+    other = "<section><p>Other {0}.</p></section>"
+    pages = [("http://a.example/", t.format(i)) for i, t in enumerate([new, new, new, old, old])]
+    pages += [(None, t.format(i)) for i, t in enumerate([new, old, other])]
+    assert _articles(spark, pages) == ["New 0.", "New 1.", "New 2.", "Old 3.", "Old 4.", "New 0.", "Old 1.", "Other 2."]
+
+
 def test_wrappers_fold_repeats_and_mark_what_is_optional():
     one = main_text.wrapper_of([("h", "A"), ("q", "x"), ("p", "1"), ("q", "x"), ("p", "2")])
     assert [(p["labels"], p["repeated"]) for p in one] == [(["h"], False), (["q"], True), (["p"], True)]
