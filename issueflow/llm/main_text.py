@@ -87,10 +87,11 @@ def _names(attributes: str) -> list[str]:
 def wrapper_of(page: list[tuple[str, str]]) -> list[dict]:
     """The wrapper of one page: its blocks with runs that repeat folded into groups.
 
-    ``chars`` counts only pages that need the host's layout, those without an article element.
+    ``chars`` and ``pages`` count only pages that need the host's layout, those without an article element.
     """
     needed = not _in_article(dict.fromkeys(label for label, _ in page))
-    parts = [{"labels": [label], "optional": False, "repeated": False, "texts": {label: text}, "chars": {label: len(text) * needed}}
+    parts = [{"labels": [label], "optional": False, "repeated": False, "texts": {label: text}, "chars": {label: len(text) * needed},
+              "pages": int(needed)}
              for label, text in page]
     for width in range(1, LONGEST_GROUP + 1):
         folded: list[dict] = []
@@ -105,21 +106,26 @@ def wrapper_of(page: list[tuple[str, str]]) -> list[dict]:
 
 
 def _joined(a: dict, b: dict) -> dict:
-    """One part for two that match: texts that differ become slots (null)."""
+    """One part for two of the same pages that match: texts that differ become slots (null)."""
     return {"labels": a["labels"], "optional": a["optional"] or b["optional"], "repeated": a["repeated"] or b["repeated"],
             "texts": {k: v if b["texts"][k] == v else None for k, v in a["texts"].items()},
-            "chars": {k: v + b["chars"][k] for k, v in a["chars"].items()}}
+            "chars": {k: v + b["chars"][k] for k, v in a["chars"].items()}, "pages": max(a["pages"], b["pages"])}
+
+
+def _matched(a: list[dict], b: list[dict]) -> list[dict]:
+    """The joined parts of two wrappers of different pages."""
+    return [_joined(x, y) | {"pages": x["pages"] + y["pages"]} for x, y in zip(a, b, strict=True)]
 
 
 def aligned(a: list[dict], b: list[dict]) -> list[dict]:
     """One wrapper that matches all that either matches; parts that only one has become optional."""
     keys = [[tuple(p["labels"]) for p in w] for w in (a, b)]
     if keys[0] == keys[1]:
-        return [_joined(x, y) for x, y in zip(a, b, strict=True)]
+        return _matched(a, b)
     out = []
     for kind, i, j, k, m in SequenceMatcher(None, *keys, autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [_joined(x, y) for x, y in zip(a[i:j], b[k:m], strict=True)]
+            out += _matched(a[i:j], b[k:m])
         else:
             out += [p | {"optional": True} for p in a[i:j] + b[k:m]]
     return _folded_again(out)
@@ -163,27 +169,23 @@ def _in_article(labels: Iterable[str]) -> list[str]:
     return []
 
 
-def layout_of(wrapper: list[dict]) -> dict:
-    """The host's containers with the characters their slots hold over all pages, and its fixed labels.
+def layout_of(wrapper: list[dict], pages: int) -> dict:
+    """The host's containers with the characters they hold over all ``pages``, and its fixed texts with their labels.
 
-    Texts that are the same on every page count only if the whole host has no slot.
+    A text is fixed if it stands unchanged on two pages or more and on most of
+    them.  Fixed texts count only if the whole host has nothing else.
     """
-    chars: dict[str, int] = {}
-    fixed: set[str] = set()
-    for part in wrapper:
-        for label in part["labels"]:
-            if part["chars"][label] and not _is_other(label):
-                chars[label] = chars.get(label, 0) + part["chars"][label]
-                if part["texts"][label] is not None:
-                    fixed.add(label)
-    if not set(chars) - fixed:
-        fixed = set()
+    parts = [(label, part) for part in wrapper for label in part["labels"] if part["chars"][label] and not _is_other(label)]
+    fixed = [(label, part) for label, part in parts if part["texts"][label] is not None and part["pages"] >= 2 and 2 * part["pages"] > pages]
+    if len(fixed) == len(parts):
+        fixed = []
+    texts = {(label, part["texts"][label]) for label, part in fixed}
     holders: dict[str, int] = {}
-    for label, n in chars.items():
-        if label not in fixed:
+    for label, part in parts:
+        if (label, part["texts"][label]) not in texts:
             holder = label.rpartition("/")[0]
-            holders[holder] = holders.get(holder, 0) + n
-    return {"holders": holders, "fixed": sorted(fixed)}
+            holders[holder] = holders.get(holder, 0) + part["chars"][label]
+    return {"holders": holders, "fixed": sorted(texts)}
 
 
 def article_of(page: list[tuple[str, str]], layout: dict) -> list[str]:
@@ -191,8 +193,8 @@ def article_of(page: list[tuple[str, str]], layout: dict) -> list[str]:
     own = set(_in_article(dict.fromkeys(label for label, _ in page)))
     if own:
         return [text for label, text in page if label in own]
-    fixed, holders = set(layout["fixed"]), layout["holders"]
-    left = [(label, text) for label, text in page if not _is_other(label) and label not in fixed]
+    fixed, holders = {(label, text) for label, text in layout["fixed"]}, layout["holders"]
+    left = [(label, text) for label, text in page if not _is_other(label) and (label, text) not in fixed]
     paths = [label.split("/") for label in {label: None for label, _ in left}]
     present = {"/".join(path[:n]) for path in paths for n in range(len(path) + 1)} & holders.keys()
     main = max(present, key=lambda k: (holders[k], k), default="")
@@ -206,35 +208,36 @@ def host_of(url: Column) -> Column:
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per ``host`` of ``pages`` (``host``, ``html``), as JSON.
+    """One wrapper per ``host`` of ``pages`` (``host``, ``html``), as JSON, and the number of ``pages`` it counts.
 
     Each task aligns its own pages first, so a host with very many pages sends one
     small wrapper per task, and those are aligned in two steps.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, list[dict]] = {}
+        found: dict[str, tuple[list[dict], int]] = {}
         for batch in batches:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 own = wrapper_of(blocks(page or ""))
-                found[host] = aligned(found[host], own) if host in found else own
+                n = max((part["pages"] for part in own), default=0)
+                found[host] = (aligned(found[host][0], own), found[host][1] + n) if host in found else (own, n)
         yield _as_rows(found)
 
     def merged(group: pa.Table) -> pa.Table:
         host, out = group.column("host")[0].as_py(), None
         for text in sorted(group.column("wrapper").to_pylist()):
             out = json.loads(text) if out is None else aligned(out, json.loads(text))
-        return pa.Table.from_batches([_as_rows({host: out})])
+        return pa.Table.from_batches([_as_rows({host: (out, sum(group.column("pages").to_pylist()))})])
 
-    kind = "host string, wrapper string"
+    kind = "host string, wrapper string, pages long"
     parts = stored(pages.select("host", "html").mapInArrow(partial, kind), "wrappers")
     salted = parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(SALTS)).alias("salt")).applyInArrow(merged, kind)
     return salted.groupBy("host").applyInArrow(merged, kind)
 
 
-def _as_rows(found: dict[str, list[dict]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([json.dumps(w) for w in found.values()], pa.string())],
-                                      names=["host", "wrapper"])
+def _as_rows(found: dict[str, tuple[list[dict], int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([json.dumps(w) for w, _ in found.values()], pa.string()),
+                                       pa.array([n for _, n in found.values()], pa.int64())], names=["host", "wrapper", "pages"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -249,7 +252,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            layouts = [json.dumps(layout_of(json.loads(w))) for w in batch.column(1).to_pylist()]
+            layouts = [json.dumps(layout_of(json.loads(w), n)) for w, n in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(layouts, pa.string())], names=["host", "layout"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,7 +260,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
             texts = []
             for html_text, layout in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 page = blocks(html_text or "")
-                texts.append("\n\n".join(article_of(page, json.loads(layout) if layout else layout_of(wrapper_of(page)))))
+                texts.append("\n\n".join(article_of(page, json.loads(layout) if layout else layout_of(wrapper_of(page), 1))))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])
 

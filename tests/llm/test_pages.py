@@ -45,6 +45,15 @@ def test_pages_of_several_templates_keep_their_texts(spark):
     assert _articles(spark, pages) == ["New 0.", "New 1.", "New 2.", "Old 3.", "Old 4.", "New 0.", "Old 1.", "Other 2."]
 
 
+def test_only_texts_of_most_pages_are_fixed(spark):
+    bodies = ["<h1>One</h1><p>A.</p><p>B.</p><h2>Part</h2><p>C.</p>", "<h1>Two</h1><p>D.</p>"]
+    assert _articles(spark, [("http://a.example/", f"<div>{b}</div>") for b in bodies]) == ["One\n\nA.\n\nB.\n\nPart\n\nC.", "Two\n\nD."]
+    pages = [("http://b.example/", f"<div><h1>Our site</h1><p>Story {i}.</p></div>") for i in range(3)]
+    assert _articles(spark, pages) == ["Story 0.", "Story 1.", "Story 2."]
+    pages = [("http://c.example/", body) for body in ("<div><p>Old 0.</p></div>", "<div><p>Old 1.</p></div>", "<section><p>Other.</p></section>")]
+    assert _articles(spark, pages) == ["Old 0.", "Old 1.", "Other."]
+
+
 def test_wrappers_fold_repeats_and_mark_what_is_optional():
     one = main_text.wrapper_of([("h", "A"), ("q", "x"), ("p", "1"), ("q", "x"), ("p", "2")])
     assert [(p["labels"], p["repeated"]) for p in one] == [(["h"], False), (["q"], True), (["p"], True)]
