@@ -2,9 +2,10 @@
 
 Texts become tokens.  Numbers, names and units turn into typed placeholders, and
 every window of tokens is hashed twice: as template, with placeholders, and as it
-stands, in lower case.  Documents and questions are joined on those hashes.  A
-run of template windows counts if its slots are filled consistently: wherever the
-question repeats a value, the document repeats its own.
+stands, in lower case.  Documents and questions are joined on those hashes.
+Windows that match as they stand always count.  A run of template windows counts
+if its slots are filled consistently: wherever the question repeats a value, the
+document repeats its own.
 """
 
 from __future__ import annotations
@@ -134,10 +135,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = found.join(questions.withColumnRenamed("id", "item_id"), "hash")
     # One alignment of a question within a document: all windows at the same distance.
     pairs = F.flatten(F.collect_set(F.arrays_zip("slots", "filled")))
+    typed = F.size("slots") > 0
     runs = (hits.groupBy("doc_id", "item_id", F.expr("at - place").alias("shift"))
-            .agg(F.collect_set("place").alias("places"), F.array_distinct(pairs).alias("pairs")))
+            .agg(F.collect_set(F.when(~typed, F.col("place"))).alias("exact"), F.collect_set(F.when(typed, F.col("place"))).alias("typed"),
+                 F.array_distinct(pairs).alias("pairs")))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.slots")))
-    return (runs.where(consistent).select("doc_id", "item_id", F.explode("places").alias("place"))
+    places = F.when(consistent, F.array_union("exact", "typed")).otherwise(F.col("exact"))
+    return (runs.select("doc_id", "item_id", F.explode(places).alias("place"))
             .groupBy("doc_id", "item_id").agg(F.countDistinct("place").alias("matched"))
             .join(lengths, "item_id")
             .select("doc_id", "item_id", "matched", (F.col("matched") / F.col("n")).alias("share"))

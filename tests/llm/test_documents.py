@@ -106,6 +106,13 @@ def test_leaks_are_found_when_numbers_and_names_change(spark):
     assert found[1, 7] == 1.0
 
 
+def test_exact_windows_count_beside_a_changed_value(spark):
+    item = "Today Alice walks from the old mill to the new bridge and back every single morning, then Alice rests."
+    docs = spark.createDataFrame([(1, item.replace("then Alice", "then Maria"))], "doc_id long, text string")
+    found = decontamination.leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.matched) for r in found] == [(1, 7, 10)]
+
+
 @pytest.mark.parametrize("group", [None, "text"])
 def test_shards_are_contiguous_balanced_and_without_gaps(docs, group):
     rows = docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16)
