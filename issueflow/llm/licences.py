@@ -79,11 +79,15 @@ def licensed(files: DataFrame) -> DataFrame:
     # Every distinct folder looks up all folders above it; a path has few.
     parts = F.split("folder", "/")
     folders = rows.where("own IS NULL AND folder IS NOT NULL").select("folder").distinct()
-    ancestors = folders.select("folder", F.explode(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("up"))
+    ancestors = folders.select("folder", F.explode(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("up")).where("up <> ''")
     nearest = (ancestors.join(above.withColumnRenamed("folder", "up"), "up").groupBy("folder")
                .agg(F.max(F.struct(F.length("up").alias("depth"), "up", "above")).alias("nearest")))
     nearest = stored(nearest, "folders")
-    joined = rows.join(nearest, "folder", "left")
+    # The top folder is above all others, so its licence is one value for all rows instead of a key they share.
+    top = above.where("folder = ''").agg(F.max("above").alias("top"))
+    at_top = F.when(F.col("folder").isNotNull() & F.col("top").isNotNull(),
+                    F.struct(F.lit(0).alias("depth"), F.lit("").alias("up"), F.col("top").alias("above")))
+    joined = rows.join(nearest, "folder", "left").crossJoin(F.broadcast(top)).withColumn("nearest", F.coalesce("nearest", at_top))
     mine = F.col("own").isNotNull()
     return joined.select("doc_id", "path", F.coalesce("own.licence", "nearest.above.licence").alias("licence"),
                          F.coalesce("own.cosine", "nearest.above.cosine").alias("cosine"),
