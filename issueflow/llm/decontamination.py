@@ -5,7 +5,8 @@ every window of tokens is hashed twice: as template, with placeholders, and as i
 stands, in lower case.  Documents and questions are joined on those hashes.
 Windows that match as they stand always count.  A run of template windows counts
 if its slots are filled consistently: wherever the question repeats a value, the
-document repeats its own.
+document repeats its own.  Questions shorter than a window are one window of their
+own length, which counts only as it stands.
 """
 
 from __future__ import annotations
@@ -57,8 +58,8 @@ def _spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return texts.runs(_TOKEN[texts.data] | inner)
 
 
-def _tokens(texts: Texts, lower: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every token in lower case, the same with placeholders, and the index of each text's first token."""
+def _tokens(texts: Texts, lower: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every token in lower case, the same with placeholders, the index of each text's first token, and where a stop mark follows."""
     data = texts.data
     starts, ends, first = _spans(texts)
     plain = lower.hashes(*_spans(lower)[:2])
@@ -69,12 +70,33 @@ def _tokens(texts: Texts, lower: Texts) -> tuple[np.ndarray, np.ndarray, np.ndar
     gaps = np.concatenate([[0], ends[:-1]])[:len(ends)]
     opening[1:] |= counts(_STOP[data], gaps, starts)[1:] > 0
     name = _UPPER[data[starts]] & ~opening
-    return plain, np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], plain), first
+    after = np.minimum(np.append(starts[1:], len(data))[:len(starts)], np.repeat(texts.offsets[1:], np.diff(first)))
+    return plain, np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], plain), first, counts(_STOP[data], ends, after) > 0
 
 
-def _windows(texts: Texts, lower: Texts) -> dict[str, np.ndarray | list]:
-    """All windows of all texts: owner, place in the text, hash, and the values of the slots (none as it stands)."""
-    plain, template, first = _tokens(texts, lower)
+def _short_runs(plain: np.ndarray, first: np.ndarray, stopped: np.ndarray, shapes: list[int] | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Owner, place, hash and shape of runs shorter than a window: whole texts, or all runs that have one of the ``shapes``.
+
+    A shape is twice the number of tokens, and one more for a question that ends
+    with a stop mark; such a question must end a sentence or the text.
+    """
+    lengths = np.diff(first)
+    for shape in range(2, 2 * WINDOW) if shapes is None else shapes:
+        width, stop = divmod(shape, 2)
+        runs, at = windows(plain, first, width)
+        owner = np.repeat(np.arange(len(lengths)), np.diff(at))
+        place = np.arange(len(runs)) - at[owner]
+        last = place + first[owner] + width - 1
+        if shapes is None:
+            use = (lengths[owner] == width) & (stopped[last] == bool(stop))
+        else:
+            use = stopped[last] | (last + 1 == first[owner + 1]) | (not stop)
+        yield owner[use], place[use], mix(runs[use] + np.uint64(shape)), np.full(np.count_nonzero(use), shape)
+
+
+def _windows(texts: Texts, lower: Texts, shapes: list[int] | None) -> dict[str, np.ndarray | list]:
+    """All windows of all texts: owner, place in the text, hash, shape (0 at full width), and where the slots begin (-1 as it stands)."""
+    plain, template, first, stopped = _tokens(texts, lower)
     as_is, at = windows(plain, first, WINDOW)
     typed, _ = windows(template, first, WINDOW)
     owner = np.repeat(np.arange(len(first) - 1), np.diff(at))
@@ -82,19 +104,22 @@ def _windows(texts: Texts, lower: Texts) -> dict[str, np.ndarray | list]:
     begin = place + first[owner]
     slots = counts(plain != template, begin, begin + WINDOW)
     use = (slots > 0) & (slots <= MAX_SLOTS)
-    return {"owner": np.concatenate([owner, owner[use]]), "place": np.concatenate([place, place[use]]),
-            "hash": np.concatenate([as_is, typed[use]]), "begin": np.concatenate([np.full(len(as_is), -1), begin[use]]),
-            "plain": plain, "template": template}
+    full = np.zeros(len(as_is) + np.count_nonzero(use), np.int64)
+    short = list(_short_runs(plain, first, stopped, shapes))
+    found = {"owner": [owner, owner[use], *(s[0] for s in short)], "place": [place, place[use], *(s[1] for s in short)],
+             "hash": [as_is, typed[use], *(s[2] for s in short)], "shape": [full, *(s[3] for s in short)],
+             "begin": [np.full(len(as_is), -1), begin[use], *(np.full(len(s[0]), -1) for s in short)]}
+    return {k: np.concatenate(v) for k, v in found.items()} | {"plain": plain, "template": template}
 
 
-def _hashed(docs: DataFrame, known: np.ndarray | None) -> DataFrame:
-    """Windows of (``id``, ``text``), all of them or those whose prefix is ``known``."""
+def _hashed(docs: DataFrame, known: np.ndarray | None = None, shapes: list[int] | None = None) -> DataFrame:
+    """Windows of (``id``, ``text``): those of questions, or those of documents whose prefix is ``known``, with short ones of the ``shapes``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in texts_of(batch.column(1)):
                 lower = pc.utf8_lower(batch.column(1).slice(row, len(texts.offsets) - 1))
-                found = _windows(texts, laid_out(lower))
+                found = _windows(texts, laid_out(lower), shapes)
                 keep = np.arange(len(found["hash"]))
                 if known is not None:
                     prefix = (found["hash"] >> np.uint64(64 - PREFIX_BITS)).astype(np.int64)
@@ -106,10 +131,10 @@ def _hashed(docs: DataFrame, known: np.ndarray | None) -> DataFrame:
                     slots.append(plain[own][plain[own] != template[own]] if b >= 0 else [])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(found["owner"][keep] + row)), pa.array(found["place"][keep], pa.int64()),
-                    pa.array(found["hash"][keep].view(np.int64)), pa.array(slots, pa.list_(pa.int64())),
-                ], names=["id", "place", "hash", "slots"])
+                    pa.array(found["hash"][keep].view(np.int64)), pa.array(slots, pa.list_(pa.int64())), pa.array(found["shape"][keep], pa.int64()),
+                ], names=["id", "place", "hash", "slots", "shape"])
 
-    return docs.mapInArrow(run, "id long, place long, hash long, slots array<long>")
+    return docs.mapInArrow(run, "id long, place long, hash long, slots array<long>, shape long")
 
 
 def _bit_map(questions: DataFrame) -> np.ndarray:
@@ -124,15 +149,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold which benchmark questions: ``doc_id``, ``item_id``, ``matched`` windows and their ``share``.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; null texts and null ids
-    hold nothing.  Questions of fewer than ``WINDOW`` tokens are too short to be told from ordinary prose.
+    hold nothing.  Questions of fewer than ``WINDOW`` tokens are found as exact copies, whatever their case.
     """
     ship_package(docs.sparkSession)
     items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("id"), "text")
-    questions = stored(_hashed(items, None), "questions")
+    questions = stored(_hashed(items), "questions")
     lengths = questions.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("n"))
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = _hashed(texts, _bit_map(questions)).toDF("doc_id", "at", "hash", "filled")
-    hits = found.join(questions.withColumnRenamed("id", "item_id"), "hash")
+    # At most two for each length below a window.
+    shapes = [r["shape"] for r in questions.where("shape > 0").select("shape").distinct().collect()]
+    found = _hashed(texts, _bit_map(questions), shapes).drop("shape").toDF("doc_id", "at", "hash", "filled")
+    hits = found.join(questions.drop("shape").withColumnRenamed("id", "item_id"), "hash")
     # One alignment of a question within a document: all windows at the same distance.
     pairs = F.flatten(F.collect_set(F.arrays_zip("slots", "filled")))
     typed = F.size("slots") > 0

@@ -113,6 +113,15 @@ def test_exact_windows_count_beside_a_changed_value(spark):
     assert [(r.doc_id, r.item_id, r.matched) for r in found] == [(1, 7, 10)]
 
 
+def test_short_questions_are_found_as_exact_copies(spark):
+    texts = {1: "Quiz, part 3) what is the capital of France? Paris.", 2: "He asked what is the capital of France today.",
+             3: "The largest planet is Jupiter.", 4: "What is the capital of Spain?", 5: "And what is the capital of France"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "What is the capital of France?"), (8, "The largest planet is"), (9, "")], "item_id long, text string")
+    found = decontamination.leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found) == [(1, 7, 1.0), (3, 8, 1.0), (5, 7, 1.0)]
+
+
 @pytest.mark.parametrize("group", [None, "text"])
 def test_shards_are_contiguous_balanced_and_without_gaps(docs, group):
     rows = docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16)
@@ -173,6 +182,13 @@ def test_files_inherit_the_licence_of_the_nearest_folder(spark):
                      6: ("CC-BY-NC-4.0", None), 7: ("MIT", "a")}
 
 
+def test_a_licence_at_the_top_holds_for_all_folders(spark):
+    rows = [(1, "LICENSE", "Released under the MIT License."), (2, "src/a/x.py", "Text."), (3, "y.py", "Text."), (4, None, "Text."),
+            (5, "lib/LICENSE", "Licensed under the Apache License, Version 2.0."), (6, "lib/b/z.py", "Text.")]
+    found = {r.doc_id: (r.licence, r.inherited_from) for r in licences.licensed(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert found == {1: ("MIT", None), 2: ("MIT", ""), 3: ("MIT", ""), 4: (None, None), 5: ("Apache-2.0", None), 6: ("Apache-2.0", "lib")}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     sized = none.withColumn("size", F.lit(1).cast("long"))
