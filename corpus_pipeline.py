@@ -6,7 +6,7 @@ Parquet, and is read again by the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from issueflow.llm import decontamination, mixing, near_duplicates, quality, sharding
@@ -15,6 +15,15 @@ from issueflow.llm.tables import stored
 SHARDS = 40
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a number that only this row of a stored table has: ids may be null or repeat."""
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    number = F.row_number().over(Window.orderBy("file")).cast("long")  # one row per file
+    files = stored(docs.select(file.alias("file")).distinct().withColumn("number", number), "files")
+    return (docs.select("*", file.alias("file"), row.alias("row")).join(F.broadcast(files), "file")
+            .withColumn("row_key", F.shiftleft("number", 40) + F.col("row")).drop("file", "row", "number"))
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Clean texts line by line and drop the documents that fail."""
     cleaned = quality.judged(docs).where("kept")
@@ -24,23 +33,33 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    dropped = stored(near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies, that with the smallest id."""
+    keyed = _keyed(docs)
+    found = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = stored(found.select(F.col("doc_id").alias("row_key"), "component_id"), "groups")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")).alias("least")
+    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(least).select("least.row_key")
+    dropped = stored(groups.select("row_key").join(first, "row_key", "left_anti"), "dropped")
+    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark question."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaking = stored(decontamination.leaks(docs, benchmark).select("doc_id").distinct(), "leaking")
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    found = decontamination.leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), benchmark)
+    leaking = stored(found.select(F.col("doc_id").alias("row_key")).distinct(), "leaking")
+    return keyed.join(leaking, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their weights, in the order of training."""
-    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    uses = mixing.mixed(sizes, mixing.cycled_weights(docs)).select("doc_id", F.explode("positions").alias("position"))
-    return docs.join(stored(uses, "uses"), "doc_id").orderBy("position", "doc_id").select(docs.columns)
+    keyed = _keyed(docs)
+    # Ids decide the random order; rows without one are spread by their text.
+    spread = F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id")
+    sizes = keyed.select(spread, "row_key", "source", mixing.word_count(F.col("text")).alias("size"))
+    uses = mixing.mixed(sizes, mixing.cycled_weights(docs)).select("row_key", F.explode("positions").alias("position"))
+    return keyed.join(stored(uses, "uses"), "row_key").orderBy("position", "doc_id", "row_key").select(docs.columns)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
