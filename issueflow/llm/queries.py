@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueflow.llm import decontamination, main_text, mixing, near_duplicates, packing, quality, sharding, token_counts, url_filter
+from issueflow.llm import (decontamination, divergence, filter_audit, main_text, mixing, near_duplicates, packing, quality, sharding,
+                           token_counts, toxicity, url_filter)
 from issueflow.session import new_workspace
 
 SHARDS = 40
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.7
 URL_RULES = {("com", "/"): "allow", ("example.com", "/en/"): "block", ("www.example.com", "/en/"): "allow",
              ("net", "/es/"): "block", ("net", "/fr/"): "block"}
 
@@ -80,3 +82,22 @@ def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed, by rules or by its host's standing among linked hosts."""
     return url_filter.judged_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms each one overuses."""
+    return divergence.divergences(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove at every step of every order, per language."""
+    return filter_audit.audited(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from two thirds of the labelled ones."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.fitted(docs.where("NOT held_out").join(labels, "doc_id"))
+    return toxicity.scored(docs, model).select("doc_id", "held_out", "score", F.when(F.col("score") >= TOXIC_FROM, 1).otherwise(0).alias("predicted"))
