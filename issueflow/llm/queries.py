@@ -95,9 +95,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """A toxicity score for every document, learnt from two thirds of the labelled ones."""
+    """A toxicity score for every document, learnt from labelled ones whose id is not held out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.fitted(docs.where("NOT held_out").join(labels, "doc_id"))
+    model = toxicity.fitted(toxicity.labelled_texts(docs, _table(spark, folder, "labels").where(~held_out)))
     return toxicity.scored(docs, model).select("doc_id", "held_out", "score", F.when(F.col("score") >= TOXIC_FROM, 1).otherwise(0).alias("predicted"))

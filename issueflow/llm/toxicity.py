@@ -25,14 +25,16 @@ from issueflow.session import ship_package
 
 WIDTHS = (3, 4, 5)
 BITS = 20
+# How many labelled texts are trained on at most: a random choice, so cost doesn't grow with the corpus.
+TRAINING_TEXTS = 30_000
 # How many runs the classifier weighs: those that tell toxic texts and others apart best.
-FEATURES = 20_000
+FEATURES = 4_000
 # A run must occur in so many texts to be weighed.
 LEAST_TEXTS = 3
 SMOOTHING = 1.0
 # Pull of all weights towards 0, shared out over the texts: it matters less the more of them there are.
 PULL = 3.0
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 
 
 @dataclass
@@ -44,7 +46,7 @@ class ToxicityModel:
 
 
 def _blocks(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """The texts in blocks of about a million characters, with the first row of each; a long text is a block alone."""
+    """The texts in blocks of a few hundred thousand characters, with the first row of each; a long text is a block alone."""
     texts, first, size = [], 0, 0
     for row, text in enumerate(column.to_pylist()):
         texts.append((text or "").lower())
@@ -56,51 +58,57 @@ def _blocks(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
         yield first, texts
 
 
-def runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed runs of all texts, and the place of the text that each belongs to.
+def runs(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each width, the hashed run that begins at every character of the texts laid end to end; and where texts begin.
 
     White space stands before and after every text, so that its first and last
-    words look like those within.
+    words look like those within.  Runs that reach into the next text are 0.
     """
     padded = [f" {text} " for text in texts]
-    lengths = np.fromiter(map(len, padded), np.int64, len(padded))
+    offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, padded), np.int64, len(padded)))])
     chars = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32)
-    chars = np.where(np.isin(chars, [9, 10, 11, 12, 13]), np.uint32(32), chars)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
-    hashed, owners, total = [], [], np.zeros(len(chars), np.uint32)
+    chars = np.where(chars - np.uint32(9) < 5, np.uint32(32), chars) + np.uint32(1)
+    found, total = [], np.zeros(len(chars), np.uint32)
     for width in range(1, max(WIDTHS) + 1):
         last = width - 1
-        total = total[:len(chars) - last] * np.uint32(0x01000193) + chars[last:] + np.uint32(1)
+        total = total[:len(chars) - last] * np.uint32(0x01000193) + chars[last:]
         if width in WIDTHS:
-            whole = owner[:len(total)] == owner[last:]
-            mixed = (total ^ (total >> np.uint32(15))) * np.uint32(0x9E3779B1)
-            hashed.append((mixed >> np.uint32(32 - BITS))[whole])
-            owners.append(owner[:len(total)][whole])
-    return np.concatenate(hashed), np.concatenate(owners)
-
-
-def distinct_runs(texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's runs once, those ``wanted`` alone if given: text places in ascending order, and runs."""
-    hashed, owner = runs(texts)
-    if wanted is not None:
-        found = wanted[hashed]
-        hashed, owner = hashed[found], owner[found]
-    both = np.unique((owner.astype(np.int64) << BITS) | hashed)
+            hashed = ((total ^ (total >> np.uint32(15))) * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
+            hashed = np.maximum(hashed, 1)
+            for back in range(1, width):
+                ends = offsets[1:] - back
+                hashed[ends[(ends >= 0) & (ends < len(hashed))]] = 0
+            found.append(hashed)
+    return found, offsets
+
+
+def wanted_runs(texts: list[str], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's ``wanted`` runs once: text places in ascending order, and runs."""
+    found, offsets = runs(texts)
+    both = []
+    for hashed in found:
+        at = np.flatnonzero(wanted[hashed])
+        both.append(((np.searchsorted(offsets, at, "right") - 1) << BITS) | hashed[at])
+    both = np.unique(np.concatenate(both))
     return both >> BITS, both & ((1 << BITS) - 1)
 
 
 def _text_counts(labelled: DataFrame) -> np.ndarray:
     """In how many toxic and other texts each run occurs: an array of two rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((2, 1 << BITS), np.int64)
+        total, latest = np.zeros((2, 1 << BITS), np.int64), np.zeros(1 << BITS, np.int32)
         for batch in batches:
-            toxic = np.array(batch.column(1))
+            toxic = batch.column(1).to_pylist()
             for first, texts in _blocks(batch.column(0)):
-                place, hashed = distinct_runs(texts)
-                kind = toxic[first:first + len(texts)][place]
-                found += np.bincount(kind * (1 << BITS) + hashed, minlength=2 << BITS).reshape(2, -1)
-        run = np.flatnonzero(found.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(found[0][run]), pa.array(found[1][run])], names=["run", "other", "toxic"])
+                found, offsets = runs(texts)
+                for k in range(len(texts)):
+                    own = np.concatenate([hashed[offsets[k]:offsets[k + 1]] for hashed in found])
+                    place = np.arange(len(own), dtype=np.int32)
+                    latest[own] = place
+                    total[toxic[first + k]][own[latest[own] == place]] += 1  # each run once
+        total[:, 0] = 0
+        run = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(total[0][run]), pa.array(total[1][run])], names=["run", "other", "toxic"])
 
     counted = labelled.select("text", "toxic").mapInArrow(count, "run long, other long, toxic long")
     # One row per hashed run at most, however many texts there are.
@@ -127,10 +135,20 @@ def telling_runs(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return np.sort(best[gain[best] > 0])
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> DataFrame:
+    """The ``text`` and ``toxic`` label of up to ``most`` labelled documents, chosen by a hash of their ids.
+
+    A document labelled more than once counts as toxic if any label says so.
+    """
+    chosen = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")  # at most ``most`` ids
+
+
 def fitted(labelled: DataFrame) -> ToxicityModel:
     """Train on ``text`` and ``toxic`` (0 or 1; rows with another value are left out).
 
-    All labelled rows count.  Without texts of both kinds the score is the share
+    Without texts of both kinds the score is the share
     of toxic ones, smoothed, for every text.
     """
     ship_package(labelled.sparkSession)
@@ -153,7 +171,7 @@ def fitted(labelled: DataFrame) -> ToxicityModel:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, block in _blocks(batch.column(0)):
-                owner, hashed = distinct_runs(block, wanted)
+                owner, hashed = wanted_runs(block, wanted)
                 offsets = np.searchsorted(owner, np.arange(len(block) + 1))
                 found = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(place[hashed], pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, len(block)), found], names=["toxic", "found"])
@@ -184,7 +202,7 @@ def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             odds = np.full(batch.num_rows, sent.value.intercept)
             for first, texts in _blocks(batch.column(place)):
-                owner, hashed = distinct_runs(texts, wanted)
+                owner, hashed = wanted_runs(texts, wanted)
                 odds[first:first + len(texts)] += np.bincount(owner, weights[hashed], len(texts))
             columns = [*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))))]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "score"])

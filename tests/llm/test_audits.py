@@ -113,6 +113,16 @@ def test_toxicity_without_both_kinds_of_text_is_the_share_of_toxic_ones(spark):
     assert [row.score for row in toxicity.scored(texts, toxicity.fitted(one_kind.limit(0))).collect()] == pytest.approx([0.5, 0.5])
 
 
+def test_training_texts_are_a_fixed_choice_of_labelled_documents(spark):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(50)] + [(None, "no id")], "doc_id long, text string")
+    marks = [(i, i % 2) for i in range(40)] + [(0, 1), (1, None), (None, 1), (99, 1)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    everything = {row.text: row.toxic for row in toxicity.labelled_texts(texts, labels).collect()}
+    assert everything == {f"text {i}": int(i % 2 or i == 0) for i in range(40)}
+    few = toxicity.labelled_texts(texts, labels, most=10).collect()
+    assert 9 <= len(few) <= 10 and sorted(few) == sorted(toxicity.labelled_texts(texts, labels, most=10).collect())
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert filter_audit.audited(docs.limit(0), labels).isEmpty()
