@@ -10,6 +10,7 @@ from issueflow.functions.columns import (
     ntz_literal,
     repo_of_url,
     whole_seconds_between,
+    word_list,
 )
 from issueflow.functions.json import (
     LINE_MALFORMED,
@@ -38,4 +39,5 @@ __all__ = [
     "parse_document",
     "repo_of_url",
     "whole_seconds_between",
+    "word_list",
 ]

@@ -25,6 +25,12 @@ def repo_of_url(url: Column | str) -> Column:
     return F.when(found != "", found)
 
 
+def word_list(text: Column | str) -> Column:
+    """The words of a text in order, in lower case: runs of Unicode letters, marks and numbers; null has none."""
+    text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    return F.transform(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}\p{N}]+)"), F.lit(1)), F.lower)
+
+
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` (may be negative)."""
     return F.unix_seconds(F.col(end) if isinstance(end, str) else end) - F.unix_seconds(

@@ -26,6 +26,7 @@ from issueflow.plans import incremental as I
 from issueflow.plans import marts as M
 from issueflow.plans import quality_checks as Q
 from issueflow.plans import reports as R
+from issueflow.plans import search, severity_model
 from issueflow.plans import silver as S
 from issueflow.session import new_workspace, shared_root, use_pipeline_settings
 from issueflow.sources import api_pages as P
@@ -569,6 +570,29 @@ def comment_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.comment_edits(versions)
 
 
+def contributor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newcomers of each month still active in the months that follow."""
+    wh = Warehouse(spark, tables_dir)
+    return R.contributor_retention(wh.fact_issues(), wh.fact_comments())
+
+
+def missing_comments_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issues with fewer landed comments than the tracker counts."""
+    wh = Warehouse(spark, tables_dir)
+    return R.missing_comments_report(wh.fact_issues(), wh.fact_comments())
+
+
+def suggest_duplicate_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each issue, the earlier issue of its repository that it most likely repeats."""
+    return search.duplicate_suggestions(Warehouse(spark, tables_dir).fact_issues_with_flags())
+
+
+def issue_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked full-text index over issues and their discussions."""
+    wh = Warehouse(spark, tables_dir)
+    return search.search_index(wh.fact_issues(), wh.fact_comments())
+
+
 def severity_by_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Graded issues per repository and severity."""
     wh = Warehouse(spark, tables_dir)
@@ -653,6 +677,15 @@ def enrich_issue_severity(spark: SparkSession, tables_dir: str, run_time: dt.dat
     return log.append(grades, run_time.strftime("%Y%m%dT%H%M%S"))
 
 
+def predict_pending_severity(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The severity of every pending issue, predicted by a model of the grades logged so far.
+
+    The model and its accuracy on held-out grades are saved under ``root``.
+    """
+    return severity_model.predict_pending(pending_issues(spark, tables_dir), Warehouse(spark, tables_dir).table("severity_log"),
+                                          root or new_workspace(spark, "severity_model"))
+
+
 def grade_issue_severity_live(spark: SparkSession, tables_dir: str, client_factory, model_name: str,
                               partitions: int | None = None, batch_size: int | None = None,
                               root: str | None = None) -> DataFrame:

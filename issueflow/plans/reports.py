@@ -207,9 +207,35 @@ def user_renames(user_lines: DataFrame) -> DataFrame:
     )
 
 
+def contributor_retention(fact_issues: DataFrame, fact_comments: DataFrame) -> DataFrame:
+    """Per month in which users were first active, how many of them were active in it and in each later month.
+
+    Activity is reduced to one row per user and month first, so a prolific bot costs no more than anyone else.
+    """
+    activity = fact_issues.select("user_id", "created_at").union(fact_comments.select("user_id", "created_at"))
+    months = (activity.where("user_id IS NOT NULL AND created_at IS NOT NULL")
+              .select("user_id", F.trunc("created_at", "month").alias("month")).distinct())
+    cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    active = cohorts.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")).agg(
+        F.count("*").alias("active_users"))
+    # Everyone is active in their first month.
+    users = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_users", users).select(
+        "cohort_month", "months_since", "cohort_users", "active_users", half_away_ratio(F.col("active_users"), F.col("cohort_users")).alias("retention"))
+
+
 # Issues -------------------------------------------------------------------------------------------
 
 
+def missing_comments_report(fact_issues: DataFrame, fact_comments: DataFrame) -> DataFrame:
+    """Issues of which fewer comments have landed than the tracker itself counts."""
+    landed = fact_comments.where(F.col("issue_id").isNotNull()).groupBy("issue_id").agg(F.count("*").alias("landed_comments"))
+    counted = fact_issues.where("issue_id IS NOT NULL AND comments > 0").select("issue_id", "issue_url", F.col("comments").alias("tracker_comments"))
+    return (counted.join(landed, "issue_id", "left").na.fill(0, ["landed_comments"])
+            .withColumn("missing_comments", F.col("tracker_comments") - F.col("landed_comments")).where("missing_comments > 0")
+            .select("issue_id", "issue_url", "tracker_comments", "landed_comments", "missing_comments"))
+
+
 def stale_open_issues(fact_issues: DataFrame, as_of: Column, days: int = 90) -> DataFrame:
     """Open issues whose last update is more than ``days`` days before ``as_of``."""
     elapsed = F.unix_seconds(as_of.cast("timestamp")) - F.unix_seconds(F.col("updated_at"))
@@ -639,6 +665,27 @@ o AS (SELECT user_id, lag(login) OVER (PARTITION BY user_id ORDER BY seen_at, lo
 SELECT * FROM o WHERE old_login IS NOT NULL
 """
 
+CONTRIBUTOR_RETENTION_SQL = f"""
+WITH {_CTES},
+m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', created_at) AS DATE) AS month FROM (
+        SELECT user_id, created_at FROM f UNION ALL SELECT user_id, created_at FROM c)
+      WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+k AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY 1),
+n AS (SELECT cohort_month, count(*) AS cohort_users FROM k GROUP BY 1),
+a AS (SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, count(*) AS active_users
+      FROM m JOIN k USING (user_id) GROUP BY 1, 2)
+SELECT cohort_month, CAST(months_since AS INTEGER) AS months_since, cohort_users, active_users,
+       {_round_ratio('active_users', 'cohort_users')} AS retention FROM a JOIN n USING (cohort_month)
+"""
+
+MISSING_COMMENTS_REPORT_SQL = f"""
+WITH {_CTES},
+n AS (SELECT issue_id, count(*) AS landed FROM c WHERE issue_id IS NOT NULL GROUP BY 1)
+SELECT f.issue_id, f.issue_url, f.comments AS tracker_comments, coalesce(landed, 0) AS landed_comments,
+       f.comments - coalesce(landed, 0) AS missing_comments
+FROM f LEFT JOIN n ON n.issue_id = f.issue_id WHERE f.issue_id IS NOT NULL AND f.comments > coalesce(landed, 0)
+"""
+
 REPO_SUMMARY_SQL = f"""
 WITH {_CTES},
 iss AS (SELECT {_repo('issue_url')} AS repo, count(*) AS issues, count(*) FILTER (WHERE is_pull_request) AS pull_requests,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from issueflow import jobs
+from issueflow.plans import reports
 from issueflow.session import new_workspace
 from tests.fixtures import both_loads, raw_frame
 
@@ -32,6 +33,8 @@ EXPECTED = {
     "association_mix": [("o/r", None, "5", "2")],
     "user_renames": [("2", "bo", "bo2", "2024-02-02 00:00:00")],
     "orphan_comments": [],
+    "missing_comments_report": [("101", f"{URL}1", "9", "3", "6")],
+    "contributor_retention": [("2024-01-01", "0", "3", "3", "1.0")],
     "label_summary": [("11", "bug", "1", "0", "2.5"), ("12", "Docs", "2", "0", "3.75")],
     "label_co_occurrence": [("11", "12", "1")],
     "milestone_progress": [("21", "1.0", "open", "2024-03-01 00:00:00", "1", "0", "1", "100.0", "false")],
@@ -56,3 +59,11 @@ def tables(spark) -> str:
 def test_report(spark, tables, name):
     found = getattr(jobs, name)(spark, tables)
     assert sorted(map(tuple, found.select([F.col(c).cast("string") for c in found.columns]).collect()), key=str) == EXPECTED[name]
+
+
+def test_retention_by_month_of_first_activity(spark):
+    days = [(1, "2024-01-31"), (1, "2024-01-01"), (1, "2024-03-01"), (2, "2024-01-05"), (3, "2024-01-09"), (3, "2025-01-31"), (4, "2024-03-31"), (None, "2024-01-01"), (5, None)]
+    rows = spark.createDataFrame(days, "user_id int, day string").select("user_id", F.col("day").cast("timestamp").alias("created_at"))
+    found = reports.contributor_retention(rows.where("user_id % 2 = 1"), rows.where("user_id % 2 = 0 OR user_id IS NULL OR user_id = 1"))
+    assert sorted((str(r.cohort_month), *r[1:]) for r in found.collect()) == [
+        ("2024-01-01", 0, 3, 3, 1.0), ("2024-01-01", 2, 3, 1, 0.333333), ("2024-01-01", 12, 3, 1, 0.333333), ("2024-03-01", 0, 1, 1, 1.0)]
