@@ -32,31 +32,18 @@ def is_object_text(raw: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
-def parse_line(raw: Column | str) -> Column:
-    """The line parsed as the only element of a JSON array, or null when that is not valid JSON.
+def parse_document(raw: Column | str) -> Column:
+    """The line parsed as a VARIANT when it is exactly one JSON document, else null.
 
-    Spark's parser stops after one complete document and ignores what follows;
-    inside brackets, a second document or trailing text is a syntax error, so two
-    records run together on one line are rejected instead of half read.
+    Spark's parser stops after one complete document and ignores what follows.  So
+    the line is parsed as the first element of an array whose second is a hash of
+    the line: two records run together or trailing text are a syntax error, and a
+    line that closes the array itself can't know the hash that has to follow.
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-
-
-def single_document(parsed: Column) -> Column:
-    """True when the bracketed parse holds exactly one element."""
-    return parsed.isNotNull() & F.variant_get(parsed, "$[1]", "variant").isNull()
-
-
-def document_of(parsed: Column) -> Column:
-    """The document inside a bracketed parse."""
-    return F.variant_get(parsed, "$[0]", "variant")
-
-
-def parse_document(raw: Column | str) -> Column:
-    """The line parsed as a VARIANT when it is exactly one JSON document, else null."""
-    parsed = parse_line(raw)
-    return F.when(single_document(parsed), document_of(parsed))
+    seal = F.xxhash64(raw)
+    parsed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), seal.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(parsed, "$[1]", "long") == seal, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def line_class(raw: Column | str, doc: Column) -> Column:
@@ -71,18 +58,23 @@ def line_class(raw: Column | str, doc: Column) -> Column:
     )
 
 
-# The JSON types that hold each Spark type; instants are text.
-JSON_KINDS = {"string": "^STRING$", "timestamp": "^STRING$", "boolean": "^BOOLEAN$", "bigint": r"^(BIGINT|DECIMAL\(\d+,0\))$"}
+# The JSON types that hold each Spark type; instants are text, and ids whole numbers of any length.
+WHOLE_NUMBER = r"^(BIGINT|DECIMAL\(\d+,0\))$"
+JSON_KINDS = {"string": "^STRING$", "timestamp": "^STRING$", "boolean": "^BOOLEAN$", "bigint": WHOLE_NUMBER, "id": WHOLE_NUMBER}
 
 
 def json_field(doc: Column, path: str, spark_type: str) -> Column:
-    """A strictly typed value at a JSON path; missing key or JSON null gives null, another JSON type an error."""
+    """A strictly typed value at a JSON path; missing key or JSON null gives null, another JSON type an error.
+
+    The type ``id`` is a whole number read as exact decimal text.
+    """
     kind = F.schema_of_variant(F.variant_get(doc, path, "variant"))
     wrong = kind.isNotNull() & (kind != "VOID") & ~kind.rlike(JSON_KINDS[spark_type])
     message = F.concat(F.lit(f"{path} should hold a {spark_type}, not a "), kind)
+    spark_type = "string" if spark_type == "id" else spark_type
     return F.when(wrong, F.raise_error(message).cast(spark_type)).otherwise(F.variant_get(doc, path, spark_type))
 
 
 def id_text(doc: Column, path: str = "$.id") -> Column:
-    """An id at a JSON path as exact decimal text (every digit kept, even above 2^53)."""
+    """An id at a JSON path as text (every digit kept, even above 2^53), of whatever JSON type it is."""
     return F.variant_get(doc, path, "string")

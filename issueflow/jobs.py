@@ -740,7 +740,8 @@ def extract_live(spark: SparkSession, root: str, **options: str) -> DataFrame:
 
 def extraction_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per extraction run and entity: pages, records, failure and truncation."""
-    return P.run_status(P.pages_read(Warehouse(spark, tables_dir).table("api_pages")))
+    pages = Warehouse(spark, tables_dir).table("api_pages")
+    return P.run_status(P.pages_read(pages), pages)
 
 
 # Streaming ----------------------------------------------------------------------------------------
@@ -762,6 +763,19 @@ def load_new_files_incremental(spark: SparkSession, tables_dir: str, root: str |
     return read_loaded(wh.spark, f"{root}/bronze", BRONZE_OUTPUT)
 
 
+def compact_bronze_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Bronze history with one row per distinct line, after loading what is new under ``root``.
+
+    Later loads and batches under the same ``root`` read the compacted rows instead of the lines they stand for.
+    """
+    from issueflow.streaming.loads import compact_bronze
+
+    root = root or new_workspace(use_pipeline_settings(spark), "bronze_history")
+    load_new_files_incremental(spark, tables_dir, root)
+    return compact_bronze(spark, f"{root}/bronze").select(
+        "entity", "raw_json", "record_id", "first_loaded_at", "last_loaded_at", "source_file", "copies")
+
+
 def stream_issue_facts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The issue fact table kept current from the landed issue stream."""
     from issueflow.sources.raw import stream_raw
@@ -848,3 +862,30 @@ def run_landed_batch(spark: SparkSession, landed: str, root: str, run_time: dt.d
     shared_root(spark)
     streams = {e: stream_landed_files(spark, landed, stream_glob(f"entity={e}")) for e in ENTITIES}
     return run(spark, streams, root, run_time, severity_log, model_replies, gate=gate, grading=model_replies is not None)
+
+
+def run_batch_from_api(spark: SparkSession, tables_dir: str, root: str | None = None, run_time: dt.datetime | None = None) -> DataFrame:
+    """From recorded API pages to published marts in one run; returns the issue lifecycle mart.
+
+    Every listing is read to its end and landed under ``<root>/landed``, one file per run, repository and entity; those
+    that failed land nothing and are reported in ``<root>/listings``.  The landed files are then loaded and every table
+    of the daily batch is built.  Given the same ``root`` again, listings that have landed before are left out.
+    """
+    from issueflow.plans.batch import DailyBatch
+    from issueflow.plans.batch import run_daily_batch as run
+
+    wh = Warehouse(spark, tables_dir)
+    root, pages = root or new_workspace(wh.spark, "api_batch"), wh.table("api_pages")
+    listings = VersionedTable(wh.spark, f"{root}/listings")
+    status = P.run_status(P.pages_read(pages, capped=False), pages)
+    records = P.extracted_records(pages, capped=False)
+    if listings.versions():
+        landed = listings.read(*listings.versions()).where("NOT failed").select("run_id", "entity").distinct()
+        records = records.join(landed, ["run_id", "entity"], "left_anti")
+        status = status.join(landed, ["run_id", "entity"], "left_anti")
+    P.land_records(P.placed_records(records, pages), f"{root}/landed")
+    listings.write(status)
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    streams = {e: P.stream_placed_records(wh.spark, f"{root}/landed", e) for e in ENTITIES}
+    run(wh.spark, streams, f"{root}/warehouse", run_time, None, None, gate=False, grading=False)
+    return DailyBatch(wh.spark, f"{root}/warehouse", run_time).current("mart_issue_lifecycle")

@@ -20,15 +20,21 @@ from issueflow.operators.merge import MergedTable
 from issueflow.operators.versions import VersionedTable
 from issueflow.plans import enrich as E
 from issueflow.plans import gold as G
-from issueflow.plans import incremental as I
 from issueflow.plans import marts as M
 from issueflow.plans import quality_checks as Q
 from issueflow.plans import silver as S
-from issueflow.plans.bronze import LINE_VALID
-from issueflow.streaming.loads import BRONZE_OUTPUT, REJECT_OUTPUT, load_new_files, read_bronze, read_loaded
+from issueflow.plans.bronze import LINE_VALID, record_name
+from issueflow.sources.raw import ENTITIES
+from issueflow.streaming.loads import REJECT_OUTPUT, compact_bronze, load_new_files, loaded_batches, read_bronze, read_loaded
 
-# Tables that grow by merges, and their keys; all others are rebuilt.
-FACT_KEYS = {"fact_issues_full_load": "issue_id", "fact_comments_full_load": "comment_id"}
+# Tables that grow by merges; all others are rebuilt.
+FACTS = ("fact_issues_full_load", "fact_comments_full_load")
+# Facts are merged by a key that records without an id have too.
+RECORD = "record_name"
+# Comment facts hold batches of issues and of comments; both numbers make up the number of a merge.
+MANY_BATCHES = 1_000_000
+# Bronze history is compacted once an entity has so many new batches.
+COMPACT_AFTER = 30
 
 
 class DailyBatch:
@@ -47,7 +53,7 @@ class DailyBatch:
         return VersionedTable(self.spark, f"{self.root}/tables/{name}")
 
     def fact_table(self, name: str) -> MergedTable:
-        return MergedTable(self.spark, f"{self.root}/tables/{name}", FACT_KEYS[name])
+        return MergedTable(self.spark, f"{self.root}/tables/{name}", RECORD)
 
     def _marker(self, step: str, run_id: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/runs/{step}/{run_id or self.run_id}")
@@ -93,29 +99,33 @@ class DailyBatch:
             return dict(counts)
 
     def current(self, name: str) -> DataFrame | None:
-        if name in FACT_KEYS:
-            return self.fact_table(name).current()
-        return self.table(name).current()
+        rows = self.fact_table(name).current() if name in FACTS else self.table(name).current()
+        return None if rows is None else rows.drop(RECORD)
 
     # steps ------------------------------------------------------------------------------------
 
     def load(self, streams: Mapping[str, DataFrame]) -> dict[str, int]:
         load_new_files(streams, f"{self.root}/bronze", f"{self.root}/rejects", f"{self.root}/checkpoints")
-        bronze = read_loaded(self.spark, f"{self.root}/bronze", BRONZE_OUTPUT)
+        loaded = sum(self.lines(entity).agg(F.sum("copies")).first()[0] or 0 for entity in ENTITIES)
         rejects = read_loaded(self.spark, f"{self.root}/rejects", REJECT_OUTPUT)
-        return {"load_bronze_tables": bronze.count(), "quarantine_malformed_lines": rejects.count()}
+        return {"load_bronze_tables": loaded, "quarantine_malformed_lines": rejects.count()}
 
-    def lines(self, entity: str) -> DataFrame:
-        """Bronze rows of an entity in the shape of classified landed lines."""
-        return read_bronze(self.spark, f"{self.root}/bronze", entity).withColumn("line_class", F.lit(LINE_VALID))
+    def lines(self, entity: str, held: int = 0) -> DataFrame:
+        """Bronze rows of an entity, or those of batches after the first ``held``, in the shape of classified landed lines."""
+        return read_bronze(self.spark, f"{self.root}/bronze", entity, held).withColumn("line_class", F.lit(LINE_VALID))
+
+    def compact(self) -> dict[str, int]:
+        """Compact bronze history if it has grown by many batches."""
+        compact_bronze(self.spark, f"{self.root}/bronze", COMPACT_AFTER)
+        return {}
 
     def rebuild_dimensions(self) -> dict[str, int]:
         issues, comments = self.lines("issues"), self.lines("comments")
         # Current issue records feed two silver tables; select them once.
         current = self.table("current_issue_records").write(S.current_records(issues))
         built = {
-            "silver_issues": S.silver_issues_from_current(current),
-            "silver_comments": S.silver_comments(comments),
+            "silver_issues": S.silver_issues_from_current(current, [record_name().alias(RECORD)]),
+            "silver_comments": S.silver_comments(comments, [record_name().alias(RECORD)]),
             "silver_labels": S.silver_labels(self.lines("labels")),
             "silver_milestones": S.silver_milestones(self.lines("milestones")),
             "silver_issue_labels": S.silver_issue_labels_from_current(current),
@@ -134,18 +144,30 @@ class DailyBatch:
         return counts
 
     def upsert_facts(self) -> dict[str, int]:
-        """Full tables at first, later only the lines loaded since."""
-        silver_issues = self.current("silver_issues")
-        issues, comments = (self.fact_table(name) for name in FACT_KEYS)
-        if issues.versions():
-            I.merge_issue_facts(issues, self.lines("issues"))
-        else:
-            issues.merge(G.fact_issues(silver_issues))
-        if comments.versions():
-            I.merge_comment_facts(comments, self.lines("comments"), silver_issues)
-        else:
-            comments.merge(G.fact_comments(self.current("silver_comments"), silver_issues))
-        return {name: self.current(name).count() for name in FACT_KEYS}
+        """Merge the records that new bronze batches touch, as they are now, and comments on issues that are new.
+
+        Each fact table's newest merge is numbered by the bronze batches it holds.  A line counts as new by its batch,
+        not by its load time, so one that arrives late still reaches the facts.
+        """
+        issues, comments = (self.fact_table(name) for name in FACTS)
+        silver_issues, silver_comments = (self.table(name).current() for name in ("silver_issues", "silver_comments"))
+        loaded = {e: loaded_batches(self.spark, f"{self.root}/bronze", e) for e in ("issues", "comments")}
+        held_issues = (issues.versions() or [0])[-1]
+        linked_issues, held_comments = divmod((comments.versions() or [0])[-1], MANY_BATCHES)
+
+        def touched(silver: DataFrame, entity: str, held: int) -> DataFrame:
+            """The current records of which the batches after ``held`` bring a version."""
+            return silver.join(self.lines(entity, held).select(record_name().alias(RECORD)).distinct(), RECORD, "left_semi") if held else silver
+
+        if (linked_issues, held_comments) != (loaded["issues"], loaded["comments"]):
+            changed = touched(silver_comments, "comments", held_comments)
+            if linked_issues:
+                urls = touched(silver_issues, "issues", linked_issues).select("issue_url").distinct()
+                changed = changed.union(silver_comments.join(urls, "issue_url", "left_semi").select(changed.columns)).dropDuplicates([RECORD])
+            comments.merge(G.fact_comments(changed, silver_issues), loaded["issues"] * MANY_BATCHES + loaded["comments"])
+        if held_issues != loaded["issues"]:
+            issues.merge(G.fact_issues(touched(silver_issues, "issues", held_issues)), loaded["issues"])
+        return {name: self.current(name).count() for name in FACTS}
 
     def rebuild_marts(self) -> dict[str, int]:
         facts = self.current("fact_issues_full_load")
@@ -195,6 +217,7 @@ def run_daily_batch(
     batch.step("dimensions", batch.rebuild_dimensions, from_lines=True)
     batch.step("facts", batch.upsert_facts, from_lines=True)
     batch.step("marts", batch.rebuild_marts, from_lines=True)
+    batch.step("compaction", batch.compact)
     batch.step("quality", batch.check, from_lines=True)
     failed = batch.failed_checks()
     if failed and gate:

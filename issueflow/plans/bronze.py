@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issueflow.functions import (
@@ -23,12 +23,22 @@ from issueflow.functions import (
     parse_document,
 )
 from issueflow.operators.dedupe import latest_per_key
-from issueflow.sources.raw import ENTITIES
+from issueflow.sources.raw import ENTITIES, PLACE
 
 BRONZE_COLUMNS = ["entity", "raw_json", "ingestion_timestamp", "source_file", "record_id"]
 REJECT_COLUMNS = ["entity", "raw_json", "ingestion_timestamp", "source_file"]
 
 
+
+def _place(df: DataFrame) -> list[str]:
+    return [PLACE] if PLACE in df.columns else []
+
+
+def record_name(id_col: str = "record_id", raw_col: str = "raw_json") -> Column:
+    """A key that every record has: its id, or a digest of its line if it has none."""
+    return F.coalesce(F.concat(F.lit("id "), F.col(id_col)), F.sha2(F.col(raw_col), 256))
+
+
 def classify_lines(raw: DataFrame, entity: str) -> DataFrame:
     """Tag each landed line with its entity, parsed document, class and top-level id."""
     parsed = raw.select(
@@ -36,6 +46,7 @@ def classify_lines(raw: DataFrame, entity: str) -> DataFrame:
         "raw_json",
         "ingestion_timestamp",
         "source_file",
+        *_place(raw),
         parse_document("raw_json").alias("doc"),
     )
     classified = parsed.withColumn("line_class", line_class("raw_json", F.col("doc")))
@@ -69,10 +80,31 @@ def valid_records(classified: DataFrame) -> DataFrame:
 
 def bronze_rows(classified: DataFrame, with_document: bool = False) -> DataFrame:
     """Rows appended to the bronze tables: every valid line, repeats kept."""
-    cols = BRONZE_COLUMNS + (["doc"] if with_document else [])
+    cols = BRONZE_COLUMNS + (["doc", *_place(classified)] if with_document else [])
     return valid_records(classified).select(*cols)
 
 
+def compacted_rows(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with one row per distinct line of each entity, whatever number of loads repeated it.
+
+    ``copies`` tells how many lines a row stands for, ``first_loaded_at`` and ``last_loaded_at`` when they were loaded;
+    ``source_file`` is that of the last load.  Rows that were compacted before bring their own ``copies`` and
+    ``first_loaded_at``, so compacting again changes nothing.  Models built on the result, with ``last_loaded_at`` as
+    the load time, pick the same current records.
+    """
+    compacted = "copies" in bronze.columns
+    loaded = F.col("ingestion_timestamp")
+    newest_first = F.struct((-F.unix_micros(loaded.cast("timestamp"))).alias("age"), "source_file")
+    place = [F.max(F.struct(loaded, PLACE))[PLACE].alias(PLACE) for _ in _place(bronze)]
+    return bronze.groupBy("entity", "raw_json").agg(
+        F.min("record_id").alias("record_id"),  # a line has one id
+        F.min("first_loaded_at" if compacted else loaded).alias("first_loaded_at"),
+        F.max(loaded).alias("last_loaded_at"),
+        F.min(newest_first)["source_file"].alias("source_file"),
+        F.sum("copies" if compacted else F.lit(1)).cast("long").alias("copies"),
+        *place)
+
+
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """Malformed lines, kept whole for inspection."""
     keep = F.when(F.col("line_class") == LINE_MALFORMED, F.array(F.lit(True))).otherwise(

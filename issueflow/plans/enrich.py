@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from issueflow.functions.json import is_object_text, parse_document
 from issueflow.operators.dedupe import latest_per_key
+from issueflow.operators.versions import VersionedTable
 from issueflow.plans import gold as _gold
 from issueflow.plans.marts import ENRICHED_COLUMNS
 from issueflow.session import ship_package
@@ -178,32 +179,34 @@ class SeverityLog:
         self.seed = seed
 
     def append(self, grades: DataFrame, run_id: str) -> DataFrame:
-        """Write the grades of issues that have none yet and return the rows written."""
+        """Write the grades of issues that have none yet and return the rows written; without any, nothing is written."""
         new = grades.select(*ENRICHED_COLUMNS).join(self.read().select("issue_id"), "issue_id", "left_anti").select(*ENRICHED_COLUMNS)
+        if new.isEmpty():
+            return self.spark.createDataFrame([], self.empty_schema())
         path = f"{self.root}/run={run_id}-{uuid.uuid4().hex}"
         new.write.parquet(path)
         return self.spark.read.schema(self.empty_schema()).parquet(path)
 
     def count(self, run_id: str) -> int:
         """How many grades a run has appended so far."""
-        return sum(rows.count() for name, rows in self._appended() if name.startswith(f"run={run_id}-"))
+        return self._rows([name for name in self._appended() if name.startswith(f"run={run_id}-")]).count()
 
-    def _appended(self) -> list[tuple[str, DataFrame]]:
-        from issueflow.operators.versions import VersionedTable
+    def _appended(self) -> list[str]:
+        """The folders of all committed appends."""
+        folder = VersionedTable(self.spark, self.root)
+        path, fs = folder._fs()
+        return [name for name in folder.folders() if name.startswith("run=") and fs.exists(path.suffix(f"/{name}/_SUCCESS"))]
 
-        path, fs = VersionedTable(self.spark, self.root)._fs()
-        if not fs.exists(path):
-            return []
-        folders = [status.getPath() for status in fs.listStatus(path)]
-        return [(f.getName(), self.spark.read.schema(self.empty_schema()).parquet(f"{self.root}/{f.getName()}").select(*ENRICHED_COLUMNS))
-                for f in folders if f.getName().startswith("run=") and fs.exists(f.suffix("/_SUCCESS"))]
+    def _rows(self, folders: list[str]) -> DataFrame:
+        """The rows of several appends, in one scan."""
+        if not folders:
+            return self.spark.createDataFrame([], self.empty_schema())
+        return self.spark.read.schema(self.empty_schema()).parquet(*[f"{self.root}/{name}" for name in folders]).select(*ENRICHED_COLUMNS)
 
     def read(self) -> DataFrame:
         """Seed rows and every committed append."""
-        out = self.spark.createDataFrame([], self.empty_schema()) if self.seed is None else self.seed.select(*ENRICHED_COLUMNS)
-        for _, rows in self._appended():
-            out = out.unionByName(rows)
-        return out
+        appended = self._rows(self._appended())
+        return appended if self.seed is None else self.seed.select(*ENRICHED_COLUMNS).unionByName(appended)
 
     @staticmethod
     def empty_schema() -> str:

@@ -72,6 +72,7 @@ def fact_comments(silver_comments: DataFrame, silver_issues: DataFrame) -> DataF
         date_key("created_at").alias("created_date_key"),
         date_key("updated_at").alias("updated_date_key"),
         "ingestion_timestamp",
+        *[c for c in silver_comments.columns if c not in (*FACT_COMMENT_COLUMNS, "issue_url", "source_file")],
     )
 
 

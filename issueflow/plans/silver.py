@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issueflow.functions import id_text, json_field
+from issueflow.functions import json_field
 from issueflow.operators.dedupe import latest_per_key, record_key
 from issueflow.plans.bronze import valid_records
+from issueflow.sources.raw import PLACE
 
 LINEAGE = ["source_file", "ingestion_timestamp"]
 
@@ -72,22 +73,22 @@ USER_FIELDS = [
 
 def typed_columns(doc: Column, fields) -> list[Column]:
     """Strictly typed columns read from a parsed document."""
-    cols = []
-    for name, path, kind in fields:
-        value = id_text(doc, path) if kind == "id" else json_field(doc, path, kind)
-        cols.append(value.alias(name))
-    return cols
+    return [json_field(doc, path, kind).alias(name) for name, path, kind in fields]
 
 
-def current_order(has_updated_at: bool = True) -> list[Column]:
+def current_order(has_updated_at: bool = True, has_place: bool = False) -> list[Column]:
     """Current-record order: latest load, then latest update, then greatest line text.
 
+    Records read from an API come in order of run, page and position before their text.
+
     Identical lines landed in two files by the same load are told apart by the
     file name, ascending, so the choice is deterministic.
     """
     order = [F.col("ingestion_timestamp").desc()]
     if has_updated_at:
         order.append(F.col("_updated_at").desc_nulls_last())
+    if has_place:
+        order.append(F.col(PLACE).desc())
     order.append(F.col("raw_json").desc())
     order.append(F.col("source_file").asc())
     return order
@@ -99,12 +100,13 @@ def current_records(bronze: DataFrame, has_updated_at: bool = True) -> DataFrame
     Returns ``record_id``, ``raw_json`` and lineage; the document is re-parsed by
     the caller after the shuffle.
     """
-    cols = [F.col("record_id"), F.col("raw_json"), *[F.col(c) for c in LINEAGE]]
+    placed = PLACE in bronze.columns
+    cols = [F.col("record_id"), F.col("raw_json"), *[F.col(c) for c in LINEAGE], *([F.col(PLACE)] if placed else [])]
     if has_updated_at:
         cols.append(json_field(F.col("doc"), "$.updated_at", "timestamp").alias("_updated_at"))
     lines = valid_records(bronze).select(*cols)
-    picked = latest_per_key(lines, [F.col("record_id"), record_key("record_id")], current_order(has_updated_at))
-    return picked.drop("_updated_at")
+    picked = latest_per_key(lines, [F.col("record_id"), record_key("record_id")], current_order(has_updated_at, placed))
+    return picked.drop("_updated_at", PLACE)
 
 
 def _typed(current: DataFrame, fields, extra: list[Column] | None = None) -> DataFrame:
@@ -117,9 +119,9 @@ def silver_issues(bronze_issues: DataFrame) -> DataFrame:
     return silver_issues_from_current(current_records(bronze_issues))
 
 
-def silver_issues_from_current(current: DataFrame) -> DataFrame:
-    """``silver_issues`` from already selected current records (``current_records`` output)."""
-    return _typed(current, ISSUE_FIELDS)
+def silver_issues_from_current(current: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+    """``silver_issues`` from already selected current records (``current_records`` output), with ``extra`` columns."""
+    return _typed(current, ISSUE_FIELDS, extra)
 
 
 def silver_issues_with_flags(bronze_issues: DataFrame) -> DataFrame:
@@ -142,9 +144,9 @@ def silver_issue_versions(bronze_issues: DataFrame) -> DataFrame:
     return valid.select(*typed_columns(F.col("doc"), ISSUE_FIELDS), *LINEAGE)
 
 
-def silver_comments(bronze_comments: DataFrame) -> DataFrame:
-    """Current comment records, typed; the parent issue is known only by its url."""
-    return _typed(current_records(bronze_comments), COMMENT_FIELDS)
+def silver_comments(bronze_comments: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+    """Current comment records, typed; the parent issue is known only by its url.  ``extra`` columns are appended."""
+    return _typed(current_records(bronze_comments), COMMENT_FIELDS, extra)
 
 
 def silver_labels(bronze_labels: DataFrame) -> DataFrame:
@@ -169,10 +171,10 @@ def silver_issue_labels_from_current(current: DataFrame) -> DataFrame:
     """``silver_issue_labels`` from already selected current issue records."""
     doc = F.parse_json(F.col("raw_json"))
     current = current.select(
-        id_text(doc).alias("issue_id"), F.variant_get(doc, "$.labels", "array<variant>").alias("_labels")
+        json_field(doc, "$.id", "id").alias("issue_id"), F.variant_get(doc, "$.labels", "array<variant>").alias("_labels")
     )
     return current.select("issue_id", F.explode("_labels").alias("_label")).select(
-        "issue_id", id_text(F.col("_label"), "$.id").alias("label_id")
+        "issue_id", json_field(F.col("_label"), "$.id", "id").alias("label_id")
     )
 
 

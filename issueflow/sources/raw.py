@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 ENTITIES = ("issues", "comments", "labels", "milestones")
 
+# Where a record stood when it was extracted; only records read from an API have one.
+PLACE = "place"
+
 RAW_LINE_SCHEMA = "raw_json string, ingestion_timestamp timestamp_ntz, source_file string"
 
 

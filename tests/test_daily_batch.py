@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from issueflow import jobs
 from issueflow.jobs import Warehouse
 from issueflow.operators.versions import VersionedTable
-from issueflow.plans.batch import DailyBatch, run_daily_batch
+from issueflow.plans.batch import FACTS, DailyBatch, run_daily_batch
 from issueflow.plans.quality_checks import QualityGateError
 from issueflow.session import new_workspace
 from issueflow.sources.raw import RAW_LINE_SCHEMA
 from tests.conftest import assert_same_rows
-from tests.fixtures import COMMENTS_1, FIRST_LOAD, ISSUES_1, LABELS_1, MILESTONES_1, both_loads, first_load
+from tests.fixtures import COMMENTS_1, FIRST_LOAD, ISSUES_1, LABELS_1, MILESTONES_1, both_loads, first_load, raw_frame
 
 
 def test_daily_batch_counts_match_the_queries_and_a_rerun_changes_nothing(spark, sf0001):
@@ -51,17 +51,24 @@ def test_new_lines_are_merged_into_the_facts(spark):
     root = new_workspace(spark, "test_batch_growth")
     first, both = first_load(spark), both_loads(spark)
     second = both["issues"].where(F.col("ingestion_timestamp") > F.lit(FIRST_LOAD).cast("timestamp_ntz"))
+    # Made up for the test: lines that arrive last but carry the oldest load time, one of them without an id.
+    old = dt.datetime(2024, 1, 15)
+    late = {"issues": raw_frame(spark, ['{"id":105,"url":"u/5","created_at":"2024-01-02T00:00:00Z"}', '{"title":"no id"}', ISSUES_1[1]], old, "issues"),
+            "comments": raw_frame(spark, ['{"id":206,"issue_url":"u/5"}', '{"issue_url":"u/1"}', COMMENTS_1[0]], old, "comments")}
     published = []
-    for day, loads in enumerate((first, {"issues": second}), start=1):
+    for day, loads in enumerate((first, {"issues": second}, late), start=1):
         for entity, rows in loads.items():
             rows.coalesce(1).write.mode("append").parquet(f"{root}/landed/{entity}")
         streams = {e: spark.readStream.schema(RAW_LINE_SCHEMA).parquet(f"{root}/landed/{e}") for e in first}
         run_time = dt.datetime(2024, 2, day, 12, tzinfo=dt.timezone.utc)
         published.append({r.table_name: r.row_count for r in run_daily_batch(
             spark, streams, f"{root}/warehouse", run_time, None, None, gate=False, grading=False).collect()})
-    assert [p["fact_issues_full_load"] for p in published] == [3, 4]
-    facts = DailyBatch(spark, f"{root}/warehouse", run_time).current("fact_issues_full_load")
-    assert_same_rows(facts.collect(), Warehouse(spark, "unused", raws=both).fact_issues().collect())
+        raws = {e: spark.read.schema(RAW_LINE_SCHEMA).parquet(f"{root}/landed/{e}") for e in first}
+        batch = DailyBatch(spark, f"{root}/warehouse", run_time)
+        for name in FACTS:
+            assert_same_rows(batch.current(name).collect(), getattr(Warehouse(spark, "unused", raws=raws), name)().collect())
+    assert [p["fact_issues_full_load"] for p in published] == [3, 4, 6]
+    assert [p["fact_comments_full_load"] for p in published] == [5, 5, 7]
 
 
 def test_from_pages_to_marts(spark, tmp_path):

@@ -32,6 +32,20 @@ def test_ids_offsets_and_nulls(spark):
     assert (other.user_id, other.milestone_id, other.locked) == ("9007199254740995", "7", True)
 
 
+@pytest.mark.parametrize("line", ['{"id":1}] , [{"id":2}', '{"id":1}],{}', '{"id":1},{"id":2}', '{"id":1}{"id":2}', '{"id":1},0', '{"id":1'])
+def test_lines_that_are_not_one_object_are_malformed(spark, line):
+    # Made-up lines that hold more or less than one record.
+    lines = classify_lines(raw_frame(spark, [line, '{"id":3,"labels":[{"id":4}]}'], LOADED, "issues"), "issues")
+    assert [row.line_class for row in lines.collect()] == ["malformed", "valid"]
+
+
+@pytest.mark.parametrize("ids", ['"id":"abc"', '"id":2.5', '"id":true', '"id":{"a":1}', '"id":1,"user":{"id":"7"}', '"id":1,"milestone":{"id":[]}'])
+def test_ids_are_whole_numbers(spark, ids):
+    # Made-up records with an id of another JSON type.
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        _silver(spark, [f"{{{ids}}}"]).collect()
+
+
 @pytest.mark.parametrize("field", ['"comments":"many"', '"comments":2.5', '"title":42', '"locked":1', '"created_at":1700000000'])
 def test_a_value_of_the_wrong_type_fails_the_job(spark, field):
     # Made-up records with one value of another JSON type.
