@@ -24,18 +24,24 @@ from issueflow.llm.words import Texts, counts, laid_out, mix, texts_of, windows
 from issueflow.session import ship_package
 
 WINDOW = 8
-# The most slots a template window may have; with more, it says too little.
-MAX_SLOTS = 4
-# A document holds a question if it matches this share of the question's windows.
+# A document holds a question if it matches this share of the question's windows as they stand, or this share of the
+# words that are no slots in all its windows, so that windows of hardly anything but numbers say little.
 MIN_SHARE = 0.2
 # Windows of documents are looked up in a bit map of this many hash prefixes before they are joined.
 PREFIX_BITS = 20
 
 NUMBER_WORDS = ("two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve", "twenty",
                 "thirty", "forty", "fifty", "hundred", "thousand", "million")
-UNITS = ("mm", "cm", "m", "km", "inches", "feet", "yards", "miles", "g", "kg", "grams", "kilograms", "pounds", "ounces", "tons",
-         "ml", "l", "liters", "litres", "gallons", "seconds", "minutes", "hours", "days", "weeks", "months", "years",
-         "cents", "dollars", "euros", "percent", "degrees", "mph", "watts", "volts")
+UNITS = ("mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles", "g", "kg", "gram", "grams",
+         "kilogram", "kilograms", "pound", "pounds", "ounce", "ounces", "ton", "tons", "ml", "l", "liter", "liters", "litre", "litres",
+         "gallon", "gallons", "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months",
+         "year", "years", "cent", "cents", "dollar", "dollars", "euro", "euros", "percent", "degree", "degrees", "mph", "watt", "watts",
+         "volt", "volts")
+# Words that often open a sentence; another capitalised word there counts as a name.
+OPENERS = ("a", "after", "all", "an", "and", "as", "at", "before", "both", "but", "by", "calculate", "can", "compute", "consider", "determine",
+           "does", "during", "each", "every", "evaluate", "find", "for", "from", "given", "he", "her", "his", "how", "i", "if", "in", "is", "it",
+           "its", "let", "my", "no", "of", "on", "one", "our", "she", "show", "so", "solve", "some", "suppose", "that", "the", "their", "then",
+           "there", "these", "they", "this", "to", "we", "what", "when", "where", "which", "while", "who", "why", "with", "write", "you", "your")
 
 _BYTES = np.arange(256)
 _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
@@ -64,12 +70,13 @@ def _tokens(texts: Texts, lower: Texts) -> tuple[np.ndarray, np.ndarray, np.ndar
     starts, ends, first = _spans(texts)
     plain = lower.hashes(*_spans(lower)[:2])
     number = _DIGIT[data[starts]] | np.isin(plain, _word_hashes(NUMBER_WORDS))
-    unit = np.isin(plain, _word_hashes(UNITS)) & np.concatenate([[False], number[:-1]])[:len(number)]
+    # Abbreviations mean a unit only after a number.
+    unit = np.isin(plain, _word_hashes(UNITS)) & ((ends - starts > 2) | np.concatenate([[False], number[:-1]])[:len(number)])
     opening = np.zeros(len(starts), bool)
     opening[first[:-1][np.diff(first) > 0]] = True
     gaps = np.concatenate([[0], ends[:-1]])[:len(ends)]
     opening[1:] |= counts(_STOP[data], gaps, starts)[1:] > 0
-    name = _UPPER[data[starts]] & ~opening
+    name = _UPPER[data[starts]] & ~(opening & np.isin(plain, _word_hashes(OPENERS)))
     after = np.minimum(np.append(starts[1:], len(data))[:len(starts)], np.repeat(texts.offsets[1:], np.diff(first)))
     return plain, np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], plain), first, counts(_STOP[data], ends, after) > 0
 
@@ -103,7 +110,7 @@ def _windows(texts: Texts, lower: Texts, shapes: list[int] | None) -> dict[str,
     place = np.arange(len(as_is)) - at[owner]
     begin = place + first[owner]
     slots = counts(plain != template, begin, begin + WINDOW)
-    use = (slots > 0) & (slots <= MAX_SLOTS)
+    use = (slots > 0) & (slots < WINDOW)  # slots alone say nothing
     full = np.zeros(len(as_is) + np.count_nonzero(use), np.int64)
     short = list(_short_runs(plain, first, stopped, shapes))
     found = {"owner": [owner, owner[use], *(s[0] for s in short)], "place": [place, place[use], *(s[1] for s in short)],
@@ -149,12 +156,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold which benchmark questions: ``doc_id``, ``item_id``, ``matched`` windows and their ``share``.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; null texts and null ids
-    hold nothing.  Questions of fewer than ``WINDOW`` tokens are found as exact copies, whatever their case.
+    hold nothing.  Questions of fewer than ``WINDOW`` tokens are found as exact copies, whatever their case.  Rows that
+    repeat an id count as one text.
     """
     ship_package(docs.sparkSession)
     items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("id"), "text")
     questions = stored(_hashed(items), "questions")
-    lengths = questions.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("n"))
+    # What a window says: its words that are no slots.  Every place has a window as it stands, and perhaps a template.
+    places = stored(questions.groupBy(F.col("id").alias("item_id"), "place").agg((WINDOW - F.max(F.size("slots"))).alias("said")), "places")
+    lengths = places.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("said").alias("says"))
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
     # At most two for each length below a window.
     shapes = [r["shape"] for r in questions.where("shape > 0").select("shape").distinct().collect()]
@@ -167,9 +177,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .agg(F.collect_set(F.when(~typed, F.col("place"))).alias("exact"), F.collect_set(F.when(typed, F.col("place"))).alias("typed"),
                  F.array_distinct(pairs).alias("pairs")))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.slots")))
-    places = F.when(consistent, F.array_union("exact", "typed")).otherwise(F.col("exact"))
-    return (runs.select("doc_id", "item_id", F.explode(places).alias("place"))
-            .groupBy("doc_id", "item_id").agg(F.countDistinct("place").alias("matched"))
-            .join(lengths, "item_id")
-            .select("doc_id", "item_id", "matched", (F.col("matched") / F.col("n")).alias("share"))
+    matched = F.when(consistent, F.array_union("exact", "typed")).otherwise(F.col("exact"))
+    hits = (runs.select("doc_id", "item_id", "exact", F.explode(matched).alias("place"))
+            .groupBy("doc_id", "item_id", "place").agg(F.max(F.array_contains("exact", F.col("place")).cast("int")).alias("exact"))
+            .join(places, ["item_id", "place"]).groupBy("doc_id", "item_id")
+            .agg(F.count("*").alias("matched"), F.sum("exact").alias("exact"), F.sum("said").alias("said")))
+    share = F.greatest(F.col("exact") / F.col("n"), F.try_divide("said", "says"))
+    return (hits.join(lengths, "item_id").select("doc_id", "item_id", "matched", share.alias("share"))
             .where(F.col("share") >= MIN_SHARE))

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from issueflow.llm.tables import stored
 from issueflow.session import ship_package
 
-LONGEST_GROUP = 6
 SALTS = 64
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -38,6 +37,9 @@ OTHER_NAMES = frozenset("ad ads advert advertisement advertising banner breadcru
                         "comments-section cookie-banner cookie-consent cookie-notice entry-footer main-menu main-nav main-navigation nav-bar "
                         "nav-menu newsletter-signup page-footer post-footer post-navigation related-articles related-posts side-bar "
                         "site-footer site-header site-nav site-navigation top-bar top-nav widget-area".split())
+OTHER_PARTS = frozenset("ad ads advert advertisement banner comments cookie newsletter promo related share sidebar social sponsored subscribe".split())
+# Such names describe the article itself: no-sidebar, has-banner.
+WITHOUT = ("no-", "has-", "with-", "without-")
 ARTICLE = frozenset(["article", "main"])
 _RAW = "script|style|noscript|template|textarea|svg|iframe|object|canvas|math"
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b.*?(?:</(?P=raw)\s*>|\Z)|"
@@ -84,19 +86,32 @@ def _names(attributes: str) -> list[str]:
     return sorted(found - {""})
 
 
+def _periods(labels: Iterable[str]) -> list[int]:
+    """The lengths that a repeated group can have, shortest first: how far labels lie from their next occurrence."""
+    latest: dict[str, int] = {}
+    found = set()
+    for at, label in enumerate(labels):
+        found.add(at - latest.get(label, at))
+        latest[label] = at
+    # Groups within a group shorten it once they are folded.
+    return [*range(1, min(7, max(found, default=0) + 1)), *sorted(n for n in found if n > 6)]
+
+
 def wrapper_of(page: list[tuple[str, str]]) -> list[dict]:
     """The wrapper of one page: its blocks with runs that repeat folded into groups.
 
     ``chars`` and ``pages`` count only pages that need the host's layout, those without an article element.
     """
-    needed = not _in_article(dict.fromkeys(label for label, _ in page))
+    needed = not _in_article(page)
     parts = [{"labels": [label], "optional": False, "repeated": False, "texts": {label: text}, "chars": {label: len(text) * needed},
               "pages": int(needed)}
              for label, text in page]
-    for width in range(1, LONGEST_GROUP + 1):
+    for width in _periods(label for label, _ in page):
         folded: list[dict] = []
         for part in parts:
             folded.append(part)
+            if len(folded) < 2 * width or folded[-width - 1]["labels"] != part["labels"]:
+                continue
             last, before = folded[-width:], folded[-2 * width:-width]
             if len(before) == width and [p["labels"] for p in last] == [p["labels"] for p in before]:
                 del folded[-width:]
@@ -152,20 +167,27 @@ def _is_other(label: str, around: bool = True) -> bool:
             return True
         if (around or i >= article) and (OTHER_NAMES & {*names} or "header" in names and i < article):
             return True
+        # Within an article, parts of names tell too: share-buttons, advert-wide.
+        if i > article and any(OTHER_PARTS & {*name.split("-")} and not name.startswith(WITHOUT) for name in names):
+            return True
     return False
 
 
-def _in_article(labels: Iterable[str]) -> list[str]:
-    """The labels inside ``article`` elements, or else inside ``main``; none without either.
+def _in_article(page: list[tuple[str, str]]) -> list[str]:
+    """The labels inside ``article`` elements or those in ``main`` but no article, whichever hold more text; none without either.
 
     Names around such an element only decide between several: comments can be articles too.
     """
-    for element in ("article", "main"):
-        inside = [k for k in labels if any(element in e.split(".") for e in k.split("/"))]
-        for around in (True, False):
-            own = [k for k in inside if not _is_other(k, around)]
-            if own:
-                return own
+    sizes: dict[str, int] = {}
+    for label, text in page:
+        sizes[label] = sizes.get(label, 0) + len(text)
+    elements = {label: {name for element in label.split("/") for name in element.split(".")} & ARTICLE for label in sizes}
+    for around in (True, False):
+        own = [label for label in sizes if elements[label] and not _is_other(label, around)]
+        articles = [label for label in own if "article" in elements[label]]
+        rest = [label for label in own if "article" not in elements[label]]
+        if own:
+            return max(articles, rest, key=lambda labels: sum(sizes[label] for label in labels))
     return []
 
 
@@ -190,7 +212,7 @@ def layout_of(wrapper: list[dict], pages: int) -> dict:
 
 def article_of(page: list[tuple[str, str]], layout: dict) -> list[str]:
     """The blocks of a page that make up its article: its own element, or else the host's largest container that it has."""
-    own = set(_in_article(dict.fromkeys(label for label, _ in page)))
+    own = set(_in_article(page))
     if own:
         return [text for label, text in page if label in own]
     fixed, holders = {(label, text) for label, text in layout["fixed"]}, layout["holders"]
@@ -203,7 +225,7 @@ def article_of(page: list[tuple[str, str]], layout: dict) -> list[str]:
 
 def host_of(url: Column) -> Column:
     """The host of a url in lower case; empty without one."""
-    return F.translate(F.coalesce(F.regexp_extract(url, "^.*?://([^/?#]*)", 1), F.lit("")),
+    return F.translate(F.coalesce(F.regexp_extract(url, "(?s)^.*?://([^/?#]*)", 1), F.lit("")),
                        "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 

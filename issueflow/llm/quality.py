@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,9 @@ BOILERPLATE = ("all rights reserved", "accept cookies", "cookie policy", "enable
                "subscribe to our newsletter", "terms of service", "terms of use")
 BOILERPLATE_WORDS = 15
 
+# Marks that end or divide sentences in other scripts.
+CLOSING_ELSEWHERE = re.compile("[।॥。．！？、，…؟،۔։።၊။។»”’]")
+
 _BYTES = np.arange(256)
 _SYMBOL = np.isin(_BYTES, list(b"#*$%&|<>"))
 _SEPARATOR = np.isin(_BYTES, list(b"|>"))
@@ -52,7 +56,8 @@ def _bad_lines(texts: Texts, lines: tuple, words: tuple) -> tuple[np.ndarray, np
     bad |= (n >= 3) & (2 * counts(_SYMBOL[data], starts, ends) > n)
     bad |= (n >= 5) & (upper > lower)
     bad |= (n >= 5) & (2 * counts(again, first, last) > n)
-    bad |= (n >= 30) & (counts(_CLOSING[data], starts, ends) == 0)
+    for i in np.flatnonzero((n >= 30) & (counts(_CLOSING[data], starts, ends) == 0) & ~bad):
+        bad[i] = not CLOSING_ELSEWHERE.search(data[starts[i]:ends[i]].tobytes().decode("utf-8", "replace"))
     for i in np.flatnonzero((n >= 2) & (n <= BOILERPLATE_WORDS) & ~bad):
         line = data[starts[i]:ends[i]].tobytes().lower().decode("utf-8", "replace")
         bad[i] = any(phrase in line for phrase in BOILERPLATE)

@@ -25,7 +25,7 @@ Rule = tuple[str, str]
 
 def path_of(url: Column) -> Column:
     """What follows a url's host, up to a query or fragment; empty without a host."""
-    return F.coalesce(F.regexp_extract(url, "^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
+    return F.coalesce(F.regexp_extract(url, "(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
 def rule_for(host: Column, path: Column, rules: dict[Rule, str]) -> Column:
@@ -47,7 +47,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank: the ``score`` of every ``host`` reached from ``seeds`` (``host``, ``start``, adding up to 1)."""
+    """Personalised PageRank: the ``score`` of every ``host`` reached from ``seeds`` (``host``, ``start``)."""
     ranks = seeds.select("host", F.col("start").alias("score"))
     for step in range(1, STEPS + 1):
         given = links.join(ranks, links["source"] == ranks["host"]).select(F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
@@ -58,8 +58,8 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _seeds(hosts: DataFrame, verdict: str) -> DataFrame:
-    chosen = hosts.where(verdict).select("host")
-    return stored(chosen.withColumn("start", F.lit(1.0 / max(1, chosen.count()))), "seeds")
+    """Hosts that the rules judge alike.  Each starts with the same weight, so that one bad link doesn't outweigh many good ones."""
+    return stored(hosts.where(verdict).select("host", F.lit(1.0).alias("start")), "seeds")
 
 
 def judged_urls(pages: DataFrame, rules: dict[Rule, str]) -> DataFrame:

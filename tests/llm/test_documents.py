@@ -199,3 +199,40 @@ def test_empty_tables_give_empty_results(spark):
     assert sharding.sharded(sized, 4, [F.col("doc_id")]).isEmpty()
     assert mixing.mixed(sized, mixing.cycled_weights(none)).isEmpty()
     assert licences.licensed(none.withColumn("path", F.lit("a/b"))).isEmpty()
+
+
+def test_questions_of_mostly_numbers_and_names_are_found_with_others(spark):
+    questions = ["Compute 3 + 5 * 7 - 9 / 2 + 11 * 13 - 17 and give 4 digits.",
+                 "Alice has 5 apples. Alice gives 2 to Bob each hour. Bob sells them for 3 dollars. How many dollars does Bob have after 2 hours?"]
+    changed = ["Compute 4 + 6 * 8 - 1 / 3 + 12 * 14 - 19 and give 5 digits.",
+               "Mona has 9 apples. Mona gives 4 to Karl each day. Karl sells them for 8 euros. How many euros does Karl have after 4 days?"]
+    table = " ".join(str(n * 7 % 101) for n in range(200))
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    texts = spark.createDataFrame(list(enumerate([*changed, table, f"Results: {table} and give up.", "Mona has a dog. Karl has a cat."])), "doc_id long, text string")
+    found = {(row.doc_id, row.item_id): row.share for row in decontamination.leaks(texts, items).collect()}
+    assert set(found) == {(0, 0), (1, 1)} and min(found.values()) > 0.9
+
+
+def test_equal_texts_share_a_shard_and_shards_are_balanced(spark):
+    rng = random.Random(4)
+    # One group exceeds a shard, some are large, most are small; one group is null.
+    sizes = {0: 900, 1: 90, 2: 80, 3: 60, None: 40, **{g: rng.randint(1, 9) for g in range(4, 200)}}
+    rows = [(i, group, rng.randint(17, 400)) for i, group in enumerate(g for g, n in sizes.items() for _ in range(n))]
+    placed = sharding.sharded(spark.createDataFrame(rows, "doc_id long, text_hash long, size long"), 12, [F.col("doc_id")], group="text_hash").collect()
+    assert sorted((r.doc_id, r.text_hash, r.size) for r in placed) == sorted(rows)
+    target = sum(size for *_, size in rows) / 12
+    group_bytes, homes, loads = Counter(), {}, Counter()
+    for row in placed:
+        group_bytes[row.text_hash] += row.size
+        homes.setdefault(row.text_hash, set()).add(row.shard)
+        loads[row.shard] += row.size
+    assert all(len(shards) == 1 for group, shards in homes.items() if group_bytes[group] <= target)
+    assert len(loads) == 12 and max(abs(load - target) for load in loads.values()) <= 0.06 * target
+    slots = sorted((row.shard, row.slot) for row in placed)
+    assert slots == [(shard, slot) for shard in range(12) for slot in range(sum(s == shard for s, _ in slots))]
+
+
+def test_long_paragraphs_in_other_scripts_are_kept(spark):
+    hindi = " ".join(f"शब्द{i}" for i in range(60)) + "।"
+    rows = spark.createDataFrame([(1, hindi), (2, hindi[:-1])], "doc_id long, text string")
+    assert {row.doc_id: row.kept for row in quality.judged(rows).collect()} == {1: True, 2: False}

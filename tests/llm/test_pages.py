@@ -74,3 +74,25 @@ def test_longest_rule_wins_and_links_judge_the_rest(spark):
         1: ("www.shop.com", "/en/a", "www.shop.com/en/", "allow"), 2: ("m.shop.com", "/en/a", "shop.com/en/", "block"),
         3: ("shop.com", "", None, "allow"), 4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("bad.org", "/", "bad.org/", "block"),
         7: ("fan.org", "/a", None, "block"), 8: ("fine.org", "/a", None, "allow"), 9: ("good.com", "/a", "com/", "allow")}
+
+
+def test_stories_beside_articles_that_are_comments(spark):
+    story = "<main><h1>Story</h1><p>Long enough to be one.</p></main><div><article><p>Nice!</p></article></div>"
+    within = "<main><p>Long enough to be one.</p><section><article><p>Nice!</p></article></section></main>"
+    clutter = ('<article class="no-sidebar"><p>Story.</p><div class="newsletter-box"><p>Join us</p></div><ul class="share-buttons"><li>Share</ul>'
+               '<div class="advert-wide">Buy</div><div class="with-banner"><p>End.</p></div></article>')
+    assert _articles(spark, [(f"http://{i}.example/", body) for i, body in enumerate([story, within, clutter])]) == [
+        "Story\n\nLong enough to be one.", "Long enough to be one.", "Story.\n\nEnd."]
+
+
+def test_long_groups_fold():
+    group = [(f"l{i}", "x") for i in range(9)]
+    assert [(p["labels"], p["repeated"]) for p in main_text.wrapper_of(group * 4)] == [([label], True) for label, _ in group]
+
+
+def test_many_good_links_outweigh_a_bad_one(spark):
+    link = '<a href="https://{}/x">more</a>'
+    rows = [(i, f"http://good{i}.com/", link.format("hub.org")) for i in range(40)]
+    rows += [(100, "http://hub.org/", link.format("bad.org")), (101, "http://bad.org/\n?a", ""), (102, "\nhttp://bad.org/a", "")]
+    found = url_filter.judged_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), {("com", "/"): "allow", ("bad.org", "/"): "block"})
+    assert {row.page_id: row.verdict for row in found.where("page_id >= 100").collect()} == {100: "allow", 101: "block", 102: "block"}
