@@ -24,9 +24,10 @@ from issueflow.llm.words import Texts, counts, laid_out, mix, texts_of, windows
 from issueflow.session import ship_package
 
 WINDOW = 8
-# A document holds a question if it matches this share of the question's windows as they stand, or this share of the
-# words that are no slots in all its windows, so that windows of hardly anything but numbers say little.
+# A document holds a question if it matches this share of the question's windows as they stand, or windows with this
+# share of its words that are no slots: windows of hardly anything but numbers say little.
 MIN_SHARE = 0.2
+MIN_TEMPLATE_SHARE = 0.4
 # Windows of documents are looked up in a bit map of this many hash prefixes before they are joined.
 PREFIX_BITS = 20
 
@@ -110,7 +111,8 @@ def _windows(texts: Texts, lower: Texts, shapes: list[int] | None) -> dict[str,
     place = np.arange(len(as_is)) - at[owner]
     begin = place + first[owner]
     slots = counts(plain != template, begin, begin + WINDOW)
-    use = (slots > 0) & (slots < WINDOW)  # slots alone say nothing
+    # Slots alone say nothing, so documents are not searched for them.
+    use = (slots > 0) & ((slots < WINDOW) | (shapes is None))
     full = np.zeros(len(as_is) + np.count_nonzero(use), np.int64)
     short = list(_short_runs(plain, first, stopped, shapes))
     found = {"owner": [owner, owner[use], *(s[0] for s in short)], "place": [place, place[use], *(s[1] for s in short)],
@@ -182,6 +184,6 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .groupBy("doc_id", "item_id", "place").agg(F.max(F.array_contains("exact", F.col("place")).cast("int")).alias("exact"))
             .join(places, ["item_id", "place"]).groupBy("doc_id", "item_id")
             .agg(F.count("*").alias("matched"), F.sum("exact").alias("exact"), F.sum("said").alias("said")))
-    share = F.greatest(F.col("exact") / F.col("n"), F.try_divide("said", "says"))
-    return (hits.join(lengths, "item_id").select("doc_id", "item_id", "matched", share.alias("share"))
-            .where(F.col("share") >= MIN_SHARE))
+    exact, template = F.col("exact") / F.col("n"), F.coalesce(F.try_divide("said", "says"), F.lit(0.0))
+    return (hits.join(lengths, "item_id").where((exact >= MIN_SHARE) | (template >= MIN_TEMPLATE_SHARE))
+            .select("doc_id", "item_id", "matched", F.greatest(exact, template).alias("share")))
