@@ -1,4 +1,4 @@
-"""Token ids of whole texts, encoding each distinct word only once per task."""
+"""Token ids of whole texts."""
 
 from __future__ import annotations
 
@@ -10,94 +10,29 @@ from tokenizers import Tokenizer
 
 from issueflow.llm.words import Texts
 
-# A worker forgets its words when it holds this many; a word takes about 50 bytes.
-KNOWN_WORDS = 1_000_000
-_BYTES = np.arange(256)
-_MARK = np.isin(_BYTES, list(b".,!?;:%&$#*"))
-_LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) & (_BYTES < 128)
-
 
 @lru_cache(maxsize=1)
-def encoder(path: str, spans: bool = False) -> WordEncoder:
-    """The encoder of this process, which keeps its words from task to task."""
+def tokenizer_at(path: str) -> Tokenizer:
+    """The tokenizer in a file, loaded once per process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    return WordEncoder(path, spans)
+    return Tokenizer.from_file(path)
 
 
-class WordEncoder:
-    """Encode texts with a tokenizer that never joins characters across white space.
+def encoded(tokenizer: Tokenizer, texts: Texts, with_spans: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """The ids of all texts end to end, the first of each text, and with ``with_spans`` the characters each id stands for.
 
-    The result equals encoding each whole text without special tokens.  Each
-    distinct word goes through the tokenizer once and is looked up by its hash
-    afterwards.  Marks that end a word are looked up apart from it.
+    Every text is encoded whole, without special tokens.  Characters are counted
+    from the start of the first text: one (start, end) for each id.
     """
-
-    def __init__(self, path: str, spans: bool = False):
-        self.with_spans = spans
-        self.tokenizer = Tokenizer.from_file(path)
-        apart = [i for part in ("ab", ".", "cd", "'t", "e") for i in self._ids(part)]
-        if self._ids("ab. \n cd't\te") != apart:
-            raise ValueError(f"{path} joins characters across white space or marks")
-        self._forget()
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _forget(self) -> None:
-        self.hashes, self.order = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.spans = np.zeros((0, 2), np.int64)
-        self.ids, self.bounds = np.empty(0, np.uint32), np.empty((0, 2), np.int32)
-
-    def _pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Words, cut before closing marks that follow a plain letter and end the word."""
-        starts, ends, first = texts.words()
-        begin, end, _ = texts.runs(_MARK[texts.data])
-        ending = ends[np.minimum(np.searchsorted(ends, end), len(ends) - 1)] == end if len(ends) else end > 0
-        cut = begin[ending & (begin > 0) & _LETTER[texts.data[begin - 1]] & ~np.isin(begin, starts)]
-        starts = np.sort(np.concatenate([starts, cut]))
-        return starts, np.sort(np.concatenate([ends, cut])), np.searchsorted(starts, texts.offsets)
-
-    def _learn(self, texts: Texts, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
-        raw = texts.data.tobytes()
-        words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        ids, bounds, sizes = [], [], []
-        for low in range(0, len(words), 10_000):
-            encode = self.tokenizer.encode_batch if self.with_spans else self.tokenizer.encode_batch_fast
-            for found in encode(words[low:low + 10_000], add_special_tokens=False):
-                own = found.ids
-                sizes.append(len(own))
-                ids += own
-                if self.with_spans:
-                    bounds += found.offsets
-        begin = len(self.ids) + np.concatenate([[0], np.cumsum(sizes)])[:-1]
-        self.spans = np.concatenate([self.spans, np.stack([begin, sizes], axis=1)])
-        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
-        self.bounds = np.concatenate([self.bounds, np.array(bounds, np.int32).reshape(-1, 2)])
-        hashes = np.concatenate([self.hashes, hashes])
-        order = np.concatenate([self.order, np.arange(len(self.order), len(hashes))])
-        by_hash = np.argsort(hashes, kind="stable")
-        self.hashes, self.order = hashes[by_hash], order[by_hash]
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-        """The ids of all texts end to end, the first of each text, and with ``spans`` the characters of each id.
-
-        Characters are counted from the start of the first text: one (start, end) for each id.
-        """
-        starts, ends, first = self._pieces(texts)
-        distinct, at, place = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
-        if len(self.hashes) > KNOWN_WORDS:
-            self._forget()
-        new = np.ones(len(distinct), bool)
-        if len(self.hashes):
-            new = self.hashes[np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)] != distinct
-        if new.any():
-            self._learn(texts, starts[at[new]], ends[at[new]], distinct[new])
-        if not len(starts):
-            return np.empty(0, np.uint32), np.zeros(len(first), np.int64), np.empty((0, 2), np.int64)
-        begin, sizes = self.spans[self.order[np.searchsorted(self.hashes, distinct)]][place].T
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        source = np.repeat(begin - total[:-1], sizes) + np.arange(total[-1])
-        if not self.with_spans:
-            return self.ids[source], total[first], None
-        characters = np.cumsum((texts.data & 0xC0) != 0x80)[starts] - 1
-        return self.ids[source], total[first], self.bounds[source] + np.repeat(characters, sizes)[:, None]
+    raw, bounds = texts.data.tobytes(), texts.offsets.tolist()
+    ids, spans, sizes, characters = [np.empty(0, np.uint32)], [np.empty((0, 2), np.int64)], [0], 0
+    encode = tokenizer.encode_batch if with_spans else tokenizer.encode_batch_fast
+    for begin, end in zip(bounds, bounds[1:], strict=False):
+        text = raw[begin:end].decode()
+        [found] = encode([text], add_special_tokens=False)
+        ids.append(np.array(found.ids, np.uint32))
+        sizes.append(len(ids[-1]))
+        if with_spans:
+            spans.append(np.array(found.offsets, np.int64).reshape(-1, 2) + characters)
+            characters += len(text)
+    return np.concatenate(ids), np.cumsum(sizes), np.concatenate(spans) if with_spans else None

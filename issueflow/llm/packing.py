@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from issueflow.llm.encoding import encoder
+from issueflow.llm.encoding import encoded, tokenizer_at
 from issueflow.llm.tables import partitions_for
 from issueflow.llm.words import texts_of
 from issueflow.session import ship_package
@@ -55,11 +55,11 @@ def write_packed(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shard, block = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        bits = max(words.tokenizer.get_vocab_size() - 1, end_id).bit_length()
+        words, shard, block = tokenizer_at(tokenizer), TaskContext.get().partitionId(), 0
+        bits = max(words.get_vocab_size() - 1, end_id).bit_length()
         for batch in batches:
             for row, texts in texts_of(batch.column(1)):
-                ids, first, _ = words.encode(texts)
+                ids, first, _ = encoded(words, texts)
                 ended = np.insert(ids, first[1:], end_id)
                 ends = first[1:] + np.arange(1, len(first))
                 yield pa.RecordBatch.from_pylist([{

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from issueflow.llm.encoding import encoder
+from issueflow.llm.encoding import encoded, tokenizer_at
 from issueflow.llm.words import Texts, texts_of
 from issueflow.session import ship_package
 
@@ -46,10 +46,10 @@ def section_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer, spans=True)
+        words = tokenizer_at(tokenizer)
         for batch in batches:
             for row, texts in texts_of(batch.column(1)):
-                spans = words.encode(texts)[2]
+                spans = encoded(words, texts, with_spans=True)[2]
                 bounds, first = _line_bounds(texts)
                 owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
                 yield pa.RecordBatch.from_arrays([
