@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -99,6 +100,30 @@ def test_first_seen_issues_are_emitted_once(spark, sf0001):
     assert {r.issue_id: r.first_loaded_at for r in rows} == {r.record_id: r.t for r in firsts}
 
 
+def _landed(spark, folder: str, name: str, lines: list[tuple[str, str]]) -> None:
+    """One landed file of (load time, JSON line) rows."""
+    rows = [(line, dt.datetime.fromisoformat(loaded), name) for loaded, line in lines]
+    spark.createDataFrame(rows, RAW_LINE_SCHEMA).coalesce(1).write.parquet(f"{folder}/raw_issues.parquet/{name}")
+
+
+def test_batches_store_only_what_they_change(spark):
+    """An issue that closes, reopens, repeats and turns up in an older line (all made up for the test)."""
+    target, root = tempfile.mkdtemp(prefix="issueflow-landing-"), tempfile.mkdtemp(prefix="issueflow-state-")
+    opened = '{"id":1,"url":"u/1","title":"a","created_at":"2024-01-05T00:00:00Z","updated_at":"2024-01-05T00:00:00Z","closed_at":null}'
+    closed = opened.replace('"closed_at":null', '"closed_at":"2024-01-07T00:00:00Z"')
+    batches = [("2024-02-02", opened), ("2024-02-03", closed), ("2024-02-03", closed), ("2024-02-04", opened), ("2024-02-01", closed)]
+    days, alerts = [], []
+    for n, line in enumerate(batches):
+        _landed(spark, target, f"part{n}", [line])
+        days.append({r.date_key: (r.issues_created, r.issues_closed)
+                     for r in SF.stream_daily_created_closed(_stream(spark, target, "issues"), f"{root}/days").collect()})
+        SF.stream_first_seen_issues(_stream(spark, target, "issues"), f"{root}/first")
+        alerts.append(spark.read.parquet(f"{root}/first/alerts/changes/*").count())
+    both = {20240105: (1, 0), 20240107: (0, 1)}
+    assert days == [{20240105: (1, 0)}, both, both, {20240105: (1, 0)}, {20240105: (1, 0)}]
+    assert alerts == [1, 1, 1, 1, 2]  # only the last line was loaded earlier than the first alert
+
+
 def test_stream_jobs_read_a_single_file_table(spark, sf0001):
     assert jobs.stream_issue_facts(spark, sf0001).count() == jobs.fact_issues_full_load(spark, sf0001).count()
     assert stream_raw(spark, sf0001, "issues").isStreaming
