@@ -4,8 +4,9 @@ A page becomes a stream of text blocks, each labelled with the elements around i
 All pages of a host are aligned into one wrapper, a regular expression without
 alternatives: a block that some pages lack turns optional, blocks or runs of
 blocks that follow themselves turn into a repeated group, and a text that differs
-between pages turns into a slot.  A page's own ``article`` or ``main`` element is its
-article; for pages without one, the wrapper tells which container of the host it is.
+between pages turns into a slot.  Text that a wrapper holds unchanged on most pages is
+part of the site and never of an article.  A page's own ``article`` or ``main`` element
+tells where its article is; for other pages, the wrapper tells which container it is.
 """
 
 from __future__ import annotations
@@ -100,11 +101,11 @@ def _periods(labels: Iterable[str]) -> list[int]:
 def wrapper_of(page: list[tuple[str, str]]) -> list[dict]:
     """The wrapper of one page: its blocks with runs that repeat folded into groups.
 
-    ``chars`` and ``pages`` count only pages that need the host's layout, those without an article element.
+    Pages with an article element of their own count as ``own``, others as ``pages``; ``chars`` counts only the latter.
     """
     needed = not _in_article(page)
     parts = [{"labels": [label], "optional": False, "repeated": False, "texts": {label: text}, "chars": {label: len(text) * needed},
-              "pages": int(needed)}
+              "pages": int(needed), "own": int(not needed)}
              for label, text in page]
     for width in _periods(label for label, _ in page):
         folded: list[dict] = []
@@ -124,12 +125,13 @@ def _joined(a: dict, b: dict) -> dict:
     """One part for two of the same pages that match: texts that differ become slots (null)."""
     return {"labels": a["labels"], "optional": a["optional"] or b["optional"], "repeated": a["repeated"] or b["repeated"],
             "texts": {k: v if b["texts"][k] == v else None for k, v in a["texts"].items()},
-            "chars": {k: v + b["chars"][k] for k, v in a["chars"].items()}, "pages": max(a["pages"], b["pages"])}
+            "chars": {k: v + b["chars"][k] for k, v in a["chars"].items()}, "pages": max(a["pages"], b["pages"]),
+            "own": max(a["own"], b["own"])}
 
 
 def _matched(a: list[dict], b: list[dict]) -> list[dict]:
     """The joined parts of two wrappers of different pages."""
-    return [_joined(x, y) | {"pages": x["pages"] + y["pages"]} for x, y in zip(a, b, strict=True)]
+    return [_joined(x, y) | {n: x[n] + y[n] for n in ("pages", "own")} for x, y in zip(a, b, strict=True)]
 
 
 def aligned(a: list[dict], b: list[dict]) -> list[dict]:
@@ -173,6 +175,10 @@ def _is_other(label: str, around: bool = True) -> bool:
     return False
 
 
+def _has_article(label: str) -> bool:
+    return any(name in ARTICLE for element in label.split("/") for name in element.split("."))
+
+
 def _in_article(page: list[tuple[str, str]]) -> list[str]:
     """The labels inside ``article`` elements or those in ``main`` but no article, whichever hold more text; none without either.
 
@@ -191,30 +197,43 @@ def _in_article(page: list[tuple[str, str]]) -> list[str]:
     return []
 
 
-def layout_of(wrapper: list[dict], pages: int) -> dict:
-    """The host's containers with the characters they hold over all ``pages``, and its fixed texts with their labels.
+def _fixed(parts: list[tuple[str, dict]], kind: str, pages: int) -> set[tuple[str, str]]:
+    """The texts, with their labels, that stand unchanged on two pages or more and on most of the host's ``pages`` of a kind.
+
+    If that is all they have, it is what the host has to say, and nothing counts as fixed.
+    """
+    fixed = [(label, part["texts"][label]) for label, part in parts
+             if part["texts"][label] is not None and part[kind] >= 2 and 2 * part[kind] > pages]
+    return set(fixed) if len(fixed) < len(parts) else set()
+
+
+def layout_of(wrapper: list[dict], pages: int, own: int = 0) -> dict:
+    """What the host's pages have in common, given how many have no article element (``pages``) and how many do (``own``).
 
-    A text is fixed if it stands unchanged on two pages or more and on most of
-    them.  Fixed texts count only if the whole host has nothing else.
+    ``holders`` are the containers of the former with the characters they hold, ``fixed`` the texts that belong to their
+    site; ``own`` are such texts inside the article elements of the latter.
     """
     parts = [(label, part) for part in wrapper for label in part["labels"] if part["chars"][label] and not _is_other(label)]
-    fixed = [(label, part) for label, part in parts if part["texts"][label] is not None and part["pages"] >= 2 and 2 * part["pages"] > pages]
-    if len(fixed) == len(parts):
-        fixed = []
-    texts = {(label, part["texts"][label]) for label, part in fixed}
+    texts = _fixed(parts, "pages", pages)
+    inside = [(label, part) for part in wrapper for label in part["labels"] if part["own"] and _has_article(label) and not _is_other(label, False)]
     holders: dict[str, int] = {}
     for label, part in parts:
         if (label, part["texts"][label]) not in texts:
             holder = label.rpartition("/")[0]
             holders[holder] = holders.get(holder, 0) + part["chars"][label]
-    return {"holders": holders, "fixed": sorted(texts)}
+    return {"holders": holders, "fixed": sorted(texts), "own": sorted(_fixed(inside, "own", own))}
 
 
 def article_of(page: list[tuple[str, str]], layout: dict) -> list[str]:
-    """The blocks of a page that make up its article: its own element, or else the host's largest container that it has."""
+    """The blocks of a page that make up its article: its own element, or else the host's largest container that it has.
+
+    Both without the texts that the wrapper knows as the site's own, unless nothing else is left.
+    """
     own = set(_in_article(page))
     if own:
-        return [text for label, text in page if label in own]
+        site = {(label, text) for label, text in layout["own"]}
+        article = [(label, text) for label, text in page if label in own]
+        return [text for _, text in [block for block in article if block not in site] or article]
     fixed, holders = {(label, text) for label, text in layout["fixed"]}, layout["holders"]
     left = [(label, text) for label, text in page if not _is_other(label) and (label, text) not in fixed]
     paths = [label.split("/") for label in {label: None for label, _ in left}]
@@ -230,36 +249,38 @@ def host_of(url: Column) -> Column:
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per ``host`` of ``pages`` (``host``, ``html``), as JSON, and the number of ``pages`` it counts.
+    """One wrapper per ``host`` of ``pages`` (``host``, ``html``), as JSON, and the numbers of pages it counts: ``pages`` without and ``own`` with an article element.
 
     Each task aligns its own pages first, so a host with very many pages sends one
     small wrapper per task, and those are aligned in two steps.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, tuple[list[dict], int]] = {}
+        found: dict[str, tuple[list[dict], int, int]] = {}
         for batch in batches:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 own = wrapper_of(blocks(page or ""))
-                n = max((part["pages"] for part in own), default=0)
-                found[host] = (aligned(found[host][0], own), found[host][1] + n) if host in found else (own, n)
+                known, *counts = found.get(host, ([], 0, 0))
+                counts = [n + max((part[kind] for part in own), default=0) for n, kind in zip(counts, ("pages", "own"), strict=True)]
+                found[host] = (aligned(known, own) if host in found else own, *counts)
         yield _as_rows(found)
 
     def merged(group: pa.Table) -> pa.Table:
         host, out = group.column("host")[0].as_py(), None
         for text in sorted(group.column("wrapper").to_pylist()):
             out = json.loads(text) if out is None else aligned(out, json.loads(text))
-        return pa.Table.from_batches([_as_rows({host: (out, sum(group.column("pages").to_pylist()))})])
+        return pa.Table.from_batches([_as_rows({host: (out, *(sum(group.column(n).to_pylist()) for n in ("pages", "own")))})])
 
-    kind = "host string, wrapper string, pages long"
+    kind = "host string, wrapper string, pages long, own long"
     parts = stored(pages.select("host", "html").mapInArrow(partial, kind), "wrappers")
     salted = parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(SALTS)).alias("salt")).applyInArrow(merged, kind)
     return salted.groupBy("host").applyInArrow(merged, kind)
 
 
-def _as_rows(found: dict[str, tuple[list[dict], int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([json.dumps(w) for w, _ in found.values()], pa.string()),
-                                       pa.array([n for _, n in found.values()], pa.int64())], names=["host", "wrapper", "pages"])
+def _as_rows(found: dict[str, tuple[list[dict], int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(found), pa.string()), pa.array([json.dumps(w) for w, _, _ in found.values()], pa.string()),
+         *(pa.array([row[i] for row in found.values()], pa.int64()) for i in (1, 2))], names=["host", "wrapper", "pages", "own"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -274,7 +295,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            layouts = [json.dumps(layout_of(json.loads(w), n)) for w, n in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            wrapped = zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True)
+            layouts = [json.dumps(layout_of(json.loads(w), pages, own)) for w, pages, own in wrapped]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(layouts, pa.string())], names=["host", "layout"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,7 +304,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
             texts = []
             for html_text, layout in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 page = blocks(html_text or "")
-                texts.append("\n\n".join(article_of(page, json.loads(layout) if layout else layout_of(wrapper_of(page), 1))))
+                texts.append("\n\n".join(article_of(page, json.loads(layout) if layout else layout_of(wrapper_of(page), 1, 1))))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])
 

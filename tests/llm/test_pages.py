@@ -96,3 +96,10 @@ def test_many_good_links_outweigh_a_bad_one(spark):
     rows += [(100, "http://hub.org/", link.format("bad.org")), (101, "http://bad.org/\n?a", ""), (102, "\nhttp://bad.org/a", "")]
     found = url_filter.judged_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), {("com", "/"): "allow", ("bad.org", "/"): "block"})
     assert {row.page_id: row.verdict for row in found.where("page_id >= 100").collect()} == {100: "allow", 101: "block", 102: "block"}
+
+
+def test_wrappers_tell_site_texts_inside_articles(spark):
+    post = '<article><h1>{0}</h1><p>Story {0}.</p><div class="end">Read on in our app</div></article>'
+    pages = [("http://a.example/", post.format(i)) for i in range(4)] + [("http://b.example/", post.format(9))]
+    pages += [("http://c.example/", "<main><p>Closed today.</p></main>")] * 3
+    assert _articles(spark, pages) == [*(f"{i}\n\nStory {i}." for i in range(4)), "9\n\nStory 9.\n\nRead on in our app", *["Closed today."] * 3]
