@@ -28,6 +28,7 @@ from issueflow.plans import quality_checks as Q
 from issueflow.plans import reports as R
 from issueflow.plans import search, severity_model
 from issueflow.plans import silver as S
+from issueflow.plans.landed_fields import landed_field_types as fields_report
 from issueflow.session import new_workspace, shared_root, use_pipeline_settings
 from issueflow.sources import api_pages as P
 from issueflow.sources import paged_api
@@ -300,6 +301,11 @@ def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.late_arrivals(B.classify_all({e: wh.raw(e) for e in ("issues", "comments")}))
 
 
+def landed_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of the landed records, with their JSON types and when they were loaded."""
+    return fields_report(B.bronze_rows(Warehouse(spark, tables_dir).all_lines()))
+
+
 # Incremental facts --------------------------------------------------------------------------------
 
 
@@ -593,6 +599,26 @@ def issue_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.search_index(wh.fact_issues(), wh.fact_comments())
 
 
+def suggest_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each unanswered issue, the resolved discussions that most likely answer it."""
+    wh = Warehouse(spark, tables_dir)
+    facts = write_tables(wh.spark, {"issues": wh.fact_issues_with_flags(), "comments": wh.fact_comments()}, new_workspace(wh.spark, "suggest_answers"))
+    issues, comments = facts["issues"], facts["comments"]
+    return search.suggested_answers(R.unanswered_issues(issues, comments), R.answered_issues(issues, comments), search.search_index(issues, comments))
+
+
+def linked_issue_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issues that refer to one another, in groups."""
+    wh = Warehouse(spark, tables_dir)
+    return search.reference_groups(wh.fact_issues(), wh.fact_comments())
+
+
+def time_to_close_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each repository's issues still open after so many days."""
+    wh = Warehouse(spark, tables_dir)
+    return R.time_to_close_curve(wh.fact_issues_with_flags(), wh.latest_issue_load())
+
+
 def severity_by_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Graded issues per repository and severity."""
     wh = Warehouse(spark, tables_dir)

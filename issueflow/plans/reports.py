@@ -157,6 +157,32 @@ def unanswered_issues(fact_issues: DataFrame, fact_comments: DataFrame) -> DataF
     return summary.where(F.col("answered") == 0).drop("answered")
 
 
+def answered_issues(fact_issues: DataFrame, fact_comments: DataFrame) -> DataFrame:
+    """Closed issues, pull requests included, that somebody other than their author has commented on."""
+    closed = fact_issues.where("issue_id IS NOT NULL AND closed_at IS NOT NULL")
+    users = fact_comments.where("issue_id IS NOT NULL AND user_id IS NOT NULL").groupBy("issue_id", "user_id").agg(F.lit(True).alias("commented"))
+    others = closed.select("issue_id", F.col("user_id").alias("author_id")).join(users, "issue_id").where("NOT user_id <=> author_id")
+    return closed.join(others.select("issue_id").distinct(), "issue_id", "left_semi")
+
+
+def time_to_close_curve(fact_issues: DataFrame, latest_load: Column) -> DataFrame:
+    """Per repository and age in days, the share of issues still open past that age.
+
+    Issues that are open count as long as they have been watched, up to ``latest_load``, so young repositories don't
+    look faster than they are (the Kaplan-Meier estimate).  Pull requests are left out.
+    """
+    day = 86_400_000_000
+    end = F.coalesce(F.col("closed_at"), latest_load.cast("timestamp"))
+    age = F.greatest(F.lit(0), F.floor((F.unix_micros(end) - F.unix_micros("created_at")) / F.lit(day))).cast("long")
+    issues = fact_issues.where(F.col("created_at").isNotNull() & ~F.col("is_pull_request"))
+    ages = (issues.select(repo_of_url("issue_url").alias("repo"), age.alias("days"), F.col("closed_at").isNotNull().alias("is_closed"))
+            .where("repo IS NOT NULL").groupBy("repo", "days").agg(F.count("*").alias("issues"), F.count_if("is_closed").alias("closed")))
+    by_age = Window.partitionBy("repo").orderBy("days")
+    older = Window.partitionBy("repo").orderBy(F.col("days").desc())
+    at_risk = ages.withColumn("at_risk", F.sum("issues").over(older)).where("closed > 0")
+    return at_risk.select("repo", "days", "at_risk", "closed", F.product(1 - F.col("closed") / F.col("at_risk")).over(by_age).alias("open_share"))
+
+
 def bot_comment_share(silver_comments: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Per repository: comments, comments by accounts of type ``Bot``, and their share."""
     per_user = (
@@ -631,6 +657,19 @@ FROM fi WHERE fi.closed_at IS NULL AND NOT fi.is_pull_request
                   AND c.user_id IS DISTINCT FROM fi.user_id)
 """
 
+TIME_TO_CLOSE_CURVE_SQL = f"""
+WITH {_CTES},
+i AS (SELECT {_repo('issue_url')} AS repo, closed_at,
+             greatest(0, floor((epoch_us(coalesce(closed_at, (SELECT max(ingestion_timestamp) FROM raw_issues))) - epoch_us(created_at))
+                               / 86400000000)) AS days
+      FROM fi WHERE NOT is_pull_request AND created_at IS NOT NULL),
+d AS (SELECT repo, days, count(*) AS n, count(closed_at) AS closed FROM i WHERE repo IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, sum(n) OVER (PARTITION BY repo ORDER BY days DESC) AS at_risk FROM d)
+SELECT repo, CAST(days AS BIGINT) AS days, CAST(at_risk AS BIGINT) AS at_risk, closed,
+       product(1 - closed / at_risk) OVER (PARTITION BY repo ORDER BY days) AS open_share
+FROM r WHERE closed > 0
+"""
+
 BOT_COMMENT_SHARE_SQL = f"""
 WITH {_CTES},
 t AS (SELECT {_repo('sc.issue_url')} AS repo, coalesce(u.type = 'Bot', false) AS bot
