@@ -29,6 +29,7 @@ from issueflow.plans import reports as R
 from issueflow.plans import search, severity_model
 from issueflow.plans import silver as S
 from issueflow.plans.landed_fields import landed_field_types as fields_report
+from issueflow.plans.topics import issue_topics as find_topics
 from issueflow.session import new_workspace, shared_root, use_pipeline_settings
 from issueflow.sources import api_pages as P
 from issueflow.sources import paged_api
@@ -619,6 +620,11 @@ def time_to_close_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.time_to_close_curve(wh.fact_issues_with_flags(), wh.latest_issue_load())
 
 
+def issue_topics(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The main theme of every issue; the model and each theme's typical words are saved under ``root``."""
+    return find_topics(Warehouse(spark, tables_dir).fact_issues(), root or new_workspace(spark, "issue_topics"))
+
+
 def severity_by_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Graded issues per repository and severity."""
     wh = Warehouse(spark, tables_dir)
