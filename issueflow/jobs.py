@@ -26,7 +26,7 @@ from issueflow.plans import incremental as I
 from issueflow.plans import marts as M
 from issueflow.plans import quality_checks as Q
 from issueflow.plans import reports as R
-from issueflow.plans import search, severity_model
+from issueflow.plans import erasure, search, severity_model
 from issueflow.plans import silver as S
 from issueflow.plans.landed_fields import landed_field_types as fields_report
 from issueflow.plans.topics import issue_topics as find_topics
@@ -808,6 +808,31 @@ def compact_bronze_history(spark: SparkSession, tables_dir: str, root: str | Non
         "entity", "raw_json", "record_id", "first_loaded_at", "last_loaded_at", "source_file", "copies")
 
 
+# People who asked to be erased, by user id.
+ERASED_USERS = (1000, 60000001)
+PUBLISHED = ["silver_issues", "silver_comments", "silver_users", "dim_users", "dim_labels", "dim_issue_labels", "dim_milestones",
+             "fact_issues_full_load", "fact_comments_full_load"]
+
+
+def erase_users(spark: SparkSession, tables_dir: str, user_ids: tuple[int, ...] = ERASED_USERS, root: str | None = None) -> DataFrame:
+    """Bronze rows after people were erased from them, from rejected lines and from the severity log.
+
+    The tables are kept under ``root``, taken from ``tables_dir`` at first; the published tables in ``<root>/published`` are
+    rebuilt from what is left.
+    """
+    wh = Warehouse(spark, tables_dir)
+    root = root or new_workspace(wh.spark, "erasure")
+    first = {"bronze": lambda: B.bronze_rows(wh.all_lines()), "rejects": lambda: B.rejected_rows(wh.all_lines()), "severity_log": lambda: wh.table("severity_log")}
+    stored = {name: VersionedTable(wh.spark, f"{root}/{name}") for name in first}
+    for name, table in stored.items():
+        if not table.versions():
+            table.write(first[name]())
+    bronze = erasure.erase_people(*stored.values(), user_ids)
+    left = {entity: bronze.where(F.col("entity") == entity).select("raw_json", "ingestion_timestamp", "source_file") for entity in ENTITIES}
+    Warehouse(spark, tables_dir, left).published(PUBLISHED, f"{root}/published")
+    return erasure.erased_records(bronze)
+
+
 def stream_issue_facts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The issue fact table kept current from the landed issue stream."""
     from issueflow.sources.raw import stream_raw
