@@ -946,3 +946,13 @@ def run_batch_from_api(spark: SparkSession, tables_dir: str, root: str | None =
     streams = {e: P.stream_placed_records(wh.spark, f"{root}/landed", e) for e in ENTITIES}
     run(wh.spark, streams, f"{root}/warehouse", run_time, None, None, gate=False, grading=False)
     return DailyBatch(wh.spark, f"{root}/warehouse", run_time).current("mart_issue_lifecycle")
+
+
+def stream_overdue_replies(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Issues that nobody but their author answered within seven days, from the issue and comment streams."""
+    from issueflow.sources.raw import stream_raw
+    from issueflow.streaming.replies import stream_overdue_replies as run
+
+    wh = Warehouse(spark, tables_dir)
+    streams = [stream_raw(wh.spark, tables_dir, entity) for entity in ("issues", "comments")]
+    return run(*streams, root or new_workspace(wh.spark, "overdue_replies_stream"))

@@ -165,6 +165,22 @@ def answered_issues(fact_issues: DataFrame, fact_comments: DataFrame) -> DataFra
     return closed.join(others.select("issue_id").distinct(), "issue_id", "left_semi")
 
 
+REPLY_SECONDS = 7 * 86_400
+ALERT = ["issue_id", "issue_url", "created_at", "reply_due_at"]
+
+
+def overdue_replies(fact_issues: DataFrame, fact_comments: DataFrame, latest_load: Column) -> DataFrame:
+    """Issues that nobody but their author answered within seven days, unless they were closed by then."""
+    due = F.timestamp_micros(F.unix_micros("created_at") + REPLY_SECONDS * 1_000_000)
+    issues = (fact_issues.where("issue_id IS NOT NULL AND created_at IS NOT NULL AND NOT is_pull_request").withColumn("reply_due_at", due)
+              .where((F.col("reply_due_at") <= latest_load.cast("timestamp")) & (F.col("closed_at").isNull() | (F.col("closed_at") > F.col("reply_due_at")))))
+    # The first comment of each user tells whether one came in time.
+    replies = (fact_comments.where("issue_id IS NOT NULL AND user_id IS NOT NULL")
+               .groupBy("issue_id", F.col("user_id").alias("replier")).agg(F.min("created_at").alias("replied_at")))
+    answered = issues.join(replies, "issue_id").where("replied_at <= reply_due_at AND NOT replier <=> user_id").select("issue_id").distinct()
+    return issues.join(answered, "issue_id", "left_anti").select(*ALERT)
+
+
 def time_to_close_curve(fact_issues: DataFrame, latest_load: Column) -> DataFrame:
     """Per repository and age in days, the share of issues still open past that age.
 
@@ -657,6 +673,15 @@ FROM fi WHERE fi.closed_at IS NULL AND NOT fi.is_pull_request
                   AND c.user_id IS DISTINCT FROM fi.user_id)
 """
 
+OVERDUE_REPLIES_SQL = f"""
+WITH {_CTES},
+d AS (SELECT *, created_at + INTERVAL 168 HOUR AS reply_due_at FROM fi WHERE issue_id IS NOT NULL AND NOT is_pull_request)
+SELECT issue_id, issue_url, created_at, reply_due_at
+FROM d WHERE reply_due_at <= (SELECT timezone('UTC', max(ingestion_timestamp)) FROM raw_issues) AND (closed_at IS NULL OR closed_at > reply_due_at)
+  AND NOT EXISTS (SELECT 1 FROM c WHERE c.issue_id = d.issue_id AND c.user_id IS NOT NULL AND c.user_id IS DISTINCT FROM d.user_id
+                  AND c.created_at <= d.reply_due_at)
+"""
+
 TIME_TO_CLOSE_CURVE_SQL = f"""
 WITH {_CTES},
 i AS (SELECT {_repo('issue_url')} AS repo, closed_at,
