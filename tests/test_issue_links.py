@@ -83,6 +83,20 @@ def test_answers_are_nearly_the_best_and_scored_exactly(spark):
     assert found["2000"] == found["2001"] != []
 
 
+def test_the_best_answers_are_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(search, "QUESTION_BLOCK", 10)
+    monkeypatch.setattr(search, "ANSWER_BLOCK", 25)
+    rng = random.Random(8)
+    url, weight = URL.format("o/a", 1), {(f"w{word}", str(answer)): rng.random() for answer in range(200) for word in rng.sample(range(20), 6)}
+    index = spark.createDataFrame([(*key, value) for key, value in weight.items()], "word string, issue_id string, weight double")
+    titles = {str(1000 + i): rng.sample([f"w{word}" for word in range(20)], 4) for i in range(40)}
+    answers = spark.createDataFrame([(str(i), url) for i in range(200)], "issue_id string, issue_url string")
+    asked = spark.createDataFrame([(i, url, " ".join(words)) for i, words in titles.items()], "issue_id string, issue_url string, title string")
+    found = {(row["issue_id"], row["rank"]): row["answer_issue_id"] for row in search.suggested_answers(asked, answers, index).collect()}
+    best = {i: sorted(range(200), key=lambda a, words=words: -sum(weight.get((word, str(a)), 0) for word in words))[:5] for i, words in titles.items()}
+    assert found == {(i, rank): str(answer) for i, order in best.items() for rank, answer in enumerate(order, 1)}
+
+
 def test_answered_issues_are_closed_and_have_other_commenters(spark):
     now = dt.datetime(2024, 1, 1)
     issues = spark.createDataFrame([("1", "7", now), ("2", "7", None), ("3", None, now), ("4", "7", now), (None, "7", now), ("5", "7", now)],
