@@ -69,6 +69,15 @@ def test_landed_files_stream_into_bronze_once(spark):
     assert sorted(r.record_id for r in bronze.collect()) == ["1", "3", "4", "5"]
 
 
+def test_loading_keeps_no_parsed_lines_between_its_writes(spark, monkeypatch):
+    root, out = os.path.join(tempfile.mkdtemp(prefix="issueflow-landing-"), "landing"), tempfile.mkdtemp(prefix="issueflow-bronze-")
+    _land(root)
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda rows, *level: kept.append(rows) or rows)
+    load_new_files({"issues": stream_landed_files(spark, root, "issues")}, f"{out}/b", f"{out}/r", f"{out}/c")
+    assert read_loaded(spark, f"{out}/b", BRONZE_OUTPUT).count() == 4 and not kept
+
+
 def test_extracted_records_round_trip_through_landed_files(spark):
     df, _ = _pages(spark)
     records = P.extracted_records(df)
