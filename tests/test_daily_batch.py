@@ -41,6 +41,15 @@ def test_daily_batch_counts_match_the_queries_and_a_rerun_changes_nothing(spark,
     assert written == {name: VersionedTable(spark, f"{root}/tables/{name}").versions() for name in written}
 
 
+def test_the_load_step_keeps_no_parsed_lines(spark, monkeypatch):
+    root, kept = new_workspace(spark, "test_batch_memory"), []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda rows, *level: kept.append(rows) or rows)
+    raw_frame(spark, [*ISSUES_1, '{"id": 1, "cut'], FIRST_LOAD, "issues").write.parquet(f"{root}/landed")
+    batch = DailyBatch(spark, root, dt.datetime(2026, 1, 1))
+    counts = batch.load({"issues": spark.readStream.schema(RAW_LINE_SCHEMA).parquet(f"{root}/landed")})
+    assert counts == {"load_bronze_tables": 3, "quarantine_malformed_lines": 1} and not kept
+
+
 def test_quality_gate_stops_grading(spark, sf0001):
     root = new_workspace(spark, "test_gate")
     with pytest.raises(QualityGateError):
