@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from issueflow.llm.words import Texts
 
@@ -18,21 +19,15 @@ def tokenizer_at(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-def encoded(tokenizer: Tokenizer, texts: Texts, with_spans: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-    """The ids of all texts end to end, the first of each text, and with ``with_spans`` the characters each id stands for.
-
-    Every text is encoded whole, without special tokens.  Characters are counted
-    from the start of the first text: one (start, end) for each id.
-    """
+def encodings(tokenizer: Tokenizer, texts: Texts, with_places: bool = False) -> Iterator[Encoding]:
+    """Encode every text whole, without special tokens; with ``with_places`` tokens know which characters they stand for."""
     raw, bounds = texts.data.tobytes(), texts.offsets.tolist()
-    ids, spans, sizes, characters = [np.empty(0, np.uint32)], [np.empty((0, 2), np.int64)], [0], 0
-    encode = tokenizer.encode_batch if with_spans else tokenizer.encode_batch_fast
+    encode = tokenizer.encode_batch if with_places else tokenizer.encode_batch_fast
     for begin, end in zip(bounds, bounds[1:], strict=False):
-        text = raw[begin:end].decode()
-        [found] = encode([text], add_special_tokens=False)
-        ids.append(np.array(found.ids, np.uint32))
-        sizes.append(len(ids[-1]))
-        if with_spans:
-            spans.append(np.array(found.offsets, np.int64).reshape(-1, 2) + characters)
-            characters += len(text)
-    return np.concatenate(ids), np.cumsum(sizes), np.concatenate(spans) if with_spans else None
+        yield from encode([raw[begin:end].decode()], add_special_tokens=False)
+
+
+def encoded(tokenizer: Tokenizer, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and the first of each text (one more than texts)."""
+    ids = [np.array(found.ids, np.uint32) for found in encodings(tokenizer, texts)]
+    return np.concatenate([np.empty(0, np.uint32), *ids]), np.cumsum([0, *map(len, ids)])

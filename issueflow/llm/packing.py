@@ -59,7 +59,7 @@ def write_packed(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
         bits = max(words.get_vocab_size() - 1, end_id).bit_length()
         for batch in batches:
             for row, texts in texts_of(batch.column(1)):
-                ids, first, _ = encoded(words, texts)
+                ids, first = encoded(words, texts)
                 ended = np.insert(ids, first[1:], end_id)
                 ends = first[1:] + np.arange(1, len(first))
                 yield pa.RecordBatch.from_pylist([{

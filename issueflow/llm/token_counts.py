@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Encoding
 
-from issueflow.llm.encoding import encoded, tokenizer_at
+from issueflow.llm.encoding import encodings, tokenizer_at
 from issueflow.llm.words import Texts, texts_of
 from issueflow.session import ship_package
 
@@ -29,6 +31,28 @@ def attributed(spans: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return section
 
 
+def tokens_per_section(found: Encoding, bounds: np.ndarray) -> np.ndarray:
+    """How many tokens of an encoded text each section has, by ``attributed``.
+
+    Tokens stand in text order, so the first one of a section is found by halving.
+    This looks up few tokens; listing the characters of all would take a good part
+    of the time that encoding takes.
+    """
+    first, crossing = [0], set()
+    for bound in bounds[1:-1].tolist():
+        first.append(bisect_left(range(len(found)), bound, first[-1], key=lambda token: found.token_to_chars(token)[0]))
+        before = first[-1] - 1
+        while before >= 0 and found.token_to_chars(before)[1] > bound:
+            crossing.add(before)
+            before -= 1
+    counts = np.diff([*first, len(found)])
+    if crossing:
+        spans = np.array([found.token_to_chars(token) for token in crossing])
+        np.subtract.at(counts, np.searchsorted(bounds, spans[:, 0], "right") - 1, 1)
+        np.add.at(counts, attributed(spans, bounds), 1)
+    return counts
+
+
 def _line_bounds(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Where each line starts, in characters, with the end of the last; a line holds its line break."""
     characters = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
@@ -49,12 +73,13 @@ def section_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
         words = tokenizer_at(tokenizer)
         for batch in batches:
             for row, texts in texts_of(batch.column(1)):
-                spans = encoded(words, texts, with_spans=True)[2]
                 bounds, first = _line_bounds(texts)
+                tokens = [tokens_per_section(found, bounds[a:b + 1] - bounds[a])
+                          for found, a, b in zip(encodings(words, texts, with_places=True), first, first[1:], strict=False)]
                 owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(owner + row)), pa.array(np.arange(len(owner)) - first[owner]),
-                    pa.array(np.diff(bounds)), pa.array(np.bincount(attributed(spans, bounds), minlength=len(owner))),
+                    pa.array(np.diff(bounds)), pa.array(np.concatenate(tokens)),
                 ], names=["doc_id", "section", "n_chars", "n_tokens"])
 
     return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text").mapInArrow(

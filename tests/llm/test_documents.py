@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -173,6 +174,39 @@ def test_packed_ids_come_back_and_lines_share_all_tokens(spark, docs):
         start += len(ids)
 
 
+class _Watched:
+    """An encoded text that counts how many tokens are looked up and can't list them all."""
+
+    def __init__(self, found):
+        self.found, self.lookups = found, 0
+
+    def __len__(self):
+        return len(self.found)
+
+    def token_to_chars(self, token):
+        self.lookups += 1
+        return self.found.token_to_chars(token)
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs TOKENIZER_DIR")
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])  # the second has tokens that reach over line breaks
+def test_lines_get_the_tokens_that_stand_for_most_of_them(name):
+    tokenizer, rng = Tokenizer.from_file(os.path.join(os.path.dirname(TOKENIZER), name)), random.Random(3)
+    parts = ["\n", "\n\n", "\n\n\n\n", "\n    ", " ", "  ", "the", " house", " été", "e\u0301", "漢字", "🙂", "'s", "12", "...", "=" * 20]
+    texts = ["", "\n", "\n\n\n", "a", *("".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(300)), "the house\n" + "the house " * 5000]
+    for text in texts:
+        ends = list(itertools.accumulate(len(line) + 1 for line in text.split("\n")))
+        bounds = [0, *ends[:-1], len(text)]
+        found = tokenizer.encode(text, add_special_tokens=False)
+        expected = [0] * len(ends)
+        for start, end in found.offsets:
+            held = [min(end, b) - max(start, a) for a, b in itertools.pairwise(bounds)]
+            expected[held.index(max(held))] += 1
+        watched = _Watched(found)
+        assert token_counts.tokens_per_section(watched, np.array(bounds)).tolist() == expected
+    assert watched.lookups < 50 < len(found)
+
+
 def test_files_inherit_the_licence_of_the_nearest_folder(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.txt", "Plain text."), (3, "z.txt", None), (4, None, "Text."),
             (5, "a/b/LICENSE", "Licensed under the Apache License, Version 2.0."), (6, "a/y.txt", "Licensed under CC BY-NC 4.0.\nText."),
